@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from statcanon.functions.numbers import parse_double, parse_whole
 from statcanon.operators import reference as ref
 from statcanon.operators import variants as var
+from statcanon.operators import vcf as vcfops
+from statcanon.plans import vcf_output as vcfout
 from statcanon.plans.binding import bind_tables
 from statcanon.sources import manifest as mf
 from statcanon.sources import raw_files as rf
@@ -217,3 +219,64 @@ def infer_build(spark: SparkSession, tables_dir: str) -> DataFrame:
         "build",
     )
 
+
+
+# --- GWAS-VCF files ------------------------------------------------------------------------------
+
+def _vcf_records(t: Tables) -> DataFrame:
+    return rf.scan_gwas_vcf(t.sumstat_lines, rf.detect_layout(t.sumstat_lines))
+
+
+def vcf_qc_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """QC points (CHR, POS, LP, SNP, SNPID) of every GWAS-VCF record."""
+    return vcfops.qc_points(_vcf_records(Tables(spark, tables_dir)))
+
+
+def filter_qc_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GWAS-VCF QC points usable for QQ and Manhattan plots, with both flags."""
+    pts = vcfops.filter_points(vcfops.qc_points(_vcf_records(Tables(spark, tables_dir))))
+    return pts.select("path", "line_no", "LP", "qq", "manhattan")
+
+
+def qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed against expected -log10 P of every GWAS-VCF file."""
+    return vcfops.qq_points(vcfops.filter_points(vcfops.qc_points(_vcf_records(Tables(spark, tables_dir)))))
+
+
+def manhattan_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manhattan plot coordinates of every GWAS-VCF file."""
+    return vcfops.manhattan_points(vcfops.filter_points(vcfops.qc_points(_vcf_records(Tables(spark, tables_dir)))))
+
+
+def thin_points(spark: SparkSession, tables_dir: str, cap: int = vcfops.QQ_CAP) -> DataFrame:
+    """GWAS-VCF QC points capped per file: strongest signals plus a seeded sample."""
+    pts = vcfops.qc_points(_vcf_records(Tables(spark, tables_dir))).select("path", "line_no", "LP")
+    return vcfops.thin_points(pts, cap)
+
+
+def round_vcf_sample_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GWAS-VCF data lines with SS rounded half up in every sample column."""
+    t = Tables(spark, tables_dir)
+    return vcfops.round_sample_sizes(t.sumstat_lines, rf.detect_layout(t.sumstat_lines))
+
+
+def _restamp_meta(t: Tables) -> DataFrame:
+    return mf.datasets(t.study_manifest, t.pop_lookup).select("path", *vcfout.MANAGED_KEYS)
+
+
+def restamp_existing_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest studies already in GWAS-VCF with fresh managed header lines and rounded sample sizes."""
+    t = Tables(spark, tables_dir)
+    out = vcfout.restamp(t.sumstat_lines, rf.detect_layout(t.sumstat_lines), _restamp_meta(t))
+    return out.select("path", "out_line", "text")
+
+
+def export_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten flat columns of every GWAS-VCF record, first sample only."""
+    return vcfops.flat_records(_vcf_records(Tables(spark, tables_dir)))
+
+
+def audit_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GWAS-VCF conformance violation counts per file."""
+    t = Tables(spark, tables_dir)
+    return vcfops.audit(t.sumstat_lines, rf.detect_layout(t.sumstat_lines))
