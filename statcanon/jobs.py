@@ -14,14 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcanon.functions.numbers import parse_double, parse_whole
+from statcanon.operators import catalog
+from statcanon.operators import columns as colops
+from statcanon.operators import panel
 from statcanon.operators import reference as ref
+from statcanon.operators import side_tables as sides
 from statcanon.operators import variants as var
 from statcanon.operators import vcf as vcfops
+from statcanon.plans import qc as qcplan
+from statcanon.plans import standardise as std
 from statcanon.plans import vcf_output as vcfout
 from statcanon.plans.binding import bind_tables
 from statcanon.sources import manifest as mf
 from statcanon.sources import raw_files as rf
 from statcanon.sources.tables import Tables
+from statcanon.streaming import incremental, ledger
 
 
 # --- raw files -----------------------------------------------------------------------------------
@@ -280,3 +287,213 @@ def audit_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GWAS-VCF conformance violation counts per file."""
     t = Tables(spark, tables_dir)
     return vcfops.audit(t.sumstat_lines, rf.detect_layout(t.sumstat_lines))
+
+
+# --- genotype panel ------------------------------------------------------------------------------
+
+def panel_select_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unrelated panel samples with their super-population and ALL."""
+    t = Tables(spark, tables_dir)
+    return panel.select_samples(t.panel_samples, t.panel_relatives)
+
+
+def panel_filter_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Autosomal, single-base, biallelic panel variants."""
+    return panel.filter_variants(Tables(spark, tables_dir).panel_variants)
+
+
+def panel_drop_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filtered panel variants without any variant whose ID repeats."""
+    return panel.drop_duplicate_ids(panel.filter_variants(Tables(spark, tables_dir).panel_variants))
+
+
+def _panel_parts(t: Tables):
+    chosen = panel.select_samples(t.panel_samples, t.panel_relatives)
+    kept = panel.drop_duplicate_ids(panel.filter_variants(t.panel_variants))
+    return chosen, kept
+
+
+def panel_allele_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ALT and minor allele frequency per population and kept variant, MAF at least 0.01."""
+    t = Tables(spark, tables_dir)
+    chosen, kept = _panel_parts(t)
+    return panel.allele_frequency(t.panel_genotypes, chosen, kept)
+
+
+def build_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup rows per population for every kept panel variant, EAF from that population's MAF."""
+    t = Tables(spark, tables_dir)
+    chosen, kept = _panel_parts(t)
+    return panel.lookup_rows(kept, panel.allele_frequency(t.panel_genotypes, chosen, kept))
+
+
+def build_reference_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The population lookup built end to end from the genotype panel."""
+    t = Tables(spark, tables_dir)
+    return panel.reference_lookup(t.panel_samples, t.panel_relatives, t.panel_variants, t.panel_genotypes)
+
+
+# --- catalogue mirror ----------------------------------------------------------------------------
+
+def pick_summary_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary-statistics file chosen per catalogue accession of the manifest."""
+    t = Tables(spark, tables_dir)
+    return catalog.pick_summary_file(t.study_manifest, t.archive_files)
+
+
+def verify_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksum status of every mirrored file."""
+    t = Tables(spark, tables_dir)
+    return catalog.verify_files(t.archive_files, t.checksum_lines)
+
+
+def catalog_mirror_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chosen file and checksum status per catalogue accession."""
+    t = Tables(spark, tables_dir)
+    return catalog.mirror_intake(t.study_manifest, t.archive_files, t.checksum_lines)
+
+
+def gzip_integrity(spark: SparkSession, tables_dir: str, mirror_root: str | None = None) -> DataFrame:
+    """Decompression test of every mirrored .gz file without a checksum (absent when the bytes are not mirrored)."""
+    t = Tables(spark, tables_dir)
+    return catalog.gzip_integrity(spark, t.archive_files, t.checksum_lines, mirror_root)
+
+
+# --- ledger --------------------------------------------------------------------------------------
+
+def upsert_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with each hash's latest complete result."""
+    return ledger.upsert(Tables(spark, tables_dir).run_ledger)
+
+
+def select_pending_datasets(spark: SparkSession, tables_dir: str, only_study: str | None = None,
+                            force: bool = False, row_limit: int = 0) -> DataFrame:
+    """Which manifest rows this run standardises, skips, filters or defers."""
+    t = Tables(spark, tables_dir)
+    out = ledger.pending(t.study_manifest, t.run_ledger, only_study=only_study, force=force, row_limit=row_limit)
+    return out.select("manifest_line", "row_hash", "status")
+
+
+# --- configured side tables ----------------------------------------------------------------------
+
+def _exclusion_lists(exclusions: DataFrame, key: str = "SNP") -> list[tuple[str, str]]:
+    """Every exclusion list by name, each keyed on ``key`` (list names are few; collected to order them)."""
+    names = [r["list_name"] for r in exclusions.select("list_name").distinct().orderBy("list_name").collect()]
+    return [(n, key) for n in names]
+
+
+def exclude_variants(spark: SparkSession, tables_dir: str, lists: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Table rows kept after removing keys listed in the exclusion lists (all lists on SNP by default)."""
+    t = Tables(spark, tables_dir)
+    headers = rf.table_headers(rf.detect_layout(t.sumstat_lines))
+    rows = rf.scan_delimited(t.sumstat_lines, headers)
+    kept, _ = sides.exclude(rows, headers, t.exclusion_keys, lists or _exclusion_lists(t.exclusion_keys))
+    return kept.select("path", "line_no")
+
+
+def annotate_variants(spark: SparkSession, tables_dir: str, population: str = "EUR",
+                      left_key: str = "SNP", right_key: str = "SNP") -> DataFrame:
+    """Table rows left-joined to one population's lookup rows on a raw key column."""
+    t = Tables(spark, tables_dir)
+    headers = rf.table_headers(rf.detect_layout(t.sumstat_lines))
+    rows = rf.scan_delimited(t.sumstat_lines, headers)
+    side = t.pop_lookup.filter(F.col("population") == population).drop("population")
+    joined, _ = sides.annotate(rows, headers, side, left_key, right_key)
+    return joined.select(
+        "path", "line_no", F.col("side_row_ord").alias("row_ord"), F.col("side_POS19").alias("POS19"),
+        F.col("side_POS38").alias("POS38"), F.col("side_EAF").alias("EAF"),
+    )
+
+
+# --- QC points of raw tables ---------------------------------------------------------------------
+
+def project_qc_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw table rows projected to QC points, binding columns by header only."""
+    t = Tables(spark, tables_dir)
+    return qcplan.raw_points(bind_tables(t.sumstat_lines, roles=qcplan.QC_ROLES, by_header_only=True).cells)
+
+
+# --- standardisation -----------------------------------------------------------------------------
+
+def _standardised(spark: SparkSession, tables_dir: str, with_exclusions: bool = True) -> std.Standardised:
+    t = Tables(spark, tables_dir)
+    opts = std.StandardiseOptions(exclusions=_exclusion_lists(t.exclusion_keys) if with_exclusions else [])
+    return std.standardise(t.sumstat_lines, t.study_manifest, t.pop_lookup, t.exclusion_keys, opts)
+
+
+def standardise_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table-format study of the manifest as one canonical variant table (incomplete rows dropped)."""
+    return _standardised(spark, tables_dir).table
+
+
+def qc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One QC row per standardised dataset."""
+    return _standardised(spark, tables_dir).report
+
+
+def project_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bound columns of every table file projected onto the canonical schema, bad numbers as null."""
+    t = Tables(spark, tables_dir)
+    proj = colops.project_canonical(bind_tables(t.sumstat_lines).cells)
+    return proj.select("path", "line_no", "CHR", "POS", "POS19", "POS38", "SNP", "SNPID", "EA", "OA", "EAF", "BETA",
+                       "SE", "P", "LOG10P", "N")
+
+
+def assign_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per standardised dataset, how its generic positions were placed: build and method."""
+    r = _standardised(spark, tables_dir, with_exclusions=False).report
+    return r.select("dataset_id", "path", F.col("build_detection.method").alias("method"),
+                    F.col("build_detection.build").alias("build"), F.col("build_detection.m19").alias("m19"),
+                    F.col("build_detection.m38").alias("m38"),
+                    F.col("build_detection.sampled_rows").alias("sampled_rows"))
+
+
+def backfill_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical rows with the origin of their POS38 (input, assumed, reference or copied)."""
+    table = _standardised(spark, tables_dir, with_exclusions=False).table
+    return table.select("dataset_id", "path", "row_ord", "POS19", "POS38", "pos38_source")
+
+
+def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per standardised dataset, rows in, rows removed for a missing required value, rows out."""
+    r = _standardised(spark, tables_dir, with_exclusions=False).report
+    return r.select("dataset_id", "path", "input_rows", "rows_removed_missing_required", "output_rows")
+
+
+def write_gwas_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The GWAS-VCF text of every standardised dataset, one row per output line."""
+    s = _standardised(spark, tables_dir)
+    ds = s.report.select("dataset_id", *vcfout.MANAGED_KEYS)
+    return vcfout.render_vcf(s.table, ds)
+
+
+def fill_qc_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw QC points of manifest table files with chromosome and position filled from the lookup."""
+    t = Tables(spark, tables_dir)
+    ds = mf.datasets(t.study_manifest, t.pop_lookup)
+    lines = t.sumstat_lines.join(ds.select("path"), "path", "left_semi")
+    pts = qcplan.raw_points(bind_tables(lines, roles=qcplan.QC_ROLES, by_header_only=True).cells)
+    pts = pts.join(ds.select("path", F.col("used").alias("population")), "path")
+    return qcplan.fill_positions(pts, ref.dedupe_lookup(t.pop_lookup)).drop("population")
+
+
+def raw_qc_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-stage QC points of every manifest table file: projected, position-filled, filtered and thinned."""
+    t = Tables(spark, tables_dir)
+    return qcplan.raw_qc_points(t.sumstat_lines, mf.datasets(t.study_manifest, t.pop_lookup), t.pop_lookup)
+
+
+def qc_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """QQ and Manhattan data of the raw and standardised form of every dataset."""
+    t = Tables(spark, tables_dir)
+    ds = mf.datasets(t.study_manifest, t.pop_lookup)
+    s = _standardised(spark, tables_dir)
+    raw = qcplan.raw_qc_points(t.sumstat_lines, ds, t.pop_lookup).join(ds.select("path", "dataset_id"), "path")
+    return qcplan.compare(raw, qcplan.standardised_points(s.table))
+
+
+def incremental_standardise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after standardising only the manifest rows that are new or changed since it was written."""
+    t = Tables(spark, tables_dir)
+    return incremental.plan_run(t.sumstat_lines, t.study_manifest, t.pop_lookup, t.exclusion_keys, t.run_ledger,
+                                _exclusion_lists(t.exclusion_keys)).ledger

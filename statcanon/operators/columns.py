@@ -54,26 +54,38 @@ def header_columns(headers: DataFrame) -> DataFrame:
 
 
 def column_values(rows: DataFrame) -> DataFrame:
-    """``(path, pos, has_values)``: whether a column holds any non-missing cell."""
+    """``(path, pos, has_values, n_numbers, n_whole)`` per column of each table file.
+
+    ``has_values``: some cell is non-missing; ``n_numbers`` / ``n_whole``: cells
+    that read as finite numbers / whole numbers.  These whole-column facts drive
+    binding and every "is this column wholly empty" decision, from one pass.
+    """
     cells = rows.select("path", F.posexplode("cells").alias("pos", "cell"))
-    return cells.groupBy("path", "pos").agg(F.max(has_value("cell")).alias("has_values"))
+    return cells.groupBy("path", "pos").agg(
+        F.max(has_value("cell")).alias("has_values"),
+        F.count(parse_double("cell")).alias("n_numbers"),
+        F.count(parse_whole("cell")).alias("n_whole"),
+    )
 
 
 def resolve_columns(headers: DataFrame, rows: DataFrame, roles: dict[str, list[str]] | None = None,
-                    configured: DataFrame | None = None, by_header_only: bool = False) -> DataFrame:
+                    configured: DataFrame | None = None, by_header_only: bool = False,
+                    values: DataFrame | None = None) -> DataFrame:
     """``(path, role, source_column, pos)`` for every table file and role; unbound roles have nulls.
 
     Order: a configured column present in the file; the first alias, in list
     order, that is an exact-case header name with values (skipped when
     ``by_header_only``); the first alias present with exact case; the first
     present ignoring case.  One column may fill several roles.
-    ``configured`` holds optional ``(path, role, column)`` settings.
+    ``configured`` holds optional ``(path, role, column)`` settings; ``values``
+    may pass in :func:`column_values` already computed.
     """
     roles = roles or ROLE_ALIASES
     aliases = alias_table(headers.sparkSession, roles)
     cols = header_columns(headers)
     if not by_header_only:
-        cols = cols.join(column_values(rows), ["path", "pos"], "left")
+        stats = values if values is not None else column_values(rows)
+        cols = cols.join(stats.select("path", "pos", "has_values"), ["path", "pos"], "left")
     else:
         cols = cols.withColumn("has_values", F.lit(False))
     cols = cols.withColumn("has_values", F.coalesce("has_values", F.lit(False)))

@@ -72,8 +72,8 @@ def filter_points(points: DataFrame) -> DataFrame:
     return points.filter(qq).withColumn("qq", F.lit(1)).withColumn("manhattan", man.cast("int"))
 
 
-def _lp_rank(points: DataFrame, name: str = "rank") -> DataFrame:
-    """Rank points per path by LP descending, ties by line_no, in parallel LP buckets.
+def _lp_rank(points: DataFrame, name: str = "rank", keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Rank points per key by LP descending, ties by line_no, in parallel LP buckets.
 
     Buckets are 0.01 wide in LP; the LP = 0 spike (P = 1) is split further by
     line_no blocks, which keeps its order because ties are ordered by line_no.
@@ -82,41 +82,43 @@ def _lp_rank(points: DataFrame, name: str = "rank") -> DataFrame:
         "_tie", F.when(F.col("LP") == 0, F.lit(1) + F.shiftright(F.col("line_no"), 16)).otherwise(F.lit(0))
     )
     ranked = bucketed_row_number(
-        x, ["path"], [("_lpb", False), ("_tie", True)], [F.col("LP").desc(), F.col("line_no").asc()], name=name
+        x, list(keys), [("_lpb", False), ("_tie", True)], [F.col("LP").desc(), F.col("line_no").asc()], name=name
     )
     return ranked.drop("_lpb", "_tie")
 
 
-def qq_points(filtered: DataFrame) -> DataFrame:
-    """Observed against expected -log10 P per path, ranked by LP descending, with plot extents."""
-    pts = filtered.filter(F.col("qq") == 1).select("path", "line_no", "LP")
-    stats = pts.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.max("LP").alias("max_lp"))
-    ranked = _lp_rank(pts).join(stats, "path")
+def qq_points(filtered: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Observed against expected -log10 P per key, ranked by LP descending, with plot extents."""
+    k = list(keys)
+    pts = filtered.filter(F.col("qq") == 1).select(*k, "line_no", "LP")
+    stats = pts.groupBy(*k).agg(F.count(F.lit(1)).alias("n"), F.max("LP").alias("max_lp"))
+    ranked = _lp_rank(pts, keys=keys).join(stats, k)
     expected = F.lit(0.0) - F.log10((F.col("rank") - F.lit(0.5)) / F.col("n"))
     x_max = F.greatest(F.lit(0.0) - F.log10(F.lit(0.5) / F.col("n")), F.lit(1.0))
     return ranked.select(
-        "path", "rank", "line_no", F.col("LP").alias("observed"), expected.alias("expected"),
+        *k, "rank", "line_no", F.col("LP").alias("observed"), expected.alias("expected"),
         x_max.alias("x_max"), F.greatest(F.col("max_lp"), x_max).alias("y_max"),
     )
 
 
-def manhattan_points(filtered: DataFrame) -> DataFrame:
+def manhattan_points(filtered: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
     """Genome-wide x, chromosome tick and colour band of every Manhattan point.
 
-    Chromosomes present in a file are ordered genomically; each is offset by
+    Chromosomes present per key are ordered genomically; each is offset by
     the sum of (max POS + 1,000,000) over earlier ones.
     """
-    pts = filtered.filter(F.col("manhattan") == 1).select("path", "line_no", "CHR", "POS", "LP")
-    per_chr = pts.groupBy("path", "CHR").agg(F.max("POS").alias("max_pos"))
-    order = Window.partitionBy("path").orderBy(chromosome_rank("CHR"), F.col("CHR"))
+    k = list(keys)
+    pts = filtered.filter(F.col("manhattan") == 1).select(*k, "line_no", "CHR", "POS", "LP")
+    per_chr = pts.groupBy(*k, "CHR").agg(F.max("POS").alias("max_pos"))
+    order = Window.partitionBy(*k).orderBy(chromosome_rank("CHR"), F.col("CHR"))
     running = order.rowsBetween(Window.unboundedPreceding, -1)
     per_chr = per_chr.select(
-        "path", "CHR", "max_pos",
+        *k, "CHR", "max_pos",
         F.coalesce(F.sum(F.col("max_pos") + F.lit(1_000_000)).over(running), F.lit(0)).alias("offset"),
         ((F.row_number().over(order) - 1) % 2).cast("int").alias("band"),
     )
-    return pts.join(per_chr, ["path", "CHR"]).select(
-        "path", "line_no", "CHR",
+    return pts.join(per_chr, [*k, "CHR"]).select(
+        *k, "line_no", "CHR",
         (F.col("POS") + F.col("offset")).cast("long").alias("x"),
         "LP",
         (F.col("offset") + F.col("max_pos") / 2).alias("tick"),
@@ -124,28 +126,30 @@ def manhattan_points(filtered: DataFrame) -> DataFrame:
     )
 
 
-def thin_points(points: DataFrame, cap: int, top_keep: int = TOP_KEEP, seed: int = THIN_SEED) -> DataFrame:
-    """At most ``cap`` points per path: the strongest signals plus a seeded, repeatable sample of the rest.
+def thin_points(points: DataFrame, cap: int, top_keep: int = TOP_KEEP, seed: int = THIN_SEED,
+                keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """At most ``cap`` points per key: the strongest signals plus a seeded, repeatable sample of the rest.
 
-    Files within the cap are returned whole.  Otherwise the ``min(top_keep,
+    Groups within the cap are returned whole.  Otherwise the ``min(top_keep,
     cap // 2, rows with LP)`` rows with the largest LP (ties by line_no) are
     kept, and the remaining places go to the rows with the smallest seeded
-    hash of (path, line_no).  Both selections rank in parallel buckets.
+    hash of (keys, line_no).  Both selections rank in parallel buckets.
     """
-    stats = points.groupBy("path").agg(F.count(F.lit(1)).alias("_n"), F.count("LP").alias("_n_lp"))
-    x = points.join(stats, "path")
+    k = list(keys)
+    stats = points.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"), F.count("LP").alias("_n_lp"))
+    x = points.join(stats, k)
     small = x.filter(F.col("_n") <= cap).drop("_n", "_n_lp")
     big = x.filter(F.col("_n") > cap).withColumn("_top", F.least(F.lit(top_keep), F.lit(cap // 2), F.col("_n_lp")))
-    with_lp = _lp_rank(big.filter(F.col("LP").isNotNull()), name="_lp_rank")
+    with_lp = _lp_rank(big.filter(F.col("LP").isNotNull()), name="_lp_rank", keys=keys)
     top = with_lp.filter(F.col("_lp_rank") <= F.col("_top")).select(*points.columns)
     rest = with_lp.filter(F.col("_lp_rank") > F.col("_top")).drop("_lp_rank").unionByName(
         big.filter(F.col("LP").isNull())
     )
-    rest = rest.withColumn("_h", F.xxhash64(F.lit(seed), F.col("path"), F.col("line_no"))).withColumn(
+    rest = rest.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in k], F.col("line_no"))).withColumn(
         "_hb", F.shiftright(F.col("_h"), 48)
     )
     sampled = bucketed_row_number(
-        rest, ["path"], [("_hb", True)], [F.col("_h").asc(), F.col("line_no").asc()], name="_h_rank"
+        rest, k, [("_hb", True)], [F.col("_h").asc(), F.col("line_no").asc()], name="_h_rank"
     ).filter(F.col("_h_rank") <= F.lit(cap) - F.col("_top")).select(*points.columns)
     return small.unionByName(top).unionByName(sampled)
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from statcanon.operators.columns import ROLE_ALIASES, binding_wide, bound_cells, resolve_columns
+from statcanon.operators.columns import ROLE_ALIASES, binding_wide, bound_cells, column_values, resolve_columns
 from statcanon.sources.raw_files import detect_layout, scan_delimited, table_headers
 
 
@@ -21,17 +21,25 @@ class BoundTables:
     rows: DataFrame       # per data line: cells
     bound: DataFrame      # per file and role: source column
     cells: DataFrame      # per data line: <ROLE>_raw and col_<ROLE>
+    values: DataFrame     # per file and column: has_values, n_numbers, n_whole
 
 
 def bind_tables(lines: DataFrame, delimiters: DataFrame | None = None,
                 roles: dict[str, list[str]] | None = None, by_header_only: bool = False,
-                configured: DataFrame | None = None) -> BoundTables:
-    """Scan every table-format file in ``lines`` and bind its columns to canonical roles."""
+                configured: DataFrame | None = None, rows_hook=None) -> BoundTables:
+    """Scan every table-format file in ``lines`` and bind its columns to canonical roles.
+
+    ``rows_hook(rows, headers) -> (rows, headers)`` may filter or extend the raw
+    rows before binding (exclusions and configured joins act there).
+    """
     roles = roles or ROLE_ALIASES
     layout = detect_layout(lines)
     headers = table_headers(layout, delimiters)
     rows = scan_delimited(lines, headers)
-    bound = resolve_columns(headers, rows, roles, configured=configured, by_header_only=by_header_only)
+    if rows_hook is not None:
+        rows, headers = rows_hook(rows, headers)
+    values = column_values(rows)
+    bound = resolve_columns(headers, rows, roles, configured=configured, by_header_only=by_header_only, values=values)
     wide = binding_wide(bound, list(roles))
     cells = bound_cells(rows, wide, list(roles))
-    return BoundTables(layout, headers, rows, bound, cells)
+    return BoundTables(layout, headers, rows, bound, cells, values)
