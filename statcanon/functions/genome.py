@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from statcanon.functions.numbers import NUMBER_PATTERN
-from statcanon.functions.text import EMPTY_CHROM_TOKENS, col_of, is_empty_id, strip
+from statcanon.functions.text import EMPTY_CHROM_TOKENS, col_of, is_empty_id, let, lookup, strip
 
 # Named chromosome spellings and the canonical name they stand for.
 CHROM_ALIASES = {
@@ -17,6 +17,9 @@ CHROM_ALIASES = {
     "MITOCHONDRIAL": "MT",
 }
 
+# Whole numbers 1-26 and the canonical chromosome they name.
+NUMBERED_CHROMS = {**{str(i): str(i) for i in range(1, 23)}, "23": "X", "24": "Y", "25": "MT", "26": "MT"}
+
 # Rank of the non-numeric canonical chromosomes in genomic order; anything else ranks 999.
 CHROM_RANKS = {"X": 23, "Y": 24, "MT": 25}
 UNKNOWN_CHROM_RANK = 999
@@ -29,21 +32,18 @@ def normalise_chromosome(c: Column | str) -> Column:
     a whole number 1-26 (``01``, ``23.0``) maps to its number, with 23 as X, 24 as
     Y and 25 and 26 as MT.  Missing spellings give null.
     """
+    def rule(raw: Column, text: Column) -> Column:
+        as_num = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+        whole = F.when((as_num == F.floor(as_num)) & (as_num >= 1) & (as_num <= 26), as_num.cast("int"))
+        numbered = lookup(whole.cast("string"), NUMBERED_CHROMS)
+        missing = raw.isNull() | F.lower(raw).isin(EMPTY_CHROM_TOKENS) | F.lower(text).isin(EMPTY_CHROM_TOKENS)
+        return F.when(missing, F.lit(None).cast("string")).otherwise(
+            F.coalesce(numbered, lookup(text, CHROM_ALIASES), text)
+        )
+
     raw = strip(col_of(c))
     text = F.upper(strip(F.regexp_replace(raw, r"(?i)^chr", "")))
-    as_num = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    whole = F.when((as_num == F.floor(as_num)) & (as_num >= 1) & (as_num <= 26), as_num.cast("int"))
-    named = F.lit(None).cast("string")
-    for spelling, name in CHROM_ALIASES.items():
-        named = F.when(text == spelling, F.lit(name)).otherwise(named)
-    numbered = (
-        F.when(whole <= 22, whole.cast("string"))
-        .when(whole == 23, F.lit("X"))
-        .when(whole == 24, F.lit("Y"))
-        .when(whole >= 25, F.lit("MT"))
-    )
-    missing = raw.isNull() | F.lower(raw).isin(EMPTY_CHROM_TOKENS) | F.lower(text).isin(EMPTY_CHROM_TOKENS)
-    return F.when(missing, F.lit(None).cast("string")).otherwise(F.coalesce(numbered, named, text))
+    return let(rule, raw, text)
 
 
 def chromosome_rank(canonical: Column | str) -> Column:
@@ -74,16 +74,18 @@ def clean_rsid(snp: Column | str, snpid: Column | str, keep_other_names: bool =
     survives whole); with ``keep_other_names`` any other non-empty SNP text is
     kept too.  Otherwise null.
     """
-    snp, snpid = col_of(snp), col_of(snpid)
-    snp_present = ~is_empty_id(snp)
-    from_snp = F.when(snp_present, extract_rsid(snp))
-    from_snpid = F.when(~is_empty_id(snpid), extract_rsid(snpid))
-    trimmed = strip(snp)
-    if keep_other_names:
-        fallback = F.when(snp_present, trimmed)
-    else:
-        fallback = F.when(snp_present & F.lower(trimmed).startswith("rs"), trimmed)
-    return F.coalesce(from_snp, from_snpid, fallback)
+    def rule(snp: Column, snpid: Column) -> Column:
+        snp_present = ~is_empty_id(snp)
+        from_snp = F.when(snp_present, extract_rsid(snp))
+        from_snpid = F.when(~is_empty_id(snpid), extract_rsid(snpid))
+        trimmed = strip(snp)
+        if keep_other_names:
+            fallback = F.when(snp_present, trimmed)
+        else:
+            fallback = F.when(snp_present & F.lower(trimmed).startswith("rs"), trimmed)
+        return F.coalesce(from_snp, from_snpid, fallback)
+
+    return let(rule, col_of(snp), col_of(snpid))
 
 
 def upper_allele(c: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statcanon.functions.text import col_of, strip
+from statcanon.functions.text import col_of, let, lookup, strip
 
 # Ancestry slugs (with "_" read as "-") and the lookup population they select.
 # Anything not listed selects ALL.
@@ -57,10 +57,8 @@ KNOWN_SUFFIXES = [".tsv.gz", ".txt.gz", ".tsv", ".txt", ".csv.gz", ".csv", ".vcf
 
 
 def _mapping(c: Column, table: dict[str, str], default: Column | None = None) -> Column:
-    out = default if default is not None else F.lit(None).cast("string")
-    for key, value in reversed(list(table.items())):
-        out = F.when(c == key, F.lit(value)).otherwise(out)
-    return out
+    found = lookup(c, table)
+    return found if default is None else F.coalesce(found, default)
 
 
 def slug(c: Column | str, empty: str = "unknown") -> Column:
@@ -80,8 +78,10 @@ def ancestry_population(ancestry: Column | str) -> Column:
 
 def requested_population(population: Column | str, ancestry: Column | str) -> Column:
     """The population override upper-cased when given, else the one the ancestry selects."""
-    p = F.upper(strip(col_of(population)))
-    return F.when(p.isNotNull() & (p != ""), p).otherwise(ancestry_population(ancestry))
+    return let(
+        lambda p: F.when(p.isNotNull() & (p != ""), p).otherwise(ancestry_population(ancestry)),
+        F.upper(strip(col_of(population))),
+    )
 
 
 def build_label(c: Column | str) -> Column:
@@ -92,23 +92,27 @@ def build_label(c: Column | str) -> Column:
 
 def declared_source_type(c: Column | str) -> Column:
     """Canonical source type from a declared label; null when nothing is declared."""
-    t = F.lower(strip(col_of(c)))
-    return F.when(t.isNull() | (t == ""), F.lit(None).cast("string")).otherwise(_mapping(t, SOURCE_TYPE_SYNONYMS, t))
+    return let(
+        lambda t: F.when(t.isNull() | (t == ""), F.lit(None).cast("string")).otherwise(_mapping(t, SOURCE_TYPE_SYNONYMS, t)),
+        F.lower(strip(col_of(c))),
+    )
 
 
 def inferred_source_type(location: Column | str) -> Column:
     """Source type read from a location, first match wins."""
-    loc = strip(col_of(location))
-    low = F.lower(loc)
-    return (
-        F.when(low.contains("ebi.ac.uk/gwas/studies/") | loc.rlike(r"(?i)^GCST\d+$"), F.lit("gwas_catalog"))
-        .when(low.contains("opengwas.io/datasets/") | low.rlike(r"^[a-z]+-[a-z]-\d+$"), F.lit("opengwas"))
-        .when(low.startswith("syn"), F.lit("synapse"))
-        .when(low.startswith("s3://"), F.lit("s3"))
-        .when(low.startswith("gs://"), F.lit("gs"))
-        .when(low.startswith("http://") | low.startswith("https://") | low.startswith("ftp://"), F.lit("direct_url"))
-        .otherwise(F.lit("local"))
-    )
+    def rule(loc: Column) -> Column:
+        low = F.lower(loc)
+        return (
+            F.when(low.contains("ebi.ac.uk/gwas/studies/") | loc.rlike(r"(?i)^GCST\d+$"), F.lit("gwas_catalog"))
+            .when(low.contains("opengwas.io/datasets/") | low.rlike(r"^[a-z]+-[a-z]-\d+$"), F.lit("opengwas"))
+            .when(low.startswith("syn"), F.lit("synapse"))
+            .when(low.startswith("s3://"), F.lit("s3"))
+            .when(low.startswith("gs://"), F.lit("gs"))
+            .when(low.startswith("http://") | low.startswith("https://") | low.startswith("ftp://"), F.lit("direct_url"))
+            .otherwise(F.lit("local"))
+        )
+
+    return let(rule, strip(col_of(location)))
 
 
 def source_type(declared: Column | str, location: Column | str) -> Column:
@@ -116,11 +120,10 @@ def source_type(declared: Column | str, location: Column | str) -> Column:
 
 
 def strip_known_suffix(name: Column) -> Column:
-    """The name without the first of KNOWN_SUFFIXES it ends with."""
-    result = name
-    for suffix in reversed(KNOWN_SUFFIXES):
-        result = F.when(name.endswith(suffix), F.substr(name, F.lit(1), F.length(name) - F.lit(len(suffix)))).otherwise(result)
-    return result
+    """The name without the first of KNOWN_SUFFIXES it ends with (longer suffixes come first, so the
+    leftmost match of the alternation is that suffix)."""
+    pattern = "(" + "|".join(s.replace(".", r"\.") for s in KNOWN_SUFFIXES) + ")$"
+    return F.regexp_replace(name, pattern, "")
 
 
 def safe_component(c: Column) -> Column:

@@ -11,29 +11,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statcanon.functions.text import col_of, strip
+from statcanon.functions.text import col_of, let, strip
 
 # A plain decimal or scientific literal, optional sign, surrounding whitespace allowed.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def parse_double(c: Column | str) -> Column:
-    """Finite double from text, else null."""
+    """Finite double from text, else null.  (Spark's cast trims surrounding whitespace itself.)"""
     c = col_of(c)
-    d = F.when(c.rlike(NUMBER_PATTERN), strip(c).try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    d = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    # NaN compares greater than infinity in Spark, so one comparison drops NaN and both infinities.
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def parse_whole(c: Column | str) -> Column:
     """Long from text that reads as a whole number in any spelling (``7``, ``7.0``, ``7e0``), else null."""
-    d = parse_double(c)
-    return F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("long"))
+    return let(lambda d: F.when(d == F.floor(d), d.try_cast("long")), parse_double(c))
 
 
 def finite(c: Column | str) -> Column:
     """The double unchanged when finite, else null."""
     c = col_of(c)
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
 
 
 def round_half_up(c: Column | str) -> Column:

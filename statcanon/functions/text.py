@@ -30,6 +30,25 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(fn, *values: Column) -> Column:
+    """``fn`` applied to ``values`` computed once.
+
+    A Column expression that uses a computed value several times would copy
+    that computation into every branch of the generated code; binding it as a
+    lambda variable evaluates it once and keeps the generated code small.
+    """
+    packed = F.array(F.struct(*[v.alias(f"v{i}") for i, v in enumerate(values)]))
+    return F.get(F.transform(packed, lambda s: fn(*[s[f"v{i}"] for i in range(len(values))])), 0)
+
+
+def lookup(c: Column, table: dict[str, str]) -> Column:
+    """The value ``table`` maps ``c`` to, or null; one literal-map lookup instead of a chain of comparisons."""
+    pairs = []
+    for k, v in table.items():
+        pairs += [F.lit(k), F.lit(v)]
+    return F.try_element_at(F.create_map(*pairs), c)
+
+
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing whitespace of every kind (Spark's trim only removes spaces)."""
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")

@@ -9,7 +9,7 @@ key would otherwise send all of them to one shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcanon.functions.genome import chromosome_rank, normalise_chromosome
@@ -59,20 +59,28 @@ def lookup_for(dedup: DataFrame, kind: str, prefix: str) -> DataFrame:
     )
 
 
+def unmatched_key(salt: list[str]) -> Column:
+    """A key that matches no lookup key (it starts with a NUL character) and differs per row.
+
+    Rows that must not join get it instead of a null key: a single left join
+    then handles every row, and those rows spread over the shuffle partitions
+    rather than all hashing to the partition of null.
+    """
+    return F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in salt]).cast("string"))
+
+
 def _keyed_left_join(rows: DataFrame, side: DataFrame, row_pop: str, row_key: str, prefix: str,
-                     guard=None) -> DataFrame:
-    """Left join on (population, key), joining only rows that have a key (and pass ``guard``)."""
+                     guard=None, salt: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+    """Left join on (population, key); rows without a key (or failing ``guard``) join nothing."""
     joinable = F.col(row_key).isNotNull() & F.col(row_pop).isNotNull()
     if guard is not None:
-        joinable = joinable & guard
-    rows = rows.withColumn("_joinable", F.coalesce(joinable, F.lit(False)))
-    with_key = rows.filter("_joinable")
-    without = rows.filter(~F.col("_joinable"))
-    joined = with_key.join(
-        side, (with_key[row_pop] == side[f"{prefix}population"]) & (with_key[row_key] == side[f"{prefix}key"]), "left"
+        joinable = joinable & F.coalesce(guard, F.lit(False))
+    salt_cols = [c for c in salt if c in rows.columns] or [row_key]
+    x = rows.withColumn("_jkey", F.when(joinable, F.col(row_key)).otherwise(unmatched_key(salt_cols)))
+    joined = x.join(
+        side, (x[row_pop] == side[f"{prefix}population"]) & (x["_jkey"] == side[f"{prefix}key"]), "left"
     )
-    missing_cols = [F.lit(None).cast(side.schema[c].dataType).alias(c) for c in side.columns]
-    return joined.unionByName(without.select("*", *missing_cols)).drop("_joinable")
+    return joined.drop("_jkey")
 
 
 def fill_by_rsid(rows: DataFrame, dedup: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statcanon.operators.reference import unmatched_key
+
 
 def with_key(rows: DataFrame, headers: DataFrame, key: str) -> DataFrame:
     """Rows of files whose header has ``key``, with the raw cell in ``_key``; ``_has_key`` marks such files."""
@@ -34,11 +36,12 @@ def exclude(rows: DataFrame, headers: DataFrame, exclusions: DataFrame, lists: l
     for order, (name, key) in enumerate(lists):
         x = with_key(kept, headers, key)
         keys = exclusions.filter((F.col("list_name") == name) & F.col("key_value").isNotNull()).select(
-            F.col("key_value").alias("_key")
-        ).distinct()
-        keyed = x.filter(F.col("_key").isNotNull())
-        hits = keyed.join(keys, "_key", "left_semi").select("path", "line_no").withColumn("_hit", F.lit(True))
-        marked = x.join(hits, ["path", "line_no"], "left").withColumn("_hit", F.coalesce("_hit", F.lit(False)))
+            F.col("key_value").alias("_jkey")
+        ).distinct().withColumn("_hit", F.lit(True))
+        x = x.withColumn(
+            "_jkey", F.when(F.col("_key").isNotNull(), F.col("_key")).otherwise(unmatched_key(["path", "line_no"]))
+        )
+        marked = x.join(keys, "_jkey", "left").withColumn("_hit", F.coalesce("_hit", F.lit(False)))
         reports.append(
             marked.groupBy("path").agg(
                 F.count_if("_hit").alias("removed"), F.max("_has_key").alias("key_present")
@@ -65,17 +68,16 @@ def annotate(rows: DataFrame, headers: DataFrame, side: DataFrame, left_key: str
     """
     x = with_key(rows, headers, left_key).filter("_has_key")
     side_cols = [c for c in side.columns if c != right_key]
-    s = side.select(F.col(right_key).alias("_key"), *[F.col(c).alias(f"side_{c}") for c in side_cols])
-    keyed = x.filter(F.col("_key").isNotNull())
-    loose = x.filter(F.col("_key").isNull())
-    joined = keyed.join(s, "_key", how)
-    if how == "left":
-        joined = joined.unionByName(loose, allowMissingColumns=True)
-    added = headers.join(x.select("path").distinct(), "path", "left_semi").select(
+    s = side.select(F.col(right_key).alias("_jkey"), *[F.col(c).alias(f"side_{c}") for c in side_cols])
+    x = x.withColumn(
+        "_jkey", F.when(F.col("_key").isNotNull(), F.col("_key")).otherwise(unmatched_key(["path", "line_no"]))
+    )
+    joined = x.join(s, "_jkey", how).drop("_jkey")
+    added = headers.filter(F.array_contains("names", left_key)).select(
         "path",
         F.transform(
             F.array(*[F.lit(c) for c in side_cols]),
             lambda c: F.when(F.array_contains(F.col("names"), c), F.concat(c, F.lit("_join"))).otherwise(c),
         ).alias("added_columns"),
     )
-    return joined.drop("_key", "_has_key"), added
+    return joined.drop("_key"), added

@@ -17,6 +17,7 @@ from statcanon.operators import reference as ref
 from statcanon.operators import vcf as vcfops
 from statcanon.operators.columns import ROLE_ALIASES
 from statcanon.plans.binding import bind_tables
+from statcanon.session import cut_lineage
 
 # Roles bound for raw QC points; POS takes hg38 position names before generic ones.
 QC_ROLES = {
@@ -71,7 +72,8 @@ def raw_qc_points(lines: DataFrame, datasets: DataFrame, lookup: DataFrame, cap:
     bound = bind_tables(lines, roles=QC_ROLES, by_header_only=True)
     pts = raw_points(bound.cells).join(datasets.select("path", F.col("used").alias("population")), "path")
     filled = fill_positions(pts, ref.dedupe_lookup(lookup)).withColumn("CHR", normalise_chromosome("CHR"))
-    usable = vcfops.filter_points(filled)
+    # The points are read by the thinning ranks several times; cut the lineage once here.
+    usable = cut_lineage(vcfops.filter_points(filled))
     thinned = vcfops.thin_points(usable.select("path", "line_no", "LP"), cap)
     return usable.join(thinned.select("path", "line_no"), ["path", "line_no"], "left_semi").select(
         "path", "line_no", "CHR", "POS", "LP", "SNP", "SNPID", "qq", "manhattan"
@@ -92,6 +94,7 @@ def compare(raw: DataFrame, standardised: DataFrame, qq_cap: int = vcfops.QQ_CAP
     pts = raw.select(*cols).withColumn("stage", F.lit("raw")).unionByName(
         standardised.select(*cols).withColumn("stage", F.lit("standardised"))
     )
+    pts = cut_lineage(pts)
     keys = ("dataset_id", "stage")
     qq = vcfops.qq_points(pts, keys=keys)
     qq_keep = vcfops.thin_points(qq.select(*keys, "line_no", F.col("observed").alias("LP")), qq_cap, keys=keys)

@@ -36,6 +36,7 @@ from statcanon.functions.text import EMPTY_ID_TOKENS, is_empty_id, strip
 from statcanon.operators import reference as ref
 from statcanon.operators import side_tables as sides
 from statcanon.plans.binding import BoundTables, bind_tables
+from statcanon.session import cut_lineage
 from statcanon.sources import manifest as mf
 
 REQUIRED = ["CHR", "POS38", "EA", "OA", "BETA", "SE", "P"]
@@ -116,7 +117,7 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclus
                 options: StandardiseOptions | None = None) -> Standardised:
     """Standardise every table-format file named in the manifest (see the module docstring for the steps)."""
     opts = options or StandardiseOptions()
-    ds = mf.datasets(manifest, lookup)
+    ds = mf.datasets(manifest, lookup, with_row_hash=False)
     lines = lines.join(ds.select("path"), "path", "left_semi")
     delimiters = ds.select("path", F.col("declared_delimiter").alias("delimiter"))
 
@@ -163,6 +164,11 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclus
         (is_empty_id("SNPID_raw") & ~is_empty_id("SNP_raw")).alias("snpid_from_snp"),
     )
 
+    # Everything after this reads the scanned, bound and cast rows several times (per-file aggregates
+    # joined back), so they are checkpointed once to the shared checkpoint folder: the plan stays
+    # small, and a lost executor recomputes from here rather than from the raw lines.
+    c = cut_lineage(c)
+
     # Step 5: place generic positions by build.
     routed = F.col("pos38_empty") & F.col("pos_bound")
     need_vote = routed & F.col("declared_build").isNull()
@@ -249,7 +255,8 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclus
     c = c.withColumn("complete", complete)
 
     table = c.filter("complete").select(*CANONICAL_COLUMNS)
-    report = _report(c, ds, bound, input_rows["df"], exclusion_report.get("df"))
+    hashed = ds.join(mf.row_hashes(manifest), "manifest_line", "left")
+    report = _report(c, hashed, bound, input_rows["df"], exclusion_report.get("df"))
     return Standardised(table=table, report=report, bound=bound, exclusion_report=exclusion_report.get("df"))
 
 

@@ -31,11 +31,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "statcanon",
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
+                  extra_conf: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
+    """A session with the recommended settings, for local runs and tests (local mode: the driver is the executor)."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -199,14 +199,22 @@ def build_labels(manifest: DataFrame) -> DataFrame:
     return check_columns(manifest).select("manifest_line", build_label("input_build").alias("build"))
 
 
-def datasets(manifest: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Everything the standardiser needs per table file named by the manifest.
+def datasets(manifest: DataFrame, lookup: DataFrame, with_row_hash: bool = True) -> DataFrame:
+    """Everything the standardiser needs per file named by the manifest.
 
     One row per path (the first manifest row naming it): manifest fields
-    trimmed, dataset keys, populations and the declared build.
+    trimmed, dataset keys, populations and the declared build.  The row hash
+    needs Python's JSON writer, so callers that do not need it can skip it.
     """
     rows = manifest_rows(manifest)
-    keys = dataset_keys(manifest)
+    s = study_ids(manifest)
+    o = output_ids(manifest)
+    keys = s.join(o, "manifest_line").select(
+        "manifest_line", "study_id", "output_id", "source_type",
+        F.concat_ws("/", "study_id", "output_id").alias("dataset_id"),
+    )
+    if with_row_hash:
+        keys = keys.join(row_hashes(manifest), "manifest_line")
     pops = populations(manifest, lookup)
     builds = build_labels(manifest)
     first = rows.groupBy(F.col("location").alias("path")).agg(F.min("manifest_line").alias("manifest_line"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statcanon.functions.text import chomp, col_of, is_blank, read_na
+from statcanon.functions.text import chomp, col_of, is_blank, let, lookup, read_na
 
 TAB, COMMA, WHITESPACE = "tab", "comma", "whitespace"
 
@@ -33,12 +33,13 @@ def raw_text(lines: DataFrame) -> DataFrame:
 
 def declared_delimiter(c: Column | str) -> Column:
     """Canonical delimiter name for a declared one (a literal tab is honoured); null when none is declared."""
+    def rule(raw: Column, t: Column) -> Column:
+        return F.when(raw.isNull() | (t == ""), F.lit(None).cast("string")).otherwise(
+            F.coalesce(lookup(t, DELIMITER_NAMES), raw)
+        )
+
     raw = col_of(c)
-    t = F.lower(F.regexp_replace(raw, r"^ +| +$", ""))
-    out = F.lit(None).cast("string")
-    for name, canonical in DELIMITER_NAMES.items():
-        out = F.when(t == name, F.lit(canonical)).otherwise(out)
-    return F.when(raw.isNull() | (t == ""), F.lit(None).cast("string")).otherwise(F.coalesce(out, raw))
+    return let(rule, raw, F.lower(F.regexp_replace(raw, r"^ +| +$", "")))
 
 
 def split_fields(text: Column | str, delimiter: Column | str) -> Column:

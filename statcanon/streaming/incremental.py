@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcanon.plans import standardise as std
+from statcanon.session import cut_lineage
 from statcanon.plans import vcf_output as vcfout
 from statcanon.streaming import ledger as led
 
@@ -49,7 +50,7 @@ def plan_run(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclusion
     """Decide what runs, standardise it, and merge its results into the ledger (nothing is written)."""
     statuses = led.pending(manifest, ledger, only_study=only_study, force=force, row_limit=row_limit)
     to_run = statuses.filter(F.col("status") == "to_run").select("manifest_line")
-    chosen = manifest.join(to_run, "manifest_line", "left_semi")
+    chosen = cut_lineage(manifest.join(to_run, "manifest_line", "left_semi"))
     result = std.standardise(lines, chosen, lookup, exclusion_keys, std.StandardiseOptions(exclusions=exclusions or []))
     paths = output_paths(result.report, out_root)
     results = paths.select(
