@@ -154,3 +154,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+# DuckDB SQL over the mirror tables stating what ``verify_files`` returns; tests compare the job with it.
+VERIFY_FILES_SQL = r"""
+WITH f AS (
+  SELECT path, content_md5, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+         regexp_extract(path, '([^/]*)$', 1) AS name
+  FROM archive_files WHERE regexp_extract(path, '([^/]*)$', 1) <> 'md5sum.txt'
+), l AS (
+  SELECT regexp_extract(sidecar_path, '^(.*)/[^/]*$', 1) AS folder,
+         string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS tok, line_no, sidecar_path
+  FROM checksum_lines
+), m AS (
+  SELECT folder, tok[len(tok)] AS name, tok[1] AS expected, line_no, sidecar_path FROM l WHERE len(tok) >= 2
+), firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY folder, name ORDER BY line_no, sidecar_path) AS rn FROM m)
+  WHERE rn = 1
+)
+SELECT f.path, x.expected AS expected_md5,
+       CASE WHEN x.expected IS NULL THEN 'unchecked'
+            WHEN lower(x.expected) = lower(f.content_md5) THEN 'ok' ELSE 'mismatch' END AS status
+FROM f LEFT JOIN firsts x ON f.folder = x.folder AND f.name = x.name
+"""

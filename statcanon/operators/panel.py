@@ -110,3 +110,59 @@ def reference_lookup(samples: DataFrame, relatives: DataFrame, variants: DataFra
 def write_lookup(lookup: DataFrame, out_dir: str) -> None:
     """Write the lookup as Parquet partitioned by population, so readers prune to the one population they need."""
     lookup.repartition("population").write.mode("overwrite").partitionBy("population").parquet(out_dir)
+
+
+# DuckDB SQL over the panel tables stating what the panel jobs return; tests compare the jobs with it.
+_SELECTED_SAMPLES_CTE = r"""
+kept AS (
+  SELECT * FROM panel_samples
+  WHERE sample_id NOT IN (SELECT sample_id FROM panel_relatives WHERE sample_id IS NOT NULL)
+), chosen AS (
+  SELECT sample_id, super_population AS population FROM kept
+  WHERE super_population IN ('AFR', 'AMR', 'EAS', 'EUR', 'SAS')
+  UNION ALL
+  SELECT sample_id, 'ALL' FROM kept
+)"""
+
+_KEPT_VARIANTS_CTE = r"""
+filtered AS (
+  SELECT * FROM panel_variants
+  WHERE CHROM IN ('1','2','3','4','5','6','7','8','9','10','11','12','13','14','15','16','17','18','19','20','21','22')
+    AND REF IN ('A', 'C', 'G', 'T') AND ALT IN ('A', 'C', 'G', 'T')
+), repeated AS (
+  SELECT ID FROM filtered WHERE ID <> '.' GROUP BY ID HAVING count(*) > 1
+), survivors AS (
+  SELECT * FROM filtered WHERE ID NOT IN (SELECT ID FROM repeated)
+)"""
+
+_FREQUENCIES_CTE = r"""
+calls AS (
+  SELECT c.population, g.variant_key, g.alt_dosage
+  FROM panel_genotypes g JOIN chosen c USING (sample_id)
+  WHERE g.variant_key IN (SELECT variant_key FROM survivors)
+), agg AS (
+  SELECT population, variant_key, count(alt_dosage) AS called, sum(alt_dosage) AS alt_sum
+  FROM calls GROUP BY population, variant_key
+), freq AS (
+  SELECT population, variant_key, called, alt_sum / (2.0 * called) AS alt_freq,
+         least(alt_sum / (2.0 * called), 1 - alt_sum / (2.0 * called)) AS maf
+  FROM agg WHERE called > 0
+)"""
+
+PANEL_SELECT_SAMPLES_SQL = f"WITH {_SELECTED_SAMPLES_CTE} SELECT sample_id, population FROM chosen"
+
+PANEL_FILTER_VARIANTS_SQL = f"WITH {_KEPT_VARIANTS_CTE} SELECT * FROM filtered"
+
+PANEL_DROP_DUPLICATE_IDS_SQL = f"WITH {_KEPT_VARIANTS_CTE} SELECT * FROM survivors"
+
+PANEL_ALLELE_FREQUENCY_SQL = (
+    f"WITH {_SELECTED_SAMPLES_CTE}, {_KEPT_VARIANTS_CTE}, {_FREQUENCIES_CTE} "
+    "SELECT population, variant_key, called, alt_freq, maf FROM freq WHERE maf >= 0.01"
+)
+
+BUILD_REFERENCE_LOOKUP_SQL = (
+    f"WITH {_SELECTED_SAMPLES_CTE}, {_KEPT_VARIANTS_CTE}, {_FREQUENCIES_CTE} "
+    "SELECT f.population, v.CHROM AS CHR, nullif(v.ID, '.') AS SNP, v.POS AS POS19, v.POS AS POS38, "
+    "v.CHROM || ':' || CAST(v.POS AS VARCHAR) AS SNPID, v.ALT AS A1, v.REF AS A2, f.maf AS EAF "
+    "FROM survivors v JOIN freq f USING (variant_key) WHERE f.maf >= 0.01"
+)

@@ -196,3 +196,28 @@ def genomic_positions(lookup: DataFrame) -> DataFrame:
     )
     return ranked.select("population", "row_ord", "position")
 
+
+
+# DuckDB SQL over the lookup table stating what the lookup jobs return; tests compare the jobs with it.
+DEDUPE_LOOKUP_SQL = r"""
+SELECT 'snp' AS key_kind, population, SNP AS key, CHR, POS19, POS38, EAF, row_ord
+FROM (SELECT *, row_number() OVER (PARTITION BY population, SNP ORDER BY row_ord) AS rn
+      FROM pop_lookup WHERE SNP IS NOT NULL) WHERE rn = 1
+UNION ALL
+SELECT 'snpid' AS key_kind, population, SNPID AS key, CHR, POS19, POS38, EAF, row_ord
+FROM (SELECT *, row_number() OVER (PARTITION BY population, SNPID ORDER BY row_ord) AS rn
+      FROM pop_lookup WHERE SNPID IS NOT NULL) WHERE rn = 1
+"""
+
+LOOKUP_POSITION_AGREEMENT_SQL = r"""
+WITH d AS (
+  SELECT population, sum(k) AS dup_snp FROM (
+    SELECT population, SNP, count(*) AS k FROM pop_lookup WHERE SNP IS NOT NULL GROUP BY population, SNP
+  ) WHERE k > 1 GROUP BY population
+)
+SELECT l.population, count(*) AS "rows", count(*) FILTER (WHERE POS38 = POS19) AS equal,
+       (count(*) FILTER (WHERE POS38 = POS19)) / count(*) AS share, count(EAF) AS eaf_rows,
+       coalesce(any_value(d.dup_snp), 0) AS dup_snp
+FROM pop_lookup l LEFT JOIN d USING (population)
+GROUP BY l.population
+"""

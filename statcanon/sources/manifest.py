@@ -231,3 +231,49 @@ def datasets(manifest: DataFrame, lookup: DataFrame, with_row_hash: bool = True)
         .join(builds, "manifest_line")
         .withColumnRenamed("build", "declared_build")
     )
+
+
+# DuckDB SQL over the manifest table stating what the manifest jobs return; tests compare the jobs with it.
+BUILD_LABELS_SQL = r"""
+SELECT manifest_line,
+       CASE WHEN regexp_replace(lower(input_build), '[\s_-]', '', 'g') IN ('19', '37', 'hg19', 'grch37', 'b37', 'build37')
+            THEN 'hg19'
+            WHEN regexp_replace(lower(input_build), '[\s_-]', '', 'g') IN ('38', 'hg38', 'grch38', 'b38', 'build38')
+            THEN 'hg38' END AS build
+FROM study_manifest
+"""
+
+STUDY_IDS_SQL = r"""
+WITH m AS (
+  SELECT *, regexp_replace(coalesce(GWAS_location, ''), '^\s+|\s+$', '', 'g') AS loc
+  FROM study_manifest
+), s AS (
+  SELECT manifest_line, loc, lower(loc) AS low, source_type AS declared,
+    [coalesce(author, ''), coalesce("year", ''), coalesce(PMID, '')] AS parts
+  FROM m WHERE loc <> ''
+), slugs AS (
+  SELECT manifest_line, loc, low, declared,
+    list_transform(parts, lambda p: coalesce(nullif(regexp_replace(regexp_replace(regexp_replace(
+        lower(regexp_replace(p, '^\s+|\s+$', '', 'g')), '^pmid', ''), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'), ''),
+      'unknown')) AS sl
+  FROM s
+), d AS (
+  SELECT *, lower(regexp_replace(coalesce(declared, ''), '^\s+|\s+$', '', 'g')) AS dt FROM slugs
+)
+SELECT manifest_line,
+  sl[1] || '_' || sl[2] || '_' || sl[3] AS study_id,
+  CASE
+    WHEN dt IN ('gwascatalog', 'gwas_catalogue', 'catalog', 'catalogue') THEN 'gwas_catalog'
+    WHEN dt = 'open_gwas' THEN 'opengwas'
+    WHEN dt IN ('direct', 'directurl', 'url', 'http', 'https') THEN 'direct_url'
+    WHEN dt IN ('local_manual', 'manual') THEN 'local'
+    WHEN dt <> '' THEN dt
+    WHEN contains(low, 'ebi.ac.uk/gwas/studies/') OR regexp_full_match(loc, '(?i)GCST\d+') THEN 'gwas_catalog'
+    WHEN contains(low, 'opengwas.io/datasets/') OR regexp_full_match(low, '[a-z]+-[a-z]-\d+') THEN 'opengwas'
+    WHEN starts_with(low, 'syn') THEN 'synapse'
+    WHEN starts_with(low, 's3://') THEN 's3'
+    WHEN starts_with(low, 'gs://') THEN 'gs'
+    WHEN starts_with(low, 'http://') OR starts_with(low, 'https://') OR starts_with(low, 'ftp://') THEN 'direct_url'
+    ELSE 'local' END AS source_type
+FROM d
+"""

@@ -96,3 +96,17 @@ def pending_counts(statuses: DataFrame) -> DataFrame:
         F.count_if(s == "deferred").alias("deferred"),
         F.count_if(s == "to_run").alias("to_run"),
     )
+
+
+# DuckDB SQL over the ledger table stating what ``upsert`` returns for it; tests compare the job with it.
+UPSERT_LEDGER_SQL = r"""
+SELECT row_hash, study_id, output_id, gwas_location, standard_vcf, standard_index, metadata_json, qc_json,
+       plot_tiff, updated_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_hash ORDER BY updated_at DESC, standard_vcf DESC) AS rn
+  FROM run_ledger
+  WHERE coalesce(trim(row_hash), '') <> '' AND coalesce(trim(standard_vcf), '') <> ''
+    AND coalesce(trim(standard_index), '') <> '' AND coalesce(trim(metadata_json), '') <> ''
+    AND coalesce(trim(qc_json), '') <> ''
+) WHERE rn = 1
+"""
