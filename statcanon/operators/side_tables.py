@@ -28,30 +28,46 @@ def exclude(rows: DataFrame, headers: DataFrame, exclusions: DataFrame, lists: l
 
     ``lists`` holds ``(list_name, key_column)`` pairs.  Keys compare exactly (no
     trimming or case folding).  Files without the key column are kept whole and
-    reported.  Returns the kept rows and ``path, list_name, key, removed,
-    key_present`` per file and list.
+    reported.  Returns the kept rows and ``path, list_order, list_name, key,
+    removed, key_present`` per file and list.
+
+    Applying lists one after another removes each row at the first list (in
+    order) holding its key, so lists sharing a key column are applied with one
+    join against their union, keeping each key's first list.
     """
-    kept = rows
-    reports = []
-    for order, (name, key) in enumerate(lists):
-        x = with_key(kept, headers, key)
-        keys = exclusions.filter((F.col("list_name") == name) & F.col("key_value").isNotNull()).select(
-            F.col("key_value").alias("_jkey")
-        ).distinct().withColumn("_hit", F.lit(True))
+    order = {name: i for i, (name, _) in enumerate(lists)}
+    marked = rows
+    hit_cols = []
+    for key in dict.fromkeys(k for _, k in lists):
+        names = [n for n, k in lists if k == key]
+        mapping = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(order[n]))])
+        keys = (
+            exclusions.filter(F.col("list_name").isin(names) & F.col("key_value").isNotNull())
+            .groupBy(F.col("key_value").alias("_jkey"))
+            .agg(F.min(F.element_at(mapping, F.col("list_name"))).alias(f"_hit_{len(hit_cols)}"))
+        )
+        x = with_key(marked, headers, key).withColumnRenamed("_has_key", f"_has_{len(hit_cols)}")
         x = x.withColumn(
             "_jkey", F.when(F.col("_key").isNotNull(), F.col("_key")).otherwise(unmatched_key(["path", "line_no"]))
         )
-        marked = x.join(keys, "_jkey", "left").withColumn("_hit", F.coalesce("_hit", F.lit(False)))
-        reports.append(
-            marked.groupBy("path").agg(
-                F.count_if("_hit").alias("removed"), F.max("_has_key").alias("key_present")
-            ).select("path", F.lit(order).alias("list_order"), F.lit(name).alias("list_name"), F.lit(key).alias("key"),
-                     "removed", "key_present")
-        )
-        kept = marked.filter(~F.col("_hit")).select(*rows.columns)
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
+        marked = x.join(keys, "_jkey", "left").drop("_jkey", "_key")
+        hit_cols.append(key)
+    hits = [F.col(f"_hit_{i}") for i in range(len(hit_cols))]
+    first_hit = F.least(*hits) if len(hits) > 1 else (hits[0] if hits else F.lit(None).cast("int"))
+    marked = marked.withColumn("_first_hit", first_hit)
+    present = {key: F.col(f"_has_{i}") for i, key in enumerate(hit_cols)}
+    per_file = marked.groupBy("path").agg(
+        *[F.count_if(F.col("_first_hit") == order[n]).alias(f"removed_{order[n]}") for n, _ in lists],
+        *[F.max(present[k]).alias(f"present_{i}") for i, k in enumerate(hit_cols)],
+    )
+    entries = F.array(*[
+        F.struct(F.lit(order[n]).alias("list_order"), F.lit(n).alias("list_name"), F.lit(k).alias("key"),
+                 F.col(f"removed_{order[n]}").alias("removed"),
+                 F.col(f"present_{hit_cols.index(k)}").alias("key_present"))
+        for n, k in lists
+    ])
+    report = per_file.select("path", F.explode(entries).alias("e")).select("path", "e.*")
+    kept = marked.filter(F.col("_first_hit").isNull()).select(*rows.columns)
     return kept, report
 
 

@@ -14,13 +14,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the named tables of one folder."""
+    """Lazy access to the named tables of one folder; each table is read (listed and planned) once."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.tables_dir, name)
+        return self._read[name]
