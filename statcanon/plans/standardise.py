@@ -102,10 +102,7 @@ def _append_side_columns(rows: DataFrame, headers: DataFrame, side: DataFrame, l
     joined, added = sides.annotate(rows, headers, side, left_key, right_key)
     side_cols = [c for c in side.columns if c != right_key]
     extra = F.array(*[F.col(f"side_{c}").cast("string") for c in side_cols])
-    new_rows = joined.withColumn(
-        "cells",
-        F.when(F.col("_has_key") if "_has_key" in joined.columns else F.lit(True), F.concat("cells", extra)).otherwise(F.col("cells")),
-    ).select(*rows.columns)
+    new_rows = joined.withColumn("cells", F.concat("cells", extra)).select(*rows.columns)
     untouched = rows.join(added.select("path"), "path", "left_anti")
     new_headers = headers.join(added, "path", "left").withColumn(
         "names", F.when(F.col("added_columns").isNotNull(), F.concat("names", "added_columns")).otherwise(F.col("names"))

@@ -76,3 +76,26 @@ def test_vcf_records(result):
     text = {r["text"] for r in render_vcf(result.table, ds).collect()}
     assert "1\t3000\trs3\tC\tA\t.\tPASS\tPOS19=2900;SNPID=1:3000;EAF_SOURCE=reference\tES:SE:LP:AF:SS\t0.1:0.02:2:0.33:900" in text
     assert "1\t2000\trs2\tT\tC\t.\tPASS\tPOS19=1900;SNPID=rs2;EAF_SOURCE=input\tES:SE:LP:AF:SS\t-0.1:0.04:0.30103:0.2:1000" in text
+
+
+def test_configured_join_columns_can_be_bound(spark):
+    lines = spark.createDataFrame(
+        [("s/ids.tsv", i, line) for i, line in enumerate(
+            ["MarkerName\tEA\tOA\tBETA\tSE\tP", "m1\tA\tG\t0.1\t0.01\t0.2", "m2\tC\tT\t0.2\t0.02\t0.3"])],
+        "path string, line_no bigint, line string",
+    )
+    manifest = spark.createDataFrame(
+        [("s/ids.tsv", "BMI", "all", "Doe", "2021", "9", 1)],
+        "GWAS_location string, phenotype string, ancestry string, author string, year string, PMID string,"
+        " manifest_line bigint",
+    )
+    lookup = spark.createDataFrame(
+        [("ALL", 0, "2", "rs1", 0.0, 100, "A", "G", "2:100", 200, 0.5)],
+        "population string, row_ord bigint, CHR string, SNP string, CM double, POS19 bigint, A1 string, A2 string,"
+        " SNPID string, POS38 bigint, EAF double",
+    )
+    # A made-up side table mapping marker names to chromosome and hg38 position.
+    side = spark.createDataFrame([("m1", "3", 5000), ("m2", "4", 6000)], "MarkerName string, chr string, POS38 string")
+    out = std.standardise(lines, manifest, lookup, options=std.StandardiseOptions(joins=[(side, "MarkerName", "MarkerName")]))
+    rows = {r["row_ord"]: (r["CHR"], r["POS38"]) for r in out.table.collect()}
+    assert rows == {1: ("3", 5000), 2: ("4", 6000)}
