@@ -18,11 +18,14 @@ NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def parse_double(c: Column | str) -> Column:
-    """Finite double from text, else null.  (Spark's cast trims surrounding whitespace itself.)"""
-    c = col_of(c)
-    d = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
-    # NaN compares greater than infinity in Spark, so one comparison drops NaN and both infinities.
-    return F.when(F.abs(d) < F.lit(float("inf")), d)
+    """Finite double from text, else null.  (Spark's cast trims surrounding whitespace itself.)
+
+    Text that is not a plain literal extracts as '' and casts to null.  The text
+    is bound once with :func:`let`: a filter that Spark pushes below this value
+    copies it into the filter, and without the binding every copy would repeat
+    the expression that produced the text (a split line, a looked-up field).
+    """
+    return let(lambda t: finite(F.regexp_extract(t, NUMBER_PATTERN, 0).try_cast("double")), col_of(c))
 
 
 def parse_whole(c: Column | str) -> Column:
@@ -33,6 +36,7 @@ def parse_whole(c: Column | str) -> Column:
 def finite(c: Column | str) -> Column:
     """The double unchanged when finite, else null."""
     c = col_of(c)
+    # NaN compares greater than infinity in Spark, so one comparison drops NaN and both infinities.
     return F.when(F.abs(c) < F.lit(float("inf")), c)
 
 

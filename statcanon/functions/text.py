@@ -56,7 +56,7 @@ def strip(c: Column | str) -> Column:
 
 def chomp(c: Column | str) -> Column:
     """Remove trailing carriage returns and newlines from a raw line."""
-    return F.regexp_replace(col_of(c), r"[\r\n]+$", "")
+    return F.rtrim(col_of(c), F.lit("\r\n"))
 
 
 def is_blank(c: Column | str) -> Column:

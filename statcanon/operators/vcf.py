@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from statcanon.functions.genome import chromosome_rank, clean_rsid, normalise_chromosome
 from statcanon.functions.numbers import finite, format_int_half_up, lp_to_p, parse_double
-from statcanon.functions.text import col_of, is_blank
+from statcanon.functions.text import col_of, is_blank, let
 from statcanon.operators.ranking import bucketed_row_number
-from statcanon.sources.raw_files import raw_text
+from statcanon.sources.raw_files import format_field, info_field, raw_text
 
 # FORMAT keys a GWAS-VCF record must carry.
 REQUIRED_FORMAT_KEYS = ["ES", "SE", "LP", "SS"]
@@ -31,14 +31,10 @@ TOP_KEEP = 50_000
 THIN_SEED = 1
 
 
-def fmt_value(values: Column | str, key: str) -> Column:
-    return F.try_element_at(col_of(values), F.lit(key))
-
-
 def vcf_number(c: Column | str) -> Column:
     """Finite number from a VCF field; the missing spellings, unparseable and non-finite text give null."""
-    c = col_of(c)
-    return F.when(~c.isin(VCF_MISSING), parse_double(c))
+    # Every missing spelling fails the number pattern, so parsing alone gives null for them.
+    return parse_double(c)
 
 
 def vcf_integer(c: Column | str) -> Column:
@@ -54,20 +50,25 @@ def qc_points(records: DataFrame) -> DataFrame:
     sample's finite LP, SNP the rsID extracted from ID (other names kept) and
     SNPID the INFO SNPID.
     """
-    return records.select(
+    texts = records.select(
+        "path", "line_no", "CHROM", "POS", "ID",
+        format_field("fields", "LP").alias("_lp"), info_field("fields", "SNPID").alias("SNPID"),
+    )
+    return texts.select(
         "path",
         "line_no",
         normalise_chromosome("CHROM").alias("CHR"),
         vcf_integer("POS").alias("POS"),
-        vcf_number(fmt_value("values", "LP")).alias("LP"),
+        vcf_number("_lp").alias("LP"),
         clean_rsid(F.col("ID"), F.lit(None).cast("string"), keep_other_names=True).alias("SNP"),
-        fmt_value("info", "SNPID").alias("SNPID"),
+        "SNPID",
     )
 
 
 def filter_points(points: DataFrame) -> DataFrame:
     """Points usable for plots: ``qq`` for finite LP >= 0, ``manhattan`` when they also have CHR and POS."""
-    qq = finite(F.col("LP")).isNotNull() & (F.col("LP") >= 0)
+    # One binding of LP: the filter is pushed towards the scan and would otherwise copy LP's expression.
+    qq = F.coalesce(let(lambda lp: (lp >= 0) & (lp < F.lit(float("inf"))), F.col("LP")), F.lit(False))
     man = qq & F.col("POS").isNotNull() & F.col("CHR").isNotNull()
     return points.filter(qq).withColumn("qq", F.lit(1)).withColumn("manhattan", man.cast("int"))
 
@@ -238,8 +239,10 @@ def audit(lines: DataFrame, layout: DataFrame) -> DataFrame:
 
 def flat_records(records: DataFrame) -> DataFrame:
     """The ten flat columns of each record with at least 10 fields, numbers from the first sample."""
-    r = records.filter(F.col("n_fields") >= 10)
-    lp = vcf_number(fmt_value("values", "LP"))
+    r = records.filter(F.col("n_fields") >= 10).select(
+        "path", "line_no", "CHROM", "POS", "ID", "OA", "EA",
+        *[format_field("fields", k).alias(f"_{k}") for k in ("AF", "ES", "SE", "LP", "SS")],
+    )
     return r.select(
         "path",
         "line_no",
@@ -248,9 +251,9 @@ def flat_records(records: DataFrame) -> DataFrame:
         F.when(F.col("ID") != ".", F.col("ID")).alias("SNP"),
         F.col("OA").alias("REF"),
         F.col("EA").alias("ALT"),
-        vcf_number(fmt_value("values", "AF")).alias("EAF"),
-        vcf_number(fmt_value("values", "ES")).alias("BETA"),
-        vcf_number(fmt_value("values", "SE")).alias("SE"),
-        lp_to_p(lp).alias("P"),
-        vcf_number(fmt_value("values", "SS")).alias("N"),
+        vcf_number("_AF").alias("EAF"),
+        vcf_number("_ES").alias("BETA"),
+        vcf_number("_SE").alias("SE"),
+        lp_to_p(vcf_number("_LP")).alias("P"),
+        vcf_number("_SS").alias("N"),
     )

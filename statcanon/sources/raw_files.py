@@ -150,6 +150,29 @@ def _dedupe_last(entries: Column) -> Column:
     return F.map_from_entries(F.reverse(kept))
 
 
+def format_field(fields: Column | str, key: str) -> Column:
+    """The first sample's text for FORMAT ``key`` of a split record, as ``values[key]`` of :func:`scan_gwas_vcf`.
+
+    The last repeat of the key wins and a short sample pads with ''; null when
+    the key is absent or the record has no sample.  Plain array functions, so
+    reading one key never builds the whole map and stays in generated code.
+    """
+    f = col_of(fields)
+    keys = F.split(F.get(f, 8), ":", -1)
+    from_end = F.array_position(F.reverse(keys), F.lit(key))
+    index = (F.size(keys) - from_end).cast("int")
+    sample = F.split(F.get(f, 9), ":", -1)
+    return F.when((F.size(f) >= 10) & (from_end > 0), F.coalesce(F.get(sample, index), F.lit("")))
+
+
+def info_field(fields: Column | str, key: str) -> Column:
+    """The value of INFO ``key`` of a split record, as ``info[key]`` of :func:`scan_gwas_vcf` (last repeat wins,
+    flags without '=' ignored); null when absent.  The greedy prefix makes the pattern match the last repeat."""
+    info = F.get(col_of(fields), 7)
+    pattern = r"^(?:.*;)?\Q" + key + r"\E=([^;]*)"
+    return F.when(info.rlike(pattern), F.regexp_extract(info, pattern, 1))
+
+
 def scan_gwas_vcf(lines: DataFrame, layout: DataFrame) -> DataFrame:
     """Records of GWAS-VCF files: ``path, line_no, CHROM, POS, ID, OA, EA, info, values, n_fields, fields``.
 

@@ -144,3 +144,19 @@ def test_exclusions_compare_raw_text(spark):
     assert sorted((r["path"], r["line_no"]) for r in kept.collect()) == [("a.tsv", 20), ("a.tsv", 40), ("b.tsv", 10)]
     rep = {(r["path"], r["list_name"]): (r["removed"], r["key_present"]) for r in report.collect()}
     assert rep[("a.tsv", "l1")] == (1, True) and rep[("a.tsv", "l2")] == (1, True) and rep[("b.tsv", "l1")] == (0, False)
+
+
+def test_field_lookups_equal_the_record_maps(spark):
+    # Repeated INFO and FORMAT keys, flags, a short sample and a record without a sample (made up for the test).
+    extra = ["4\t400\trs4\tA\tG\t.\tPASS\tSNPID=a=b;X;SNPIDX=9;SNPID=c\tLP:SS:LP\t1:2", "5\t500\t.\tA\tG\t.\tPASS\tSNPID\tLP"]
+    lines = lines_df(spark, {"d.vcf": VCF_FILE + extra})
+    recs = rf.scan_gwas_vcf(lines, rf.detect_layout(lines))
+    checks = [(F.try_element_at("values", F.lit(k)), rf.format_field("fields", k)) for k in ("LP", "SS", "AF", "ES")]
+    checks += [(F.try_element_at("info", F.lit(k)), rf.info_field("fields", k)) for k in ("SNPID", "POS19", "X")]
+    rows = recs.select(*[F.struct(a.alias("a"), b.alias("b")).alias(f"c{i}") for i, (a, b) in enumerate(checks)]).collect()
+    assert len(rows) == 4
+    for r in rows:
+        for pair in r:
+            assert pair["a"] == pair["b"]
+    got = {r["line_no"]: (r["LP"], r["SNPID"]) for r in vcfops.qc_points(recs).collect()}
+    assert got[60] == (None, "c") and got[30] == (3.0, "1:91")
