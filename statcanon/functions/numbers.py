@@ -20,17 +20,24 @@ NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 def parse_double(c: Column | str) -> Column:
     """Finite double from text, else null.  (Spark's cast trims surrounding whitespace itself.)
 
-    Text that is not a plain literal extracts as '' and casts to null.  The text
+    Text that is not a plain literal extracts as '' and casts to null.  A column
+    named by a string is parsed in plain generated code.  A computed expression
     is bound once with :func:`let`: a filter that Spark pushes below this value
     copies it into the filter, and without the binding every copy would repeat
     the expression that produced the text (a split line, a looked-up field).
     """
-    return let(lambda t: finite(F.regexp_extract(t, NUMBER_PATTERN, 0).try_cast("double")), col_of(c))
+    def rule(t: Column) -> Column:
+        return finite(F.regexp_extract(t, NUMBER_PATTERN, 0).try_cast("double"))
+
+    return rule(F.col(c)) if isinstance(c, str) else let(rule, c)
 
 
 def parse_whole(c: Column | str) -> Column:
     """Long from text that reads as a whole number in any spelling (``7``, ``7.0``, ``7e0``), else null."""
-    return let(lambda d: F.when(d == F.floor(d), d.try_cast("long")), parse_double(c))
+    def rule(d: Column) -> Column:
+        return F.when(d == F.floor(d), d.try_cast("long"))
+
+    return rule(parse_double(c)) if isinstance(c, str) else let(rule, parse_double(c))
 
 
 def finite(c: Column | str) -> Column:

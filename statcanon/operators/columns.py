@@ -61,10 +61,13 @@ def column_values(rows: DataFrame) -> DataFrame:
     binding and every "is this column wholly empty" decision, from one pass.
     """
     cells = rows.select("path", F.posexplode("cells").alias("pos", "cell"))
-    return cells.groupBy("path", "pos").agg(
-        F.max(has_value("cell")).alias("has_values"),
-        F.count(parse_double("cell")).alias("n_numbers"),
-        F.count(parse_whole("cell")).alias("n_whole"),
+    # Each cell is parsed once; the whole-number test reads the parsed value.
+    parsed = cells.select("path", "pos", has_value("cell").alias("_has"), parse_double("cell").alias("_d"))
+    d = F.col("_d")
+    return parsed.groupBy("path", "pos").agg(
+        F.max("_has").alias("has_values"),
+        F.count(d).alias("n_numbers"),
+        F.count(F.when(d == F.floor(d), d.try_cast("long"))).alias("n_whole"),
     )
 
 

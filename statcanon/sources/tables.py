@@ -9,10 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Tables whose rows carry the heavy per-row work (line parsing, lookup joins).
+WIDE_WORK_TABLES = ("sumstat_lines", "pop_lookup")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the session has cores.
+
+    A large input is read as thousands of splits and is returned unchanged (no
+    shuffle).  A small one held in a single Parquet row group would otherwise
+    be parsed by one task while the other cores idle; it is dealt round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Tables:
     """Lazy access to the named tables of one folder; each table is read (listed and planned) once."""
 
@@ -25,5 +42,6 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._read:
-            self._read[name] = read_table(self.spark, self.tables_dir, name)
+            df = read_table(self.spark, self.tables_dir, name)
+            self._read[name] = spread(df) if name in WIDE_WORK_TABLES else df
         return self._read[name]
