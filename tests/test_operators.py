@@ -160,3 +160,14 @@ def test_field_lookups_equal_the_record_maps(spark):
             assert pair["a"] == pair["b"]
     got = {r["line_no"]: (r["LP"], r["SNPID"]) for r in vcfops.qc_points(recs).collect()}
     assert got[60] == (None, "c") and got[30] == (3.0, "1:91")
+
+
+def test_spread_keeps_rows_and_uses_the_cores(spark):
+    from statcanon.sources.tables import spread
+
+    one = spark.range(0, 1000, numPartitions=1)
+    out = spread(one)
+    assert out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in out.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    assert spread(many) is many
