@@ -31,7 +31,7 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def folder(request, tables_root):
     path = os.path.join(tables_root, request.param)
     if not os.path.isdir(path):
