@@ -94,11 +94,6 @@ def detect_layout(lines: DataFrame) -> DataFrame:
     )
 
 
-def _strip_hashes(arr: Column) -> Column:
-    """Remove leading '#' characters from the first element of an array."""
-    return F.transform(arr, lambda c, i: F.when(i == 0, F.regexp_replace(c, r"^#+", "")).otherwise(c))
-
-
 def table_headers(layout: DataFrame, delimiters: DataFrame | None = None) -> DataFrame:
     """One row per table file: ``path, delimiter, header_line_no, names`` (header names without leading '#').
 
@@ -130,7 +125,11 @@ def scan_delimited(lines: DataFrame, headers: DataFrame) -> DataFrame:
     t = raw_text(lines)
     h = headers.select("path", "delimiter", "header_line_no", F.size("names").alias("n_names"))
     rows = t.join(h, "path").filter((F.col("line_no") > F.col("header_line_no")) & ~is_blank("text"))
-    cells = F.transform(_strip_hashes(split_fields("text", "delimiter")), read_na)
+    # One pass over the fields: the first loses leading '#', every missing spelling reads as null.
+    cells = F.transform(
+        split_fields("text", "delimiter"),
+        lambda c, i: read_na(F.when(i == 0, F.regexp_replace(c, r"^#+", "")).otherwise(c)),
+    )
     return rows.select("path", "line_no", cells.alias("cells"), "n_names")
 
 
