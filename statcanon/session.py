@@ -14,8 +14,8 @@ the ones that matter at scale:
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,19 +45,33 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; a fresh local one only when the session names none (tests, laptops)."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    folder = tempfile.mkdtemp(prefix="statcanon-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share for intermediate tables: the session's checkpoint folder.
+
+    Only a local session may leave ``spark.checkpoint.dir`` unset and gets a temporary folder; on a cluster a folder
+    of the driver's machine would be out of the executors' reach, so that raises.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not (context.master == "local" or context.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and the executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="statcanon-"))
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table in the shared folder and read back.
+
+    The rows are computed once and survive lost executors; later plans read only the columns they need, and Spark
+    knows the table's size, so it broadcasts it in a join only when it is under the broadcast threshold.
+    """
+    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder, so a lost executor never replays the whole plan."""
-    ensure_checkpoint_dir(df.sparkSession)
+    """Reliable checkpoint into the shared folder, so a lost executor never replays the whole plan."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
