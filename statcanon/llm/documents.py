@@ -33,6 +33,14 @@ def with_results(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return held.join(results, "key", "left").select("row.*", *names)
 
 
+def sent_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, a saved table of narrow rows, marked for sending to all executors if it has at most ``rows`` rows.
+
+    Joining it then leaves the other side where it is; a larger table is joined by shuffling both.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """True for the documents that no model may learn from: one fold by the identifier's checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statcanon.llm.components import components
-from statcanon.llm.documents import document_key
+from statcanon.llm.documents import document_key, sent_if_small
 from statcanon.llm.text_hashes import mixed, shingle_sets
 from statcanon.session import saved
 from statcanon.sources.tables import read_table
@@ -119,9 +119,7 @@ def linked_pairs(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     likely = saved(candidate_pairs(nodes).join(sides[0], "a").join(sides[1], "b")
                    .where(equal_share("of_a", "of_b") >= percent / 100 - SLACK).select("a", "b"))
     wanted = saved(likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct())
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    sets = saved(docs.join(wanted, "node").dropDuplicates(["node"]).select("node", packed_shingles("text").alias("set")))
+    sets = saved(docs.join(sent_if_small(wanted, BROADCAST_ROWS), "node").dropDuplicates(["node"]).select("node", packed_shingles("text").alias("set")))
     both = likely.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
     sizes = (F.octet_length("set_a") + F.octet_length("set_b")) / 8
