@@ -186,7 +186,7 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
         for texts in batches:
             yield pd.Series([[dict(zip(RUNS.elementType.names, r, strict=True)) for r in runs] for runs in anchored(texts.tolist(), length)], dtype=object)
 
-    runs = docs.select("doc", F.explode_outer(anchors("text")).alias("run")).where("run is not null").select("doc", "run.*")
+    runs = saved(docs.select("doc", F.explode_outer(anchors("text")).alias("run")).where("run is not null").select("doc", "run.*"))
     shared = saved(runs.groupBy("key").count().where("count > 1"))
     near = saved(runs.join(shared, "key"))
     same = saved(near.groupBy("key", "whole").agg(F.count("*").alias("equal"), F.min(F.struct("doc", "anchor")).alias("one")))
