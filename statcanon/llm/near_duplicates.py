@@ -27,8 +27,8 @@ from statcanon.sources.tables import read_table
 ORDERS, DEPTH = 24, 8
 #: Bytes of a signature that neighbours must share: four values of two bytes.
 SHARED = 8
-#: Neighbours after each document in an order.
-REACH = 8
+#: Neighbours after each document in an order: in a first pass, and in a second one for documents still apart.
+FIRST_REACH, REACH = 2, 8
 #: How far the share of equal signature values may lie below the threshold: five standard deviations of it.
 SLACK = 0.13
 #: Rows of a list of identifiers up to which it is sent to all executors.
@@ -74,8 +74,8 @@ def common(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in zip(a, b, strict=True)])
 
 
-def neighbours(rim: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Pairs of sorted rows (place, node) within reach that agree in the order and the shared prefix.
+def neighbours(reach: int, rim: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pairs of sorted rows (place, node, group) within reach that share the order and the prefix but not the group.
 
     With ``rim``, a partition's first and last rows are returned as well, without a partner: they may have
     neighbours in the next partitions.
@@ -84,47 +84,60 @@ def neighbours(rim: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
         held = None
         for batch in batches:
             if rim and held is None:
-                yield batch.head(REACH).assign(other=None)
+                yield batch.head(reach).assign(other=None)
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
             new = len(rows) - len(batch)
             prefix = np.array([p[: SHARED + 1] for p in rows["place"]], dtype=f"S{SHARED + 1}")
-            for step in range(1, min(REACH, len(rows) - 1) + 1):
-                at = np.flatnonzero(prefix[step:] == prefix[:-step])
+            node, group = rows["node"].to_numpy(), rows["group"].to_numpy()
+            for step in range(1, min(reach, len(rows) - 1) + 1):
+                at = np.flatnonzero((prefix[step:] == prefix[:-step]) & (group[step:] != group[:-step]))
                 at = at[at + step >= new]
-                yield pd.DataFrame({"place": None, "node": rows["node"].to_numpy()[at], "other": rows["node"].to_numpy()[at + step]})
-            held = rows.tail(REACH)
+                yield pd.DataFrame({"place": None, "node": node[at], "group": group[at], "other": node[at + step]})
+            held = rows.tail(reach)
         if rim and held is not None:
             yield held.assign(other=None)
 
     return paired
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of ``nodes`` (node, signature) that are near in any of the sorted orders."""
+def candidate_pairs(nodes: DataFrame, reach: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of ``nodes`` (node, group, signature) of different groups that are near in any order."""
     kind = nodes.schema["node"].dataType.simpleString()
-    layout = f"place binary, node {kind}, other {kind}"
+    layout = f"place binary, node {kind}, group {kind}, other {kind}"
     places = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda i: F.concat(
         F.unhex(F.lpad(F.hex(i), 2, "0")), F.substring("signature", i * 2 * DEPTH + 1, F.lit(2 * DEPTH))))
-    ordered = nodes.select(F.explode(places).alias("place"), "node").repartitionByRange("place", "node").sortWithinPartitions("place", "node")
-    found = saved(ordered.mapInPandas(neighbours(rim=True), layout))
-    rims = (found.where("other is null").select("place", "node").distinct()
+    ordered = (nodes.select(F.explode(places).alias("place"), "node", "group").repartitionByRange("place", "node")
+               .sortWithinPartitions("place", "node"))
+    found = saved(ordered.mapInPandas(neighbours(reach, rim=True), layout))
+    rims = (found.where("other is null").select("place", "node", "group").distinct()
             .repartition(F.substring("place", 1, SHARED + 1)).sortWithinPartitions("place", "node"))
-    pairs = found.where("other is not null").union(rims.mapInPandas(neighbours(rim=False), layout))
+    pairs = found.where("other is not null").union(rims.mapInPandas(neighbours(reach, rim=False), layout))
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).where("a < b").distinct()
 
 
-def linked_pairs(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def linked_pairs(nodes: DataFrame, docs: DataFrame, percent: int, reach: int) -> DataFrame:
     """The candidate pairs whose whole shingle sets are similar enough; ``docs`` has the nodes' texts."""
     sides = [nodes.select(F.col("node").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab"]
-    likely = saved(candidate_pairs(nodes).join(sides[0], "a").join(sides[1], "b")
+    likely = saved(candidate_pairs(nodes, reach).join(sides[0], "a").join(sides[1], "b")
                    .where(equal_share("of_a", "of_b") >= percent / 100 - SLACK).select("a", "b"))
     wanted = saved(likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct())
     sets = saved(docs.join(sent_if_small(wanted, BROADCAST_ROWS), "node").dropDuplicates(["node"]).select("node", packed_shingles("text").alias("set")))
     both = likely.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
     sizes = (F.octet_length("set_a") + F.octet_length("set_b")) / 8
-    return (both.withColumn("common", common("set_a", "set_b"))
-            .where(100 * F.col("common") >= percent * (sizes - F.col("common"))).select("a", "b"))
+    return saved(both.withColumn("common", common("set_a", "set_b"))
+                 .where(100 * F.col("common") >= percent * (sizes - F.col("common"))).select("a", "b"))
+
+
+def linked_groups(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all linked ``nodes`` (node, signature).
+
+    A first pass compares only the closest neighbours, which joins most of each group. The second looks further but
+    only at documents of different groups: other links would change nothing.
+    """
+    links = linked_pairs(nodes.withColumn("group", F.col("node")), docs, percent, FIRST_REACH)
+    joined = nodes.join(components(links), "node", "left").select("node", F.coalesce("component", "node").alias("group"), "signature")
+    return components(links.union(linked_pairs(saved(joined), docs, percent, REACH)))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -140,8 +153,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc
     marked = saved(own.select("doc_id", "key", "of.*"))
     nodes = saved(marked.where("digest is not null").groupBy("digest")
                   .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")).where("node is not null"))
-    links = linked_pairs(nodes.select("node", "signature"), docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")), percent)
-    found = components(links)
+    found = linked_groups(nodes.select("node", "signature"), docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")), percent)
     groups = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return (marked.join(groups, "digest", "left")
