@@ -96,6 +96,9 @@ def _strip_zeros(t: Column) -> Column:
 
 
 def format_int_half_up(c: Column | str) -> Column:
-    """Integer text of floor(x + 0.5) for finite x, '.' otherwise."""
+    """Integer text of floor(x + 0.5) in plain digits for finite x, '.' otherwise.
+
+    Doubles beyond the range of a long are whole already and are only written out.
+    """
     r = round_half_up(c)
-    return F.coalesce(r.cast("string"), F.lit("."))
+    return F.coalesce(r.cast("string"), F.when(finite(c).isNotNull(), F.format_string("%.0f", c)), F.lit("."))

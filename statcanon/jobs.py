@@ -10,11 +10,13 @@ returned DataFrame is the main result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcanon.functions.numbers import parse_double, parse_whole
-from statcanon.operators import catalog
+from statcanon.operators import association, catalog
 from statcanon.operators import columns as colops
 from statcanon.operators import panel
 from statcanon.operators import reference as ref
@@ -25,6 +27,7 @@ from statcanon.plans import qc as qcplan
 from statcanon.plans import standardise as std
 from statcanon.plans import vcf_output as vcfout
 from statcanon.plans.binding import bind_tables
+from statcanon.session import shared_folder
 from statcanon.sources import manifest as mf
 from statcanon.sources import raw_files as rf
 from statcanon.sources.tables import Tables
@@ -214,7 +217,7 @@ def infer_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table file named in the manifest, the genome build voted by matching positions to the lookup."""
     t, bound, cells = _manifest_table_rows(spark, tables_dir)
     rows = cells.select("path", "line_no", "population", "SNP", "SNPID", parse_whole("POS_raw").alias("POS"))
-    votes = ref.build_vote(rows, ref.dedupe_lookup(t.pop_lookup))
+    votes = ref.build_vote(rows, ref.dedupe_lookup(t.pop_lookup), ref.BUILD_SAMPLE_ROWS)
     files = bound.headers.select("path").join(
         mf.datasets(t.study_manifest, t.pop_lookup).select("path"), "path", "left_semi"
     )
@@ -431,6 +434,21 @@ def qc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _standardised(spark, tables_dir).report
 
 
+def association_loci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genome-wide significant loci of every standardised study with their strongest variant."""
+    return association.loci(_standardised(spark, tables_dir).table)
+
+
+def meta_analyse_phenotypes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One effect per phenotype and variant, combined over all standardised studies."""
+    return association.meta_analysis(_standardised(spark, tables_dir).table)
+
+
+def check_reference_alleles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each standardised study's alleles and frequencies agree with the population lookup."""
+    return association.reference_alleles(_standardised(spark, tables_dir).table, Tables(spark, tables_dir).pop_lookup)
+
+
 def project_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bound columns of every table file projected onto the canonical schema, bad numbers as null."""
     t = Tables(spark, tables_dir)
@@ -440,24 +458,23 @@ def project_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per standardised dataset, how its generic positions were placed: build and method."""
-    r = _standardised(spark, tables_dir, with_exclusions=False).report
-    return r.select("dataset_id", "path", F.col("build_detection.method").alias("method"),
-                    F.col("build_detection.build").alias("build"), F.col("build_detection.m19").alias("m19"),
-                    F.col("build_detection.m38").alias("m38"),
-                    F.col("build_detection.sampled_rows").alias("sampled_rows"))
+    """Table rows with their generic position placed in POS19 or POS38, and the build and method that decided."""
+    rows = _standardised(spark, tables_dir, with_exclusions=False).rows
+    return rows.select("dataset_id", "path", "row_ord", "POS", F.col("placed_POS19").alias("POS19"),
+                       F.col("placed_POS38").alias("POS38"), "build", F.col("build_method").alias("method"))
 
 
 def backfill_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical rows with the origin of their POS38 (input, assumed, reference or copied)."""
-    table = _standardised(spark, tables_dir, with_exclusions=False).table
-    return table.select("dataset_id", "path", "row_ord", "POS19", "POS38", "pos38_source")
+    """Table rows after lookup fills and copies: the origin of POS38, and which position was copied from the other."""
+    rows = _standardised(spark, tables_dir, with_exclusions=False).rows
+    return rows.select("dataset_id", "path", "row_ord", "POS19", "POS38", "pos38_source", "copied_pos19", "copied_pos38")
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per standardised dataset, rows in, rows removed for a missing required value, rows out."""
-    r = _standardised(spark, tables_dir, with_exclusions=False).report
-    return r.select("dataset_id", "path", "input_rows", "rows_removed_missing_required", "output_rows")
+    """Complete canonical rows, each with the number of incomplete ones removed from its dataset."""
+    rows = _standardised(spark, tables_dir, with_exclusions=False).rows
+    removed = rows.groupBy("dataset_id").agg(F.count_if(~F.col("complete")).alias("removed_rows"))
+    return rows.filter("complete").select("dataset_id", "path", "row_ord", *std.REQUIRED).join(removed, "dataset_id")
 
 
 def write_gwas_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,7 +497,7 @@ def fill_qc_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_qc_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-stage QC points of every manifest table file: projected, position-filled, filtered and thinned."""
     t = Tables(spark, tables_dir)
-    return qcplan.raw_qc_points(t.sumstat_lines, mf.datasets(t.study_manifest, t.pop_lookup), t.pop_lookup)
+    return qcplan.raw_qc_points(t.sumstat_lines, mf.datasets(t.study_manifest, t.pop_lookup), t.pop_lookup, vcfops.READ_CAP)
 
 
 def qc_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -488,12 +505,18 @@ def qc_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     ds = mf.datasets(t.study_manifest, t.pop_lookup)
     s = _standardised(spark, tables_dir)
-    raw = qcplan.raw_qc_points(t.sumstat_lines, ds, t.pop_lookup).join(ds.select("path", "dataset_id"), "path")
+    every = mf.datasets(t.study_manifest, t.pop_lookup, with_row_hash=False, every=True).select("path", "dataset_id")
+    raw = qcplan.raw_qc_points(t.sumstat_lines, ds, t.pop_lookup).join(every, "path")
     return qcplan.compare(raw, qcplan.standardised_points(s.table))
 
 
 def incremental_standardise(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger after standardising only the manifest rows that are new or changed since it was written."""
+    """The ledger after standardising only the manifest rows that are new or changed since it was written.
+
+    The outputs it names are written below the session's shared folder, each run in a folder of its own.
+    """
     t = Tables(spark, tables_dir)
-    return incremental.plan_run(t.sumstat_lines, t.study_manifest, t.pop_lookup, t.exclusion_keys, t.run_ledger,
-                                _exclusion_lists(t.exclusion_keys)).ledger
+    root = f"{shared_folder(spark)}/standardised-{uuid.uuid4().hex}"
+    incremental.run(spark, t.sumstat_lines, t.study_manifest, t.pop_lookup, t.exclusion_keys, t.run_ledger, root, f"{root}/ledger",
+                    exclusions=_exclusion_lists(t.exclusion_keys))
+    return spark.read.parquet(f"{root}/ledger")

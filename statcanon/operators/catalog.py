@@ -59,10 +59,9 @@ def pick_summary_file(manifest: DataFrame, archive: DataFrame) -> DataFrame:
     cand = files.withColumn("has_h", has_harmonised).filter(
         (~F.col("has_h") | F.col("in_harmonised")) & suffix_ok & ~name.startswith(DECOY_PREFIX)
     )
-    pref = F.when(name.startswith(F.concat(F.col("pmid"), F.lit("-"), F.col("accession"))), 0).when(
-        name.endswith(".h.tsv.gz"), 1
-    ).otherwise(2)
-    best = cand.groupBy("accession").agg(F.min(F.struct(pref.alias("pref"), F.col("path"))).alias("b"))
+    named_after_paper = name.startswith(F.concat(F.col("pmid"), F.lit("-"), F.col("accession")))
+    order = F.struct((~named_after_paper).alias("other_name"), (~name.endswith(".h.tsv.gz")).alias("other_kind"), F.col("path"))
+    best = cand.groupBy("accession").agg(F.min(order).alias("b"))
     return acc.join(best, "accession", "left").select(
         "accession", F.col("b.path").alias("path"), F.col("b.path").isNull().alias("error")
     )

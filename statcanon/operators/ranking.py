@@ -49,12 +49,18 @@ def bucketed_row_number(
     return x.withColumn(name, (F.col("_offset") + F.row_number().over(inner)).cast("long")).drop("_offset")
 
 
-def head_rows(df: DataFrame, partition_cols: list[str], order_cols: list[Column], n: int, name: str = "rn") -> DataFrame:
-    """The first ``n`` rows of each group in the given order, with their 1-based number.
+def head_rows(df: DataFrame, group: str, order: str, n: int, block: int = 10_000) -> DataFrame:
+    """The first ``n`` rows of each group by ``order``, a whole number that grows along the group.
 
-    Written as ``row_number() <= n`` so Spark runs a partial top-n per map
-    partition before the shuffle (window group limit); only at most ``n`` rows
-    per group and input partition are moved.
+    Rows are counted by block of ``order``; only blocks that start before row ``n`` are kept, and only the one that
+    holds row ``n`` has to be ranked, so no task sorts a group.
     """
-    w = Window.partitionBy(*partition_cols).orderBy(*order_cols)
-    return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
+    blocks = df.withColumn("_block", F.floor(F.col(order) / block))
+    running = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (blocks.groupBy(group, "_block").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(running), F.lit(0))).filter(F.col("_before") < n))
+    x = blocks.join(offsets, [group, "_block"])
+    whole = x.filter(F.col("_before") + F.col("_n") <= n).select(*df.columns)
+    last = x.filter(F.col("_before") + F.col("_n") > n).withColumn(
+        "_place", F.row_number().over(Window.partitionBy(group, "_block").orderBy(order)))
+    return whole.unionByName(last.filter(F.col("_before") + F.col("_place") <= n).select(*df.columns))

@@ -69,6 +69,22 @@ def unmatched_key(salt: list[str]) -> Column:
     return F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in salt]).cast("string"))
 
 
+#: Keys that stand for a missing value yet may be listed in a side table, and the parts each is dealt over.
+MISSING_KEYS, PARTS = [".", ""], 64
+
+
+def dealt_key(key: Column, salt: list[str]) -> Column:
+    """A join key that spreads rows with a common missing-value key over several partitions; see :func:`dealt_copies`."""
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in salt]), F.lit(PARTS)).cast("string")
+    return F.when(key.isNull(), unmatched_key(salt)).when(key.isin(MISSING_KEYS), F.concat(key, F.lit("\u0001"), part)).otherwise(key)
+
+
+def dealt_copies(side: DataFrame, key: str) -> DataFrame:
+    """The side table with its few missing-value keys repeated for every part that :func:`dealt_key` deals them to."""
+    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.concat(F.col(key), F.lit("\u0001"), i.cast("string")))
+    return side.withColumn(key, F.explode(F.when(F.col(key).isin(MISSING_KEYS), parts).otherwise(F.array(key))))
+
+
 def _keyed_left_join(rows: DataFrame, side: DataFrame, row_pop: str, row_key: str, prefix: str,
                      guard=None, salt: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
     """Left join on (population, key); rows without a key (or failing ``guard``) join nothing."""
@@ -130,15 +146,17 @@ def recover_rsid(rows: DataFrame, dedup: DataFrame) -> DataFrame:
     return out.drop(*side.columns)
 
 
-def build_vote(rows: DataFrame, dedup: DataFrame, sample_rows: int = BUILD_SAMPLE_ROWS) -> DataFrame:
-    """Per file: ``n, m19, m38, build`` from matching a head sample of positions to the lookup.
+def build_vote(rows: DataFrame, dedup: DataFrame, sample_rows: int | None = None) -> DataFrame:
+    """Per file: ``n, m19, m38, build`` from matching positions to the lookup.
 
     ``rows`` need ``path, line_no, population, SNP, SNPID, POS`` (POS a whole
-    number or null).  The first ``sample_rows`` rows with a POS in line order are
+    number or null).  All rows with a POS, or the first ``sample_rows`` of them in line order, are
     matched by rsID, then by SNPID where no POS19 was found.  The winner needs
     strictly more matches and at least min(10, max(1, floor(n / 100))).
     """
-    cand = head_rows(rows.filter(F.col("POS").isNotNull()), ["path"], [F.col("line_no")], sample_rows)
+    cand = rows.filter(F.col("POS").isNotNull())
+    if sample_rows is not None:
+        cand = head_rows(cand, "path", "line_no", sample_rows)
     by_snp = lookup_for(dedup, "snp", "r1_")
     x = _keyed_left_join(cand, by_snp, "population", "SNP", "r1_")
     by_snpid = lookup_for(dedup, "snpid", "r2_")

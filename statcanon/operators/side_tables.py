@@ -2,8 +2,8 @@
 
 Both act on raw rows before columns are bound, keyed by a raw header name,
 so each file finds its key column through its own header.  Null keys never
-match (SQL semantics) and are set aside before the join, so they cannot
-pile up in one shuffle partition.
+match (SQL semantics); they and the usual spellings of a missing key are
+dealt over many shuffle partitions.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcanon.operators.reference import unmatched_key
+from statcanon.operators.reference import dealt_copies, dealt_key
 
 
 def with_key(rows: DataFrame, headers: DataFrame, key: str) -> DataFrame:
@@ -47,10 +47,8 @@ def exclude(rows: DataFrame, headers: DataFrame, exclusions: DataFrame, lists: l
             .agg(F.min(F.element_at(mapping, F.col("list_name"))).alias(f"_hit_{len(hit_cols)}"))
         )
         x = with_key(marked, headers, key).withColumnRenamed("_has_key", f"_has_{len(hit_cols)}")
-        x = x.withColumn(
-            "_jkey", F.when(F.col("_key").isNotNull(), F.col("_key")).otherwise(unmatched_key(["path", "line_no"]))
-        )
-        marked = x.join(keys, "_jkey", "left").drop("_jkey", "_key")
+        x = x.withColumn("_jkey", dealt_key(F.col("_key"), ["path", "line_no"]))
+        marked = x.join(dealt_copies(keys, "_jkey"), "_jkey", "left").drop("_jkey", "_key")
         hit_cols.append(key)
     hits = [F.col(f"_hit_{i}") for i in range(len(hit_cols))]
     first_hit = F.least(*hits) if len(hits) > 1 else (hits[0] if hits else F.lit(None).cast("int"))
@@ -85,10 +83,8 @@ def annotate(rows: DataFrame, headers: DataFrame, side: DataFrame, left_key: str
     x = with_key(rows, headers, left_key).filter("_has_key")
     side_cols = [c for c in side.columns if c != right_key]
     s = side.select(F.col(right_key).alias("_jkey"), *[F.col(c).alias(f"side_{c}") for c in side_cols])
-    x = x.withColumn(
-        "_jkey", F.when(F.col("_key").isNotNull(), F.col("_key")).otherwise(unmatched_key(["path", "line_no"]))
-    )
-    joined = x.join(s, "_jkey", how).drop("_jkey")
+    x = x.withColumn("_jkey", dealt_key(F.col("_key"), ["path", "line_no"]))
+    joined = x.join(dealt_copies(s, "_jkey"), "_jkey", how).drop("_jkey")
     added = headers.filter(F.array_contains("names", left_key)).select(
         "path",
         F.transform(

@@ -138,9 +138,6 @@ def thin_points(points: DataFrame, cap: int, top_keep: int = TOP_KEEP, seed: int
     """
     k = list(keys)
     stats = points.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"), F.count("LP").alias("_n_lp"))
-    if not stats.filter(F.col("_n") > cap).limit(1).collect():
-        # No group is over the cap (one small aggregate says so): everything is kept as it is.
-        return points
     x = points.join(stats, k)
     small = x.filter(F.col("_n") <= cap).drop("_n", "_n_lp")
     big = x.filter(F.col("_n") > cap).withColumn("_top", F.least(F.lit(top_keep), F.lit(cap // 2), F.col("_n_lp")))

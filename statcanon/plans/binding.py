@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from statcanon.operators.columns import ROLE_ALIASES, binding_wide, bound_cells, column_values, resolve_columns
+from statcanon.session import saved
 from statcanon.sources.raw_files import detect_layout, scan_delimited, table_headers
 
 
@@ -26,20 +27,25 @@ class BoundTables:
 
 def bind_tables(lines: DataFrame, delimiters: DataFrame | None = None,
                 roles: dict[str, list[str]] | None = None, by_header_only: bool = False,
-                configured: DataFrame | None = None, rows_hook=None) -> BoundTables:
+                configured: DataFrame | None = None, rows_hook=None, save_facts: bool = False) -> BoundTables:
     """Scan every table-format file in ``lines`` and bind its columns to canonical roles.
 
     ``rows_hook(rows, headers) -> (rows, headers)`` may filter or extend the raw
     rows before binding (exclusions and configured joins act there).
+    ``save_facts`` writes the small per-file tables (headers, column values,
+    bindings) once, for callers that read them again after the rows.
     """
+    keep = saved if save_facts else lambda facts: facts
     roles = roles or ROLE_ALIASES
     layout = detect_layout(lines)
-    headers = table_headers(layout, delimiters)
+    headers = keep(table_headers(layout, delimiters))
     rows = scan_delimited(lines, headers)
     if rows_hook is not None:
         rows, headers = rows_hook(rows, headers)
     values = column_values(rows)
-    bound = resolve_columns(headers, rows, roles, configured=configured, by_header_only=by_header_only, values=values)
+    if not by_header_only:
+        values = keep(values)
+    bound = keep(resolve_columns(headers, rows, roles, configured=configured, by_header_only=by_header_only, values=values))
     wide = binding_wide(bound, list(roles))
     cells = bound_cells(rows, wide, list(roles))
     return BoundTables(layout, headers, rows, bound, cells, values)

@@ -17,7 +17,7 @@ from statcanon.operators import reference as ref
 from statcanon.operators import vcf as vcfops
 from statcanon.operators.columns import ROLE_ALIASES
 from statcanon.plans.binding import bind_tables
-from statcanon.session import cut_lineage
+from statcanon.session import saved
 
 # Roles bound for raw QC points; POS takes hg38 position names before generic ones.
 QC_ROLES = {
@@ -65,43 +65,38 @@ def fill_positions(points: DataFrame, dedup: DataFrame) -> DataFrame:
     return out.drop(*[c for c in out.columns if c.startswith("q1_") or c.startswith("q2_")], "_pos1")
 
 
-def raw_qc_points(lines: DataFrame, datasets: DataFrame, lookup: DataFrame, cap: int = vcfops.READ_CAP) -> DataFrame:
+def raw_qc_points(lines: DataFrame, datasets: DataFrame, lookup: DataFrame, cap: int | None = None) -> DataFrame:
     """``path, line_no, CHR, POS, LP, SNP, SNPID, qq, manhattan``: raw-stage points of every manifest table file,
-    position-filled from the dataset's lookup population, filtered for plotting and thinned to ``cap`` per file."""
+    position-filled from the dataset's lookup population, filtered for plotting and, with ``cap``, thinned to as many
+    per file."""
     lines = lines.join(datasets.select("path"), "path", "left_semi")
-    bound = bind_tables(lines, roles=QC_ROLES, by_header_only=True)
+    bound = bind_tables(lines, delimiters=datasets.select("path", F.col("declared_delimiter").alias("delimiter")),
+                        roles=QC_ROLES, by_header_only=True)
     pts = raw_points(bound.cells).join(datasets.select("path", F.col("used").alias("population")), "path")
     filled = fill_positions(pts, ref.dedupe_lookup(lookup)).withColumn("CHR", normalise_chromosome("CHR"))
-    # The points are read by the thinning ranks several times; cut the lineage once here.
-    usable = cut_lineage(vcfops.filter_points(filled))
+    usable = vcfops.filter_points(filled).select("path", "line_no", "CHR", "POS", "LP", "SNP", "SNPID", "qq", "manhattan")
+    if cap is None:
+        return usable
+    usable = saved(usable)  # the thinning ranks read it several times
     thinned = vcfops.thin_points(usable.select("path", "line_no", "LP"), cap)
-    return usable.join(thinned.select("path", "line_no"), ["path", "line_no"], "left_semi").select(
-        "path", "line_no", "CHR", "POS", "LP", "SNP", "SNPID", "qq", "manhattan"
-    )
+    return usable.join(thinned.select("path", "line_no"), ["path", "line_no"], "left_semi")
 
 
-def compare(raw: DataFrame, standardised: DataFrame, qq_cap: int = vcfops.QQ_CAP,
-            manhattan_cap: int = vcfops.MANHATTAN_CAP) -> DataFrame:
+def compare(raw: DataFrame, standardised: DataFrame) -> DataFrame:
     """QQ and Manhattan data of the raw and standardised stage of every dataset, in one long table.
 
     ``raw`` and ``standardised`` carry ``dataset_id, line_no, CHR, POS, LP, qq,
-    manhattan``.  QQ ranks use all points, then keep at most ``qq_cap`` per
-    panel; Manhattan points are thinned to ``manhattan_cap`` before their
-    coordinates are computed.  Columns: ``dataset_id, stage, panel, line_no,
+    manhattan``.  Every point is ranked, placed and returned.  Columns: ``dataset_id, stage, panel, line_no,
     CHR, x, y, rank, tick, band, x_max, y_max``.
     """
     cols = ["dataset_id", "line_no", "CHR", "POS", "LP", "qq", "manhattan"]
     pts = raw.select(*cols).withColumn("stage", F.lit("raw")).unionByName(
         standardised.select(*cols).withColumn("stage", F.lit("standardised"))
     )
-    pts = cut_lineage(pts)
+    pts = saved(pts)
     keys = ("dataset_id", "stage")
     qq = vcfops.qq_points(pts, keys=keys)
-    qq_keep = vcfops.thin_points(qq.select(*keys, "line_no", F.col("observed").alias("LP")), qq_cap, keys=keys)
-    qq = qq.join(qq_keep.select(*keys, "line_no"), [*keys, "line_no"], "left_semi")
-    man_in = pts.filter(F.col("manhattan") == 1)
-    man_keep = vcfops.thin_points(man_in.select(*keys, "line_no", "LP"), manhattan_cap, keys=keys)
-    man = vcfops.manhattan_points(man_in.join(man_keep.select(*keys, "line_no"), [*keys, "line_no"], "left_semi"), keys=keys)
+    man = vcfops.manhattan_points(pts.filter(F.col("manhattan") == 1), keys=keys)
     qq_rows = qq.select(
         *keys, F.lit("qq").alias("panel"), "line_no", F.lit(None).cast("string").alias("CHR"),
         F.col("expected").alias("x"), F.col("observed").alias("y"), "rank",

@@ -36,14 +36,16 @@ from statcanon.functions.text import EMPTY_ID_TOKENS, is_empty_id, strip
 from statcanon.operators import reference as ref
 from statcanon.operators import side_tables as sides
 from statcanon.plans.binding import BoundTables, bind_tables
-from statcanon.session import cut_lineage
+from statcanon.session import saved
 from statcanon.sources import manifest as mf
 
 REQUIRED = ["CHR", "POS38", "EA", "OA", "BETA", "SE", "P"]
 CANONICAL_COLUMNS = [
     "dataset_id", "path", "row_ord", "CHR", "POS38", "POS19", "SNP", "SNPID", "EA", "OA", "EAF", "BETA", "SE",
-    "P", "LP", "N", "eaf_source", "pos38_source", "study_id", "phenotype", "ancestry", "extras",
+    "P", "LP", "N", "eaf_source", "pos38_source", "study_id", "phenotype", "ancestry", "extras", "row_hash", "population",
 ]
+# Raw cells that later steps still read; the others have been cast by then.
+LATER_CELLS = ["P_raw", "LOG10P_raw", "EA_raw", "OA_raw", "REF_raw", "ALT_raw", "CHR_raw"]
 
 
 @dataclass
@@ -54,19 +56,18 @@ class StandardiseOptions:
     ``joins``: ``(side_table, left_key, right_key)`` triples, left joins in order.
     ``extras``: source columns carried into ``extras`` when present and not canonical.
     ``derive_oa``: derive OA from REF/ALT for every file, not only where OA is empty.
-    ``build_sample_rows``: rows per file in the build vote.
     """
 
     exclusions: list[tuple[str, str]] = field(default_factory=list)
     joins: list[tuple[DataFrame, str, str]] = field(default_factory=list)
     extras: list[str] = field(default_factory=list)
     derive_oa: bool = False
-    build_sample_rows: int = ref.BUILD_SAMPLE_ROWS
 
 
 @dataclass
 class Standardised:
     table: DataFrame      # canonical rows, incomplete ones dropped
+    rows: DataFrame       # all rows after the last step, with how each was placed and whether it is complete
     report: DataFrame     # one row per dataset
     bound: BoundTables
     exclusion_report: DataFrame | None
@@ -114,8 +115,9 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclus
                 options: StandardiseOptions | None = None) -> Standardised:
     """Standardise every table-format file named in the manifest (see the module docstring for the steps)."""
     opts = options or StandardiseOptions()
-    ds = mf.datasets(manifest, lookup, with_row_hash=False)
-    lines = lines.join(ds.select("path"), "path", "left_semi")
+    # A file may be named by several manifest rows; from here on ``path`` tells datasets apart, not files.
+    ds = saved(mf.datasets(manifest, lookup, every=True)).withColumnRenamed("path", "source_path").withColumn("path", F.col("dataset_id"))
+    lines = lines.withColumnRenamed("path", "source_path").join(ds.select("source_path", "path"), "source_path").drop("source_path")
     delimiters = ds.select("path", F.col("declared_delimiter").alias("delimiter"))
 
     input_rows = {}
@@ -129,12 +131,12 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclus
             rows, headers = _append_side_columns(rows, headers, side, left_key, right_key)
         return rows, headers
 
-    bound = bind_tables(lines, delimiters=delimiters, rows_hook=hook)
+    bound = bind_tables(lines, delimiters=delimiters, rows_hook=hook, save_facts=True)
     flags = _role_stats(bound)
     dedup = ref.dedupe_lookup(lookup)
 
     keys = ds.select(
-        "path", "dataset_id", "study_id", "output_id", "manifest_line", "phenotype", "ancestry",
+        "path", "source_path", "dataset_id", "study_id", "row_hash", "phenotype", "ancestry",
         F.col("used").alias("population"), F.col("requested").alias("requested_population"), "declared_build",
     )
     c = bound.cells.join(keys, "path").join(flags, "path")
@@ -162,15 +164,16 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclus
     )
 
     # Everything after this reads the scanned, bound and cast rows several times (per-file aggregates
-    # joined back), so they are checkpointed once to the shared checkpoint folder: the plan stays
-    # small, and a lost executor recomputes from here rather than from the raw lines.
-    c = cut_lineage(c)
+    # joined back), so they are written once to the shared folder without the cells that are done with:
+    # the plan stays small, and a lost executor recomputes from here rather than from the raw lines.
+    done = [x for x in c.columns if x.endswith("_raw") and x not in LATER_CELLS] + ([] if opts.extras else ["cells"])
+    c = saved(c.drop(*done))
 
     # Step 5: place generic positions by build.
     routed = F.col("pos38_empty") & F.col("pos_bound")
     need_vote = routed & F.col("declared_build").isNull()
     votes = ref.build_vote(
-        c.filter(need_vote).select("path", "line_no", "population", "SNP", "SNPID", "POS"), dedup, opts.build_sample_rows
+        c.filter(need_vote).select("path", "line_no", "population", "SNP", "SNPID", "POS"), dedup
     ).select("path", F.col("n").alias("vote_rows"), F.col("m19").alias("vote_m19"), F.col("m38").alias("vote_m38"),
              F.col("build").alias("voted_build"))
     c = c.join(votes, "path", "left")
@@ -191,6 +194,7 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclus
         .withColumn("pos38_source", F.when(to38 & (F.col("build_method") == "default") & F.col("POS").isNotNull(), F.lit("assumed"))
                     .when(F.col("POS38").isNotNull() | (to38 & F.col("POS").isNotNull()), F.lit("input")))
         .withColumn("POS38", F.when(to38, F.col("POS")).otherwise(F.col("POS38")))
+        .withColumn("placed_POS19", F.col("POS19")).withColumn("placed_POS38", F.col("POS38"))
     )
 
     # Step 6: P from LOG10P, other allele, upper-case alleles.
@@ -251,10 +255,10 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclus
         complete = complete & F.col(col).isNotNull()
     c = c.withColumn("complete", complete)
 
-    table = c.filter("complete").select(*CANONICAL_COLUMNS)
-    hashed = ds.join(mf.row_hashes(manifest), "manifest_line", "left")
-    report = _report(c, hashed, bound, input_rows["df"], exclusion_report.get("df"))
-    return Standardised(table=table, report=report, bound=bound, exclusion_report=exclusion_report.get("df"))
+    report = _report(c, ds, bound, input_rows["df"], exclusion_report.get("df"))
+    rows = c.withColumn("path", F.col("source_path"))
+    table = rows.filter("complete").select(*CANONICAL_COLUMNS)
+    return Standardised(table=table, rows=rows, report=report, bound=bound, exclusion_report=exclusion_report.get("df"))
 
 
 def _report(c: DataFrame, ds: DataFrame, bound: BoundTables, input_rows: DataFrame,
@@ -305,7 +309,7 @@ def _report(c: DataFrame, ds: DataFrame, bound: BoundTables, input_rows: DataFra
         lambda w: w.isNotNull(),
     )
     return r.select(
-        "dataset_id", "study_id", "output_id", "manifest_line", "path", "phenotype", "ancestry", "sex", "PMID",
+        "dataset_id", "study_id", "output_id", "manifest_line", F.col("source_path").alias("path"), "phenotype", "ancestry", "sex", "PMID",
         "author", "year", "row_hash",
         F.lit("table").alias("input_format"),
         F.coalesce("input_rows", F.lit(0)).cast("long").alias("input_rows"),

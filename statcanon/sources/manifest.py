@@ -11,7 +11,7 @@ import hashlib
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -199,12 +199,15 @@ def build_labels(manifest: DataFrame) -> DataFrame:
     return check_columns(manifest).select("manifest_line", build_label("input_build").alias("build"))
 
 
-def datasets(manifest: DataFrame, lookup: DataFrame, with_row_hash: bool = True) -> DataFrame:
+def datasets(manifest: DataFrame, lookup: DataFrame, with_row_hash: bool = True, every: bool = False) -> DataFrame:
     """Everything the standardiser needs per file named by the manifest.
 
-    One row per path (the first manifest row naming it): manifest fields
-    trimmed, dataset keys, populations and the declared build.  The row hash
-    needs Python's JSON writer, so callers that do not need it can skip it.
+    One row per path (the first manifest row naming it) or, with ``every``, one
+    row per dataset, so that a file named by several different rows gives
+    several datasets; where their identifiers agree, the later ones get the row
+    hash added.  Columns: manifest fields trimmed, dataset keys, populations and
+    the declared build.  The row hash needs Python's JSON writer, so callers
+    that do not need it can skip it.
     """
     rows = manifest_rows(manifest)
     s = study_ids(manifest)
@@ -213,11 +216,18 @@ def datasets(manifest: DataFrame, lookup: DataFrame, with_row_hash: bool = True)
         "manifest_line", "study_id", "output_id", "source_type",
         F.concat_ws("/", "study_id", "output_id").alias("dataset_id"),
     )
-    if with_row_hash:
+    if with_row_hash or every:
         keys = keys.join(row_hashes(manifest), "manifest_line")
     pops = populations(manifest, lookup)
     builds = build_labels(manifest)
-    first = rows.groupBy(F.col("location").alias("path")).agg(F.min("manifest_line").alias("manifest_line"))
+    first = rows.select("manifest_line", F.col("location").alias("path"))
+    if every:
+        one = first.join(keys, "manifest_line").groupBy("row_hash", "dataset_id").agg(F.min(F.struct("manifest_line", "path")).alias("f"))
+        later = F.row_number().over(Window.partitionBy("dataset_id").orderBy("f.manifest_line")) > 1
+        named = one.select("f.*", F.when(later, F.concat_ws("_", "dataset_id", "row_hash")).otherwise(F.col("dataset_id")).alias("dataset_id"))
+        first, keys = named, keys.drop("dataset_id")
+    else:
+        first = first.groupBy("path").agg(F.min("manifest_line").alias("manifest_line"))
     fields = rows.select(
         "manifest_line",
         *[strip(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in ["phenotype", "ancestry", "sex", "PMID", "author", "year"]],

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcanon.plans import standardise as std
-from statcanon.session import cut_lineage
+from statcanon.session import saved
 from statcanon.plans import vcf_output as vcfout
 from statcanon.streaming import ledger as led
 
@@ -32,14 +32,19 @@ class IncrementalRun:
 
 
 def output_paths(report: DataFrame, out_root: str) -> DataFrame:
-    """The ledger columns naming each dataset's outputs under ``out_root``."""
-    base = F.concat(F.lit(out_root.rstrip("/") + "/"), F.col("study_id"), F.lit("/"), F.col("output_id"))
+    """The ledger columns naming each dataset's outputs under ``out_root``, as :func:`run` writes them.
+
+    A dataset without complete rows has no canonical partition, so its index stays empty and it runs again.
+    """
+    def folder(kind: str):
+        return F.concat(F.lit(f"{out_root.rstrip('/')}/{kind}/dataset_id="), F.replace("dataset_id", F.lit("/"), F.lit("%2F")))
+
     return report.select(
         "row_hash", "study_id", "output_id", "path",
-        F.concat(base, F.lit(".gwas.vcf.gz")).alias("standard_vcf"),
-        F.concat(F.lit(out_root.rstrip("/") + "/canonical/dataset_id="), F.col("dataset_id")).alias("standard_index"),
-        F.concat(base, F.lit(".metadata.json")).alias("metadata_json"),
-        F.concat(base, F.lit(".qc.json")).alias("qc_json"),
+        folder("vcf").alias("standard_vcf"),
+        F.when(F.col("output_rows") > 0, folder("canonical")).otherwise("").alias("standard_index"),
+        folder("metadata").alias("metadata_json"),
+        folder("qc").alias("qc_json"),
         F.lit("").alias("plot_tiff"),
     )
 
@@ -50,7 +55,7 @@ def plan_run(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclusion
     """Decide what runs, standardise it, and merge its results into the ledger (nothing is written)."""
     statuses = led.pending(manifest, ledger, only_study=only_study, force=force, row_limit=row_limit)
     to_run = statuses.filter(F.col("status") == "to_run").select("manifest_line")
-    chosen = cut_lineage(manifest.join(to_run, "manifest_line", "left_semi"))
+    chosen = saved(manifest.join(to_run, "manifest_line", "left_semi"))
     result = std.standardise(lines, chosen, lookup, exclusion_keys, std.StandardiseOptions(exclusions=exclusions or []))
     paths = output_paths(result.report, out_root)
     results = paths.select(
@@ -65,16 +70,21 @@ def plan_run(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclusion
 
 def run(spark: SparkSession, lines: DataFrame, manifest: DataFrame, lookup: DataFrame,
         exclusion_keys: DataFrame | None, ledger: DataFrame, out_root: str, ledger_out: str,
-        **kwargs) -> IncrementalRun:
-    """``plan_run`` and write its outputs under ``out_root`` and the new ledger to ``ledger_out``."""
+        again: bool = False, **kwargs) -> IncrementalRun:
+    """``plan_run`` and write its outputs under ``out_root`` and the new ledger to ``ledger_out``.
+
+    ``again`` lets a repeated attempt replace the snapshot that an earlier one may have begun."""
     r = plan_run(lines, manifest, lookup, exclusion_keys, ledger, out_root=out_root, **kwargs)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (r.table.repartition("dataset_id").sortWithinPartitions("dataset_id", "CHR", "POS38")
+    (r.table.repartitionByRange("dataset_id", "CHR", "POS38").sortWithinPartitions("dataset_id", "CHR", "POS38")
      .write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out_root.rstrip('/')}/canonical"))
     ds = r.report.select("dataset_id", *vcfout.MANAGED_KEYS)
     vcfout.write_text_files(vcfout.render_vcf(r.table, ds), f"{out_root.rstrip('/')}/vcf")
     r.report.write.mode("overwrite").partitionBy("dataset_id").json(f"{out_root.rstrip('/')}/qc")
-    led.write_snapshot(r.ledger, ledger_out)
+    about = r.report.select("dataset_id", "study_id", "output_id", "path", "phenotype", "ancestry", "sex", "PMID", "author", "year",
+                            "row_hash", "population_used", "coordinate_build")
+    about.write.mode("overwrite").partitionBy("dataset_id").json(f"{out_root.rstrip('/')}/metadata")
+    led.write_snapshot(r.ledger, ledger_out, again)
     return r
 
 
@@ -97,18 +107,19 @@ def stream_manifests(spark: SparkSession, manifest_dir: str, checkpoint_dir: str
     def one_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        current = _latest_snapshot(spark, ledger_dir)
-        run(spark, lines, batch, lookup, exclusion_keys, current, out_root,
-            f"{ledger_dir.rstrip('/')}/batch={batch_id:012d}")
+        name = f"batch={batch_id:012d}"
+        current = _latest_snapshot(spark, ledger_dir, before=name)
+        run(spark, lines, batch, lookup, exclusion_keys, current, out_root, f"{ledger_dir.rstrip('/')}/{name}", again=True)
 
     return stream.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint_dir).start()
 
 
-def _latest_snapshot(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def _latest_snapshot(spark: SparkSession, ledger_dir: str, before: str) -> DataFrame:
+    """The newest snapshot of an earlier batch; a repeated batch must not read what it began to write itself."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(ledger_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("batch=")) \
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if "batch=" <= s.getPath().getName() < before) \
         if fs.exists(path) else []
     if not names:
         return spark.createDataFrame([], ", ".join(

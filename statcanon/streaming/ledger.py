@@ -57,9 +57,9 @@ def upsert_counts(ledger: DataFrame, results: DataFrame | None = None) -> DataFr
     return rows.agg(F.count_if(complete()).alias("updated"), F.count_if(~complete()).alias("ignored"))
 
 
-def write_snapshot(ledger: DataFrame, out_dir: str) -> None:
+def write_snapshot(ledger: DataFrame, out_dir: str, again: bool = False) -> None:
     """Write the ledger as a new Parquet snapshot (never in place, so a failed run leaves the old one intact)."""
-    ledger.write.mode("errorifexists").parquet(out_dir)
+    ledger.write.mode("overwrite" if again else "errorifexists").parquet(out_dir)
 
 
 def pending(manifest: DataFrame, ledger: DataFrame, only_study: str | None = None, force: bool = False,

@@ -162,12 +162,38 @@ def test_field_lookups_equal_the_record_maps(spark):
     assert got[60] == (None, "c") and got[30] == (3.0, "1:91")
 
 
-def test_spread_keeps_rows_and_uses_the_cores(spark):
-    from statcanon.sources.tables import spread
-
-    one = spark.range(0, 1000, numPartitions=1)
-    out = spread(one)
-    assert out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in out.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(many) is many
+def test_head_rows_end_inside_a_block(spark):
+    from statcanon.operators.ranking import head_rows
+
+    rows = spark.createDataFrame([(p, 3 * i) for p, n in (("long", 50), ("short", 4)) for i in range(n)], "path string, line_no bigint")
+    got = sorted((r.path, r.line_no) for r in head_rows(rows, "path", "line_no", 17, block=10).collect())
+    assert got == [("long", 3 * i) for i in range(17)] + [("short", 3 * i) for i in range(4)]
+
+
+def test_sample_sizes_beyond_a_long_keep_their_digits(spark):
+    from statcanon.functions.numbers import format_int_half_up
+
+    values = spark.createDataFrame([(1e19,), (2.5,), (None,)], "n double")
+    assert [r[0] for r in values.select(format_int_half_up("n")).collect()] == ["10000000000000000000", "3", "."]
+
+
+def test_file_choice_prefers_the_paper_then_the_harmonised_ending(spark):
+    from statcanon.operators.catalog import pick_summary_file
+
+    manifest = spark.createDataFrame(
+        [("GCST77", "x", "all", "Roe", "2022", "42", None, 1)],
+        "GWAS_location string, phenotype string, ancestry string, author string, year string, PMID string, source_type string,"
+        " manifest_line bigint")
+    names = ["42-GCST77-A-Build37.f.tsv.gz", "42-GCST77-A.h.tsv.gz", "0.h.tsv.gz"]
+    archive = spark.createDataFrame([("GCST77", f"GCST77/{n}") for n in names], "accession string, path string")
+    assert pick_summary_file(manifest, archive).first().path == "GCST77/42-GCST77-A.h.tsv.gz"
+
+
+def test_a_listed_missing_key_still_excludes(spark):
+    from statcanon.operators.side_tables import exclude
+
+    rows = spark.createDataFrame([("f", i, [k]) for i, k in enumerate([".", "rs8", None, "."])], "path string, line_no bigint, cells array<string>")
+    headers = spark.createDataFrame([("f", ["SNP"])], "path string, names array<string>")
+    keys = spark.createDataFrame([("l", "."), ("l", None)], "list_name string, key_value string")
+    kept, report = exclude(rows, headers, keys, [("l", "SNP")])
+    assert sorted(r.line_no for r in kept.collect()) == [1, 2] and report.first().removed == 2

@@ -1,101 +1,151 @@
-"""End to end on small studies built here: three layouts, one lookup, hand-derived results.
+"""End to end on small studies built here, with results worked out by hand.
 
-The studies, manifest rows and lookup rows are made up for the tests.
+All studies, manifest rows and lookup rows are made up for these tests. The lookup holds variants rs71 to rs76 on
+chromosome 4: rs(70+i) lies at 20000 + 700*i in hg19 and 150000 + 900*i in hg38, with alleles T and C.
 """
 
 from __future__ import annotations
 
+import math
+import os
+
 import pytest
 
+from statcanon.operators import association
+from statcanon.plans import qc
 from statcanon.plans import standardise as std
 from statcanon.plans.vcf_output import render_vcf
+from statcanon.streaming import incremental, ledger
+
+MANIFEST = ("GWAS_location string, phenotype string, ancestry string, author string, year string, PMID string, sex string,"
+            " source_type string, input_build string, population string, delimiter string, format string, study_yaml string,"
+            " manifest_line bigint")
+
+
+def hg19(i):
+    return 20_000 + 700 * i
+
+
+def hg38(i):
+    return 150_000 + 900 * i
+
+
+WITH_VOTE = ["CHR\tPOS\tSNP\tEA\tOA\tEAF\tBETA\tSE\tP\tN",
+             f"4\t{hg38(1)}\trs71\tt\tc\t0.37\t0.012\t0.004\t0.0027\t8100",
+             f"4\t{hg19(2)}\trs72\tT\tC\t0.29\t-0.031\t0.006\t0.00000001\t8100.5",
+             f"4\t{hg19(3)}\trs73\tT\tC\t0.18\t0.022\t0.011\t0.0455\t8099"]
+BY_SOURCE_ID = ["CHR\tPOS\tSNPID\tEA\tOA\tBETA\tSE\tP",
+                f"4\t{hg19(4)}\t4:{hg19(4)}\tC\tT\t0.25\t0.05\t0.000001",
+                f"4\t{hg19(5)}\t4:{hg19(5)}\tC\tT\t0.25\tNA\t0.000001"]
+LOG_ONLY = ["#CHROM\tPOS\tID\tREF\tALT\tA1\tBETA\tSE\tLOG10P",
+            f"4\t{hg38(6)}\trs76\tC\tT\tT\t0.4\t0.1\t3"]
 
-GENERIC = ["CHR\tPOS\tSNP\tTested_Allele\tOther_Allele\tFreq_Tested_Allele\tBETA\tSE\tP\tN",
-           "1\t1000\trs1\tA\tG\t0.1\t0.2\t0.05\t0.001\t1000",
-           "1\t2000\trs2\tC\tT\t0.2\t-0.1\t0.04\t0.5\t1000"]
-NO_COORDS = ["SNP A1 A2 Freq1.Hapmap b se p N",
-             "rs1 A G 0.1 0.2 0.05 0.001 1000",
-             "rs2 C T 0.2 -0.1 0.04 0.5 1000"]
-NO_RSID = ["CHR\tPOS\tSNPID\tEA\tOA\tBETA\tSE\tP\tN",
-           "1\t3000\t1:3000\tA\tC\t0.1\t0.02\t0.01\t900",
-           "1\t4000\t1:4000\tG\tT\t-0.3\t0.07\t0.2\t900",
-           "1\t5000\t1:5000\tG\tT\t-0.3\t.\t0.2\t900.5"]
-PLINK = ["#CHROM\tPOS\tID\tREF\tALT\tA1\tA1_FREQ\tBETA\tSE\tP\tOBS_CT\tERRCODE",
-         "1\t5000\trs5\tG\tA\tA\t0.42\t0.05\t0.02\t0.03\t500\t.",
-         "1\t6000\trs6\tC\tT\tT\t0.48\t-0.06\t0.03\t0.9\t500\t."]
+
+def lines_of(spark, files):
+    return spark.createDataFrame([(p, i, x) for p, rows in files.items() for i, x in enumerate(rows)],
+                                 "path string, line_no bigint, line string")
+
+
+def manifest_of(spark, rows):
+    """Rows of (path, phenotype, PMID, declared build)."""
+    return spark.createDataFrame([(p, trait, "all", "Quill", "2023", pmid, None, None, build, None, None, None, None, k)
+                                  for k, (p, trait, pmid, build) in enumerate(rows, start=1)], MANIFEST)
 
 
 @pytest.fixture(scope="module")
-def result(spark):
-    files = {"s/generic.tsv": GENERIC, "s/locke.tsv": NO_COORDS, "s/snpid.tsv": NO_RSID, "s/plink.glm.linear": PLINK}
-    lines = spark.createDataFrame(
-        [(p, i, line) for p, ls in files.items() for i, line in enumerate(ls)], "path string, line_no bigint, line string"
-    )
-    manifest = spark.createDataFrame(
-        [(p, "BMI", "all", "Doe", "2020", str(k), None, None, None, None, None, None, None, k)
-         for k, p in enumerate(files, start=1)],
-        "GWAS_location string, phenotype string, ancestry string, author string, year string, PMID string, sex string,"
-        " source_type string, input_build string, population string, delimiter string, format string,"
-        " study_yaml string, manifest_line bigint",
-    )
-    lookup = spark.createDataFrame(
-        [("ALL", i - 1, "1", f"rs{i}", 0.0, 1000 * i - 100, "A", "G", f"1:{1000 * i}", 1000 * i, eaf)
-         for i, eaf in zip(range(1, 7), [0.11, 0.21, 0.33, 0.44, 0.42, 0.48])],
+def lookup(spark):
+    return spark.createDataFrame(
+        [("ALL", i, "4", f"rs{70 + i}", 0.0, hg19(i), "T", "C", f"4:{hg19(i)}", hg38(i), i / 10) for i in range(1, 7)],
         "population string, row_ord bigint, CHR string, SNP string, CM double, POS19 bigint, A1 string, A2 string,"
-        " SNPID string, POS38 bigint, EAF double",
-    )
-    return std.standardise(lines, manifest, lookup)
+        " SNPID string, POS38 bigint, EAF double")
+
+
+@pytest.fixture(scope="module")
+def tables(spark):
+    lines = lines_of(spark, {"in/vote.tsv": WITH_VOTE, "in/source.tsv": BY_SOURCE_ID, "in/log.tsv": LOG_ONLY})
+    manifest = manifest_of(spark, [("in/vote.tsv", "Grip strength", "501", None), ("in/source.tsv", "Sleep", "502", "hg19"),
+                                   ("in/log.tsv", "Sleep", "503", "GRCh38"), ("in/vote.tsv", "Grip (repeat)", "501", None)])
+    return lines, manifest
+
+
+@pytest.fixture(scope="module")
+def result(tables, lookup):
+    return std.standardise(*tables, lookup)
+
+
+def test_one_file_named_by_two_rows_gives_two_datasets(result):
+    reports = [r for r in result.report.collect() if r["path"] == "in/vote.tsv"]
+    assert {r["phenotype"] for r in reports} == {"Grip strength", "Grip (repeat)"}
+    assert all((r["input_rows"], r["output_rows"]) == (3, 3) for r in reports)
+    assert result.table.filter("path = 'in/vote.tsv'").groupBy("dataset_id").count().count() == 2
+
 
+def test_the_build_vote_uses_all_rows(result):
+    """The first row speaks for hg38, the two after it for hg19."""
+    found = result.report.filter("path = 'in/vote.tsv'").first()["build_detection"]
+    assert (found["method"], found["build"], found["m19"], found["m38"], found["sampled_rows"]) == ("reference_match", "hg19", 2, 1, 3)
+    row = result.table.filter("path = 'in/vote.tsv' and row_ord = 2").first()
+    assert (row["POS19"], row["POS38"], row["pos38_source"], row["N"]) == (hg19(2), hg38(2), "reference", 8101)
 
-def test_rows_and_values(result):
+
+def test_rows_without_rsid_or_p(result):
     rows = {(r["path"], r["row_ord"]): r for r in result.table.collect()}
-    assert len(rows) == 8
-    g1 = rows[("s/generic.tsv", 1)]
-    assert (g1["CHR"], g1["POS38"], g1["POS19"], g1["SNP"], g1["OA"], g1["EA"]) == ("1", 1000, 900, "rs1", "G", "A")
-    c1 = rows[("s/locke.tsv", 1)]
-    assert (c1["CHR"], c1["POS38"], c1["POS19"], c1["EAF"]) == ("1", 1000, 900, 0.1)
-    r1 = rows[("s/snpid.tsv", 1)]
-    assert (r1["SNP"], r1["POS38"], r1["POS19"], r1["EAF"], r1["eaf_source"]) == ("rs3", 3000, 2900, 0.33, "reference")
-    p1 = rows[("s/plink.glm.linear", 1)]
-    assert (p1["SNP"], p1["EA"], p1["OA"], p1["POS19"], p1["N"]) == ("rs5", "A", "G", 4900, 500)
-    assert rows[("s/plink.glm.linear", 2)]["OA"] == "C"
-
-
-def test_report_counts(result):
-    rep = {r["path"]: r for r in result.report.collect()}
-    snpid = rep["s/snpid.tsv"]
-    assert (snpid["input_rows"], snpid["output_rows"], snpid["rows_removed_missing_required"]) == (3, 2, 1)
-    assert snpid["sample_size_values_rounded"] == 1
-    assert snpid["reference_fills"]["rsid_from_snpid"] == 3
-    assert rep["s/plink.glm.linear"]["derived_oa_from_ref_alt"]
-    assert rep["s/generic.tsv"]["build_detection"]["method"] in ("reference_match", "default")
-
-
-def test_vcf_records(result):
+    source = rows["in/source.tsv", 1]
+    assert (source["SNP"], source["POS38"], source["EAF"], source["eaf_source"]) == ("rs74", hg38(4), 0.4, "reference")
+    assert ("in/source.tsv", 2) not in rows  # no standard error
+    log = rows["in/log.tsv", 1]
+    assert (log["EA"], log["OA"], log["LP"], log["POS19"]) == ("T", "C", 3.0, hg19(6))
+    assert math.isclose(log["P"], 0.001)
+
+
+def test_vcf_record(result):
     ds = result.report.select("dataset_id", "study_id", "phenotype", "ancestry", "sex", "PMID")
     text = {r["text"] for r in render_vcf(result.table, ds).collect()}
-    assert "1\t3000\trs3\tC\tA\t.\tPASS\tPOS19=2900;SNPID=1:3000;EAF_SOURCE=reference\tES:SE:LP:AF:SS\t0.1:0.02:2:0.33:900" in text
-    assert "1\t2000\trs2\tT\tC\t.\tPASS\tPOS19=1900;SNPID=rs2;EAF_SOURCE=input\tES:SE:LP:AF:SS\t-0.1:0.04:0.30103:0.2:1000" in text
-
-
-def test_configured_join_columns_can_be_bound(spark):
-    lines = spark.createDataFrame(
-        [("s/ids.tsv", i, line) for i, line in enumerate(
-            ["MarkerName\tEA\tOA\tBETA\tSE\tP", "m1\tA\tG\t0.1\t0.01\t0.2", "m2\tC\tT\t0.2\t0.02\t0.3"])],
-        "path string, line_no bigint, line string",
-    )
-    manifest = spark.createDataFrame(
-        [("s/ids.tsv", "BMI", "all", "Doe", "2021", "9", 1)],
-        "GWAS_location string, phenotype string, ancestry string, author string, year string, PMID string,"
-        " manifest_line bigint",
-    )
-    lookup = spark.createDataFrame(
-        [("ALL", 0, "2", "rs1", 0.0, 100, "A", "G", "2:100", 200, 0.5)],
-        "population string, row_ord bigint, CHR string, SNP string, CM double, POS19 bigint, A1 string, A2 string,"
-        " SNPID string, POS38 bigint, EAF double",
-    )
-    # A made-up side table mapping marker names to chromosome and hg38 position.
-    side = spark.createDataFrame([("m1", "3", 5000), ("m2", "4", 6000)], "MarkerName string, chr string, POS38 string")
-    out = std.standardise(lines, manifest, lookup, options=std.StandardiseOptions(joins=[(side, "MarkerName", "MarkerName")]))
-    rows = {r["row_ord"]: (r["CHR"], r["POS38"]) for r in out.table.collect()}
-    assert rows == {1: ("3", 5000), 2: ("4", 6000)}
+    assert f"4\t{hg38(4)}\trs74\tT\tC\t.\tPASS\tPOS19={hg19(4)};SNPID=4:{hg19(4)};EAF_SOURCE=reference\tES:SE:LP:AF:SS\t0.25:0.05:6:0.4:." in text
+
+
+def test_comparison_ranks_every_point(spark):
+    points = spark.createDataFrame([("d", i, "4", 100 + i, i / 10, 1, 1) for i in range(40)],
+                                   "dataset_id string, line_no bigint, CHR string, POS bigint, LP double, qq int, manhattan int")
+    out = qc.compare(points, points)
+    for stage in ("raw", "standardised"):
+        ranks = sorted(r["rank"] for r in out.filter(f"stage = '{stage}' and panel = 'qq'").collect())
+        assert ranks == list(range(1, 41))
+        assert out.filter(f"stage = '{stage}' and panel = 'manhattan'").count() == 40
+
+
+def test_side_table_columns_can_be_bound(spark, lookup):
+    lines = lines_of(spark, {"in/named.tsv": ["MarkerName\tEA\tOA\tBETA\tSE\tP", "kx\tA\tG\t0.3\t0.03\t0.4", "ky\tC\tT\t0.5\t0.02\t0.6"]})
+    side = spark.createDataFrame([("kx", "7", 8800), ("ky", "9", 9900)], "MarkerName string, chr string, POS38 string")
+    out = std.standardise(lines, manifest_of(spark, [("in/named.tsv", "Sleep", "504", None)]), lookup,
+                          options=std.StandardiseOptions(joins=[(side, "MarkerName", "MarkerName")]))
+    assert {r["row_ord"]: (r["CHR"], r["POS38"]) for r in out.table.collect()} == {1: ("7", 8800), 2: ("9", 9900)}
+
+
+def test_second_run_has_nothing_to_do(spark, tables, lookup, tmp_path):
+    empty = spark.createDataFrame([], ", ".join(f"{c} {'timestamp' if c == 'updated_at' else 'string'}" for c in ledger.LEDGER_COLUMNS))
+    incremental.run(spark, *tables, lookup, None, empty, str(tmp_path / "out"), str(tmp_path / "ledger"))
+    after = spark.read.parquet(str(tmp_path / "ledger"))
+    rows = after.collect()
+    assert len(rows) == 4
+    assert all(os.path.isdir(r[c]) for r in rows for c in ledger.REQUIRED_OUTPUTS)
+    assert {r.status for r in ledger.pending(tables[1], after).collect()} == {"skipped"}
+
+
+def test_loci_combined_effects_and_reference_alleles(spark, lookup):
+    columns = ("row_hash string, dataset_id string, study_id string, phenotype string, CHR string, POS38 bigint, row_ord bigint, SNP string,"
+               " EA string, OA string, BETA double, SE double, P double, LP double, N bigint, EAF double, eaf_source string, population string, path string")
+    rows = [("h1", "d1", "s1", "Sleep", "4", p, i, snp, ea, oa, b, 0.5, pv, lp, 10, 0.2, "input", "ALL", "f") for i, (p, snp, ea, oa, b, pv, lp) in enumerate([
+        (1_000, "rs71", "T", "C", 1.0, 1e-9, 9.0), (400_000, "rs72", "C", "T", 2.0, 0.0, 400.0), (1_000_000, "rs73", "A", "G", 1.0, 1e-8, 8.0)])]
+    rows.append(("h2", "d2", "s2", " sleep ", "4", 1_000, 0, None, "C", "T", 1.0, 0.5, 0.5, 0.3, None, 0.2, "input", "ALL", "g"))
+    table = spark.createDataFrame(rows, columns)
+    found = {r.start_pos: r for r in association.loci(table).collect()}
+    assert sorted(found) == [1_000, 1_000_000]
+    assert (found[1_000].end_pos, found[1_000].variants, found[1_000].lead_snp) == (400_000, 2, "rs72")
+    both = association.meta_analysis(table).filter("POS38 = 1000").first()
+    # Effects of -1 and 1 for allele C, with weight 4 each.
+    assert (both.EA, both.studies, both.BETA, both.P, both.Q, both.N) == ("C", 2, 0.0, 1.0, 8.0, 10)
+    assert math.isclose(both.SE, 8 ** -0.5)
+    kinds = {r.row_hash: r for r in association.reference_alleles(table, lookup).collect()}
+    assert (kinds["h1"].same, kinds["h1"].swapped, kinds["h1"].flipped, kinds["h2"].unmatched) == (1, 1, 1, 1)
+    assert math.isclose(kinds["h1"].eaf_gap, (0.1 + 0.6) / 2)
