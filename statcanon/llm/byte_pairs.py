@@ -19,7 +19,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text is split before merging, as published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a Python worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,8 +37,7 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     its part was merged into the one before or its pair has changed since.
     """
     n = len(piece)
-    end = list(range(1, n + 1))  # where the part at each start ends
-    pair = [-1] * n  # the rank of each part with the next one; -1 if they don't merge or the part is gone
+    end = list(range(1, n + 1))  # where the part at each start ends; 0 when it was merged into the one before
     before = list(range(-1, n))
     rank_of = ranks.get
     buckets: dict[int, list[int]] = {}
@@ -47,9 +46,7 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     changed = range(n - 1)
     while True:
         for i in changed:
-            middle = end[i]
-            pair[i] = rank = rank_of(piece[i : end[middle]], -1) if middle < n else -1
-            if rank >= 0:
+            if end[i] < n and (rank := rank_of(piece[i : end[end[i]]])) is not None:
                 if rank in buckets:
                     heappush(buckets[rank], i)
                 else:
@@ -69,10 +66,10 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                 words[word] = bits = bits & bits - 1
                 if not bits:
                     used_words &= used_words - 1
-            if pair[i] == rank:
-                middle = end[i]
+            middle = end[i]
+            if middle and middle < n and rank_of(piece[i : end[middle]]) == rank:
                 end[i] = stop = end[middle]
-                pair[middle] = -1
+                end[middle] = 0
                 before[stop] = i
                 changed = (before[i], i) if i else (i,)
         if not changed:
