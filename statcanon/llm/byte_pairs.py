@@ -128,8 +128,14 @@ _encoders: dict[int, Encoder] = {}
 
 
 def encoder_of(ranks: dict[bytes, int]) -> Encoder:
-    """This Python worker's encoder for a vocabulary, so that later tasks find the pieces it remembers."""
-    return _encoders.setdefault(id(ranks), Encoder(ranks))
+    """This Python worker's encoder for a vocabulary, so that later tasks find the pieces it remembers.
+
+    Only one is held: every job sends its own copy of the vocabulary, and workers outlive jobs.
+    """
+    if id(ranks) not in _encoders:
+        _encoders.clear()
+        _encoders[id(ranks)] = Encoder(ranks)
+    return _encoders[id(ranks)]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "ids") -> DataFrame:
