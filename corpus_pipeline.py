@@ -43,7 +43,7 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids are added, and each text is what its ids decode to."""
     ranks = byte_pairs.vocabulary()
-    both = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    both = byte_pairs.encode_and_decode(docs, ranks)
     return both.withColumn("text", F.col("decoded").cast("string")).drop("decoded")
 
 

@@ -13,6 +13,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statcanon.llm.text_hashes import blocks
 from statcanon.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -154,19 +155,51 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
     return docs.withColumn(into, ids(F.col(text)))
 
 
+def token_bytes(ranks: dict[bytes, int]) -> np.ndarray:
+    """The bytes of each token by its id."""
+    tokens = np.full(max(ranks.values()) + 1, b"", object)
+    for piece, rank in ranks.items():
+        tokens[rank] = piece
+    return tokens
+
+
+def joined(ids: bytes | None, tokens: np.ndarray) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(tokens[np.frombuffer(ids or b"", "<u4")].tolist())
+
+
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Adds the bytes that packed token ids stand for."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = np.full(max(shared.value.values()) + 1, b"", object)
-        for piece, rank in shared.value.items():
-            tokens[rank] = piece
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = token_bytes(shared.value)
         for packed in batches:
-            yield pd.Series([b"".join(tokens[np.frombuffer(x or b"", "<u4")].tolist()) for x in packed], dtype=object)
+            yield pd.Series([joined(x, tokens) for x in packed], dtype=object)
+
+    return docs.withColumn(into, decoded(F.col(ids)))
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", into: str = "decoded") -> DataFrame:
+    """What ``decode(encode(docs))`` gives, by one Python worker a task instead of two.
+
+    Results leave the worker about a megabyte of text at a time, so that it never holds those of a whole batch.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, tokens = encoder_of(shared.value), token_bytes(shared.value)
+        for batch in batches:
+            texts = batch.tolist()
+            for first, last in blocks(texts):
+                packed = [encoder.encode(t) for t in texts[first:last]]
+                yield pd.DataFrame({"ids": packed, "decoded": [joined(x, tokens) for x in packed]}, dtype=object)
 
-    return docs.withColumn(into, joined(F.col(ids)))
+    own = F.struct(*[c for c in docs.columns if c not in (ids, into)]).alias("row")
+    found = docs.select(own, both(F.col(text)).alias("both"))
+    return found.select("row.*", F.col("both.ids").alias(ids), F.col("both.decoded").alias(into))
 
 
 def vocabulary(tokenizer_dir: str | None = None) -> dict[bytes, int]:
@@ -178,6 +211,6 @@ def token_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, its number of tokens and the digests of its ids and of the bytes they decode to."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     ranks = vocabulary()
-    both = decode(encode(docs, ranks), ranks)
+    both = encode_and_decode(docs, ranks)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

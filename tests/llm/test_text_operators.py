@@ -24,6 +24,9 @@ def test_tokens_equal_the_reference_library(spark, docs):
     for row in byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == known.encode_ordinary(row.text or "")
         assert bytes(row.decoded).decode() == (row.text or "")
+    once = byte_pairs.encode_and_decode(docs, ranks)
+    assert once.columns == [*docs.columns, "ids", "decoded"]
+    assert once.exceptAll(byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)).isEmpty() and once.count() == docs.count()
     encoder, draw = byte_pairs.Encoder(ranks), random.Random(1)
     for _ in range(3000):
         text = "".join(draw.choice(["a", "e", "the", " ", "  ", "\n", " ", "é", "1", "'s", ".", "日"]) for _ in range(draw.randint(0, 40)))
