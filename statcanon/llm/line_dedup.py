@@ -15,12 +15,11 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 def line_hashes(text: Column, min_length: int) -> Column:
     """One hash for each line's key: the line without outer white space, A-Z in lower case.
 
-    A key too short to count gets a hash of its own with the line's position: it matches nothing, and blank lines
-    don't meet in one partition.
+    An empty key and one too short to count have no hash: such lines are never shared.
     """
-    def hashed(line: Column, i: Column) -> Column:
+    def hashed(line: Column) -> Column:
         key = F.btrim(line, F.lit(WHITE_SPACE))
-        return F.md5(F.when(F.length(key) >= min_length, key).otherwise(F.concat(key, F.lit("\n"), i.cast("string"))))
+        return F.md5(F.when(F.length(key) >= max(min_length, 1), key))
 
     return F.transform(F.split(ascii_lower(text), "\n", -1), hashed)
 
@@ -42,10 +41,12 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     # No document lacks lines; the outer forms below keep Spark from hashing again in a filter of its own.
     hashes = line_hashes(F.coalesce(F.col(text), F.lit("")), min_length)
     shared = saved(
-        docs.select(F.explode_outer(F.array_distinct(hashes)).alias("hash")).groupBy(F.unhex("hash").alias("hash"))
+        docs.select(F.explode_outer(F.array_distinct(hashes)).alias("hash")).where("hash is not null").groupBy(F.unhex("hash").alias("hash"))
         .agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("hash", F.lit(True).alias("shared")))
     lines = docs.select(key.alias("key"), F.posexplode_outer(hashes).alias("pos", "hash"))
-    flags = (lines.select("key", "pos", F.unhex("hash").alias("hash")).join(shared, "hash", "left")
+    # Lines without a hash keep their place: eight bytes of their own equal no hash of sixteen and spread over partitions.
+    unmatched = F.unhex(F.hex(F.xxhash64("key", "pos")))
+    flags = (lines.select("key", "pos", F.coalesce(F.unhex("hash"), unmatched).alias("hash")).join(shared, "hash", "left")
              .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("pos", F.col("shared").isNotNull().alias("drop"))))
                                  .alias("lines")))
     results = (flags.select("key", F.size("lines").cast("long").alias("n_lines"), F.col("lines.drop").alias("drops"))

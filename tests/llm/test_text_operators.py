@@ -43,6 +43,12 @@ def test_shared_lines(docs, texts):
     assert line_dedup.drop_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_blank_lines_are_never_shared(spark):
+    rows = [(i, f"first {i}\n\nthird {i}\n \t") for i in range(10)] + [(10 + i, "") for i in range(10)] + [(20 + i, None) for i in range(10)]
+    out = line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in out) == [(i, t, 4 if t else 1, 0) for i, t in rows]
+
+
 @pytest.mark.parametrize("short", [False, True])
 def test_benchmark_passages(spark, docs, texts, short):
     words = lambda t: re.findall(decontamination.WORDS, lower(t))
