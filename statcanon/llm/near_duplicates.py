@@ -5,6 +5,9 @@ in which near duplicates lie close together: the longer the common prefix of two
 documents. A document is compared with its next neighbours in every order as long as they share a short prefix. In
 a sparse region that is everyone with the prefix; in a dense one the neighbours are those with the longest common
 prefix, so the depth of a comparison follows the density and no group is ever paired with itself.
+
+Where more documents share a prefix than are compared, such as pages with much common boilerplate, the orders alone
+would miss pairs. Those documents are also joined on their rarest shingles, which finds every pair among them.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ SHARED = 8
 FIRST_REACH, REACH = 2, 8
 #: How far the share of equal signature values may lie below the threshold: five standard deviations of it.
 SLACK = 0.13
+#: Slots in which shingles are counted to tell rare ones from common ones.
+SLOTS = 1 << 18
 #: Rows of a list of identifiers up to which it is sent to all executors.
 BROADCAST_ROWS = 2_000_000
 
@@ -115,10 +120,63 @@ def candidate_pairs(nodes: DataFrame, reach: int) -> DataFrame:
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).where("a < b").distinct()
 
 
-def linked_pairs(nodes: DataFrame, docs: DataFrame, percent: int, reach: int) -> DataFrame:
+def crowded_nodes(nodes: DataFrame, reach: int) -> DataFrame:
+    """The ``nodes`` (node, group, signature) that share a prefix with more others, not all of one group, than ``reach`` covers."""
+    prefixes = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda i: F.concat(
+        F.unhex(F.lpad(F.hex(i), 2, "0")), F.substring("signature", i * 2 * DEPTH + 1, F.lit(SHARED))))
+    at = nodes.select(F.explode(prefixes).alias("prefix"), "node", "group")
+    full = saved(at.groupBy("prefix").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
+                 .where((F.col("n") > reach + 1) & (F.col("least") < F.col("most"))).select("prefix"))
+    return saved(at.join(sent_if_small(full, BROADCAST_ROWS), "prefix", "left_semi").select("node", "group").distinct())
+
+
+def slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all ``set`` fall into each slot."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch["set"]), np.uint64)
+            total += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        yield pd.DataFrame({"slot": np.flatnonzero(total), "n": total[total > 0]})
+
+    found = sets.select("set").mapInPandas(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(SLOTS, np.int64)
+    out[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def rare_pairs(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of ``nodes`` (node, group) of different groups, with all that are similar enough.
+
+    Two such sets share at least ``percent`` of either one. With the shingles of both in one order, they then share
+    one of the first that are left over from that part and one more. Rare shingles come first, so few others do.
+    """
+    sets = saved(docs.join(sent_if_small(nodes, BROADCAST_ROWS), "node").dropDuplicates(["node"])
+                 .select("node", "group", packed_shingles("text").alias("set")))
+    counts = slot_counts(sets)
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def rarest(packed: pd.Series) -> pd.Series:
+        out = []
+        for x in packed:
+            shingles = np.frombuffer(x, np.uint64)
+            order = np.argsort(counts[(shingles % np.uint64(SLOTS)).astype(np.int64)], kind="stable")
+            out.append(shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]].view(np.int64))
+        return pd.Series(out, dtype=object)
+
+    size = (F.octet_length("set") / 8).cast("long").alias("n")
+    keys = saved(sets.select("node", "group", size, F.posexplode(rarest("set")).alias("pos", "shingle")))
+    a, b = (keys.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "group", "n", "pos")]) for x in "ab")
+    # What both have from their first common shingle on must be enough for the similarity.
+    enough = (100 + percent) * F.least(F.expr("n_a - pos_a"), F.expr("n_b - pos_b")) >= percent * F.expr("n_a + n_b")
+    return (a.join(b, "shingle").where("node_a < node_b and group_a != group_b").where(enough)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
+def linked_pairs(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs whose whole shingle sets are similar enough; ``docs`` has the nodes' texts."""
     sides = [nodes.select(F.col("node").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab"]
-    likely = saved(candidate_pairs(nodes, reach).join(sides[0], "a").join(sides[1], "b")
+    likely = saved(candidates.join(sides[0], "a").join(sides[1], "b")
                    .where(equal_share("of_a", "of_b") >= percent / 100 - SLACK).select("a", "b"))
     wanted = saved(likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct())
     sets = saved(docs.join(sent_if_small(wanted, BROADCAST_ROWS), "node").dropDuplicates(["node"]).select("node", packed_shingles("text").alias("set")))
@@ -133,11 +191,19 @@ def linked_groups(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked ``nodes`` (node, signature).
 
     A first pass compares only the closest neighbours, which joins most of each group. The second looks further but
-    only at documents of different groups: other links would change nothing.
+    only at documents of different groups: other links would change nothing. The last does the same for documents in
+    regions too crowded for that reach.
     """
-    links = linked_pairs(nodes.withColumn("group", F.col("node")), docs, percent, FIRST_REACH)
-    joined = nodes.join(components(links), "node", "left").select("node", F.coalesce("component", "node").alias("group"), "signature")
-    return components(links.union(linked_pairs(saved(joined), docs, percent, REACH)))
+    def grouped(links: DataFrame) -> DataFrame:
+        return saved(nodes.join(links, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "signature"))
+
+    links = linked_pairs(candidate_pairs(nodes.withColumn("group", F.col("node")), FIRST_REACH), nodes, docs, percent)
+    links = links.union(linked_pairs(candidate_pairs(grouped(components(links)), REACH), nodes, docs, percent))
+    found = components(links)
+    crowded = crowded_nodes(grouped(found), REACH)
+    if crowded.isEmpty():
+        return found
+    return components(links.union(linked_pairs(rare_pairs(crowded, docs, percent), nodes, docs, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -90,3 +90,18 @@ def test_near_duplicate_groups(docs, texts):
     for row in near_duplicates.near_duplicate_groups(docs).collect():
         assert row.component_id == (group[5] if row.doc_id is None else group[row.doc_id])
         assert row.kept == (row.doc_id == row.component_id) and row.n_shingles == len(sets[row.doc_id])
+
+
+@pytest.mark.parametrize("size", [300, 3000])
+def test_near_duplicates_in_a_family_of_one_template(spark, size):
+    """Made-up pages of one long template and a little text of their own, part of which each shares with one other page."""
+    draw, half = random.Random(size), size // 2
+    words = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    template, rows = words(185), []
+    for i in range(half):
+        both = words(8)
+        rows += [(i + k, " ".join(template + both + words(15))) for k in (0, half)]
+    sets = [set(s.tolist()) for s in shingle_sets([t for _, t in rows[:3]])]
+    assert [round(len(sets[0] & x) / len(sets[0] | x), 2) for x in sets[1:]] == [0.86, 0.8]
+    out = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), percent=85)
+    assert {r.doc_id: r.component_id for r in out.collect()} == {i: i % half for i, _ in rows}
