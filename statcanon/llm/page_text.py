@@ -38,18 +38,25 @@ DRESSING = set("b i em strong u s small big font sup sub code mark abbr cite q s
 EMPTY = set("area base br col embed hr img input link meta param source track".split())
 #: Blocks that end an open block of the same kind, and paragraphs that any block ends.
 CLOSES_ITSELF = set("p li dt dd tr td th option".split())
-#: Tags and words in class, id or role whose content isn't the article, and those that mark the article.
-ASIDE = set("head title nav footer aside form button select label menu dialog figcaption".split())
+#: Tags and names by class, id or role whose content isn't the article, and those that mark the article.
+ASIDE = set("head title nav footer aside form button select label menu dialog".split())
 ASIDE_WORDS = set("""ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice alert popup
     modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar widget footer header masthead comment comments
     disqus reply replies share sharing social related recommended newsletter subscribe signup login search pagination pager""".split())
+#: Words that a name beside the article may have as well, as in "site-footer"; any other one, as in "has-sidebar", says something else.
+PLAIN_WORDS = set("""site page main post entry article top bottom left right primary secondary global box bar block area section list
+    wrapper wrap container inner body text links buttons form posts item items""".split())
+#: Parts that often hold whole articles of their own, which aren't the page's.
+OTHER_ARTICLES = set("comment comments disqus reply replies related recommended".split())
+#: Parts that a form only has when it goes around the whole page.
+PAGE_PARTS = set("article main nav header footer aside h1".split())
 ARTICLE, ARTICLE_WORDS = {"article", "main"}, {"main", "article", "post", "entry"}
 
 
 def label(tag: str, attributes: str) -> str:
-    """A tag with the words of its class, id and role, without numbers, which differ from page to page."""
-    words = re.findall(r"[a-z]+", " ".join("".join(m) for m in NAMES.findall(attributes)).lower()) if "=" in attributes else []
-    return ".".join([tag, *dict.fromkeys(words)])
+    """A tag with the names in its class, id and role, without numbers, which differ from page to page."""
+    names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split() if "=" in attributes else []
+    return ".".join([tag, *dict.fromkeys(x for n in names if (x := "-".join(re.findall(r"[a-z]+", n))))])
 
 
 def events(page: str) -> Iterator[tuple[str, str]]:
@@ -147,28 +154,56 @@ def page_tree(page: str) -> Node:
     return root
 
 
+def aside_words(name: str) -> set[str]:
+    """The words by which a part's names put it beside the article; a name counts only as a whole."""
+    names = [set(n.split("-")) for n in name.split(".")[1:]]
+    return set().union(*[n & ASIDE_WORDS for n in names if n <= ASIDE_WORDS | PLAIN_WORDS])
+
+
 def rank_of(name: str) -> int | None:
-    """0 for a part beside the article, 2 for the article itself, None for what says nothing."""
-    tag, *words = name.split(".")
-    if tag in ASIDE or ASIDE_WORDS.intersection(words) and tag not in ("html", "body"):
+    """0 for a part beside the article, 3 for the article itself, None for what says nothing."""
+    tag, *names = name.split(".")
+    if tag in ASIDE or tag not in ("html", "body") and aside_words(name):
         return 0
-    return 2 if tag in ARTICLE or ARTICLE_WORDS.intersection(words) else None
+    return 3 if tag in ARTICLE or any(ARTICLE_WORDS.intersection(n.split("-")) for n in names) else None
+
+
+def has_text(node: Node) -> bool:
+    return node.name == SLOT or node.name != "head" and any(map(has_text, node.parts))
+
+
+def has_page_parts(node: Node) -> bool:
+    return any(p.name.split(".")[0] in PAGE_PARTS or has_page_parts(p) for p in node.parts)
 
 
-def slot_ranks(node: Node, path: str = "", rank: int = 1, listed: bool = False) -> Iterator[tuple[str, int]]:
-    """The path of each slot of a wrapper with its rank: 0 beside the article, 1 unmarked, 2 in the article.
+def slot_ranks(node: Node, path: str = "", rank: int = 1, listed: bool = False, closed: bool = False,
+               alone: bool = True) -> Iterator[tuple[str, int]]:
+    """The path of each slot of a wrapper with its rank: 0 beside the article, 1 unmarked, 2 or 3 in the article.
 
-    Repeated links outside an article are a menu.
+    Repeated links outside an article are a menu. A form around the whole page says nothing. An article in a part
+    that only its name puts aside has rank 2: it counts where the page has no other. In ``closed`` parts, such as
+    comments and menus, there is none. ``alone`` parts hold all text of the page.
     """
+    alone = alone and sum(map(has_text, node.parts)) == 1
     for part in node.parts:
         if part.name == SLOT:
             yield path, 0 if listed and rank < 2 else rank
             continue
+        tag, words = part.name.split(".")[0], aside_words(part.name)
         own = rank_of(part.name)
+        if tag == "form" and not words and (alone or has_page_parts(part)):
+            own = None
         if part.name == "header" and rank < 2:
             own = 0
-        links = listed or node.repeated and part.name.split(".")[0] == "a" and len(node.parts) == 1
-        yield from slot_ranks(part, f"{path}/{part.name}", rank if own is None or not rank else own, links)
+        shut = closed or own == 0 and (rank > 1 or tag in ASIDE - {"form"} or tag == "header" or bool(words & OTHER_ARTICLES))
+        if tag in ARTICLE and not shut and (own == 0 or rank in (0, 2)):
+            own = 2
+        elif rank == 0 or own is None:
+            own = rank
+        elif rank == 2:
+            own = min(own, 2)
+        links = listed or node.repeated and tag == "a" and len(node.parts) == 1
+        yield from slot_ranks(part, f"{path}/{part.name}", own, links, shut, alone)
 
 
 @lru_cache(maxsize=2_000)
@@ -185,7 +220,7 @@ def main_text(page: str | None, wrapper: str | None) -> str:
     if not page or not wrapper:
         return ""
     ranks = ranks_in(wrapper)
-    blocks: dict[int, list[str]] = {1: [], 2: []}
+    blocks: dict[int, list[str]] = {1: [], 2: [], 3: []}
     paths, open_text, rank = [""], [], 0
 
     def end_block() -> None:
@@ -210,7 +245,7 @@ def main_text(page: str | None, wrapper: str | None) -> str:
             paths.pop()
     if open_text:
         end_block()
-    return "\n".join(blocks[2] or blocks[1])
+    return "\n".join(blocks[3] or blocks[2] or blocks[1])
 
 
 def merged_wrappers(trees: Iterator[Node]) -> Node:
