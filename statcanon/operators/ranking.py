@@ -15,6 +15,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statcanon.session import saved
+
+#: Bits that ``monotonically_increasing_id`` leaves for the rows of a partition.
+PARTITION_BITS = 33
+
+
+def numbered(df: DataFrame, groups: list[str], order: list[str], name: str = "rank") -> DataFrame:
+    """Adds ``name``: 1-based row number within ``groups`` (none: in all of ``df``), ascending by ``order`` with nulls first.
+
+    Rows are dealt by ranges of groups and order, so a group of any size is sorted by many tasks. A row's number is
+    its place in its range plus the group's rows in earlier ranges: prefix sums over one count per group and range.
+    Rows equal in ``order`` are numbered in no fixed order and share a range. ``df`` is computed twice: once to find the ranges.
+    """
+    keys = [*groups, *order]
+    placed = saved(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id()))
+    in_range = F.shiftright("_at", PARTITION_BITS)
+    counts = placed.groupBy(*groups, in_range.alias("_range")).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*[F.col(g).alias(f"_k_{g}") for g in groups], "_range",
+                           (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_start"))
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in groups], in_range == F.col("_range"))
+    return placed.join(starts, same).select(*df.columns, (F.col("_at") + F.col("_start") + 1).alias(name))
+
 
 def _order(name: str, ascending: bool) -> Column:
     c = F.col(name)
