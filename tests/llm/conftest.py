@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import duckdb
 import pytest
 
 COLUMNS = "doc_id bigint, text string, key string, hash string, spans string, row string"
@@ -26,3 +28,16 @@ def texts() -> list[tuple[int | None, str | None]]:
 def docs(spark, texts):
     """The documents with extra columns whose names operators might use themselves."""
     return spark.createDataFrame([(i, t, "k", "h", "s", "r") for i, t in texts], COLUMNS).repartition(3)
+
+
+@pytest.fixture(scope="session")
+def sql_rows(small_tables):
+    """Runs SQL over the named small tables and returns column names and sorted rows."""
+    def run(sql: str, *tables: str) -> tuple[list[str], list[tuple]]:
+        con = duckdb.connect()
+        for name in tables:
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(small_tables, name)}.parquet')")
+        found = con.execute(sql)
+        return [c[0] for c in found.description], sorted(found.fetchall())
+
+    return run
