@@ -26,7 +26,8 @@ from statcanon.operators import vcf as vcfops
 from statcanon.plans import qc as qcplan
 from statcanon.plans import standardise as std
 from statcanon.plans import vcf_output as vcfout
-from statcanon.plans.binding import bind_tables
+from statcanon.operators.study_settings import StudySettings
+from statcanon.plans.binding import bind_studies, bind_tables, cells_by_role
 from statcanon.session import shared_folder
 from statcanon.sources import manifest as mf
 from statcanon.sources import raw_files as rf
@@ -379,10 +380,15 @@ def select_pending_datasets(spark: SparkSession, tables_dir: str, only_study: st
 
 # --- configured side tables ----------------------------------------------------------------------
 
-def _exclusion_lists(exclusions: DataFrame, key: str = "SNP") -> list[tuple[str, str]]:
-    """Every exclusion list by name, each keyed on ``key`` (list names are few; collected to order them)."""
-    names = [r["list_name"] for r in exclusions.select("list_name").distinct().orderBy("list_name").collect()]
-    return [(n, key) for n in names]
+def _study_settings(t: Tables) -> StudySettings:
+    return StudySettings(t.study_settings, t.exclusion_keys, t.study_annotations)
+
+
+def apply_study_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every study's raw lines after its own exclusions and joins: cells by canonical role, and carried extras by column."""
+    t = Tables(spark, tables_dir)
+    studies = bind_studies(t.sumstat_lines, mf.study_files(t.study_manifest), _study_settings(t))
+    return cells_by_role(studies).withColumnRenamed("path", "row_hash")
 
 
 def exclude_variants(spark: SparkSession, tables_dir: str, lists: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -390,7 +396,7 @@ def exclude_variants(spark: SparkSession, tables_dir: str, lists: list[tuple[str
     t = Tables(spark, tables_dir)
     headers = rf.table_headers(rf.detect_layout(t.sumstat_lines))
     rows = rf.scan_delimited(t.sumstat_lines, headers)
-    kept, _ = sides.exclude(rows, headers, t.exclusion_keys, lists or _exclusion_lists(t.exclusion_keys))
+    kept, _ = sides.exclude(rows, headers, t.exclusion_keys, lists)
     return kept.select("path", "line_no")
 
 
@@ -418,10 +424,9 @@ def project_qc_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- standardisation -----------------------------------------------------------------------------
 
-def _standardised(spark: SparkSession, tables_dir: str, with_exclusions: bool = True) -> std.Standardised:
+def _standardised(spark: SparkSession, tables_dir: str) -> std.Standardised:
     t = Tables(spark, tables_dir)
-    opts = std.StandardiseOptions(exclusions=_exclusion_lists(t.exclusion_keys) if with_exclusions else [])
-    return std.standardise(t.sumstat_lines, t.study_manifest, t.pop_lookup, t.exclusion_keys, opts)
+    return std.standardise(t.sumstat_lines, t.study_manifest, t.pop_lookup, _study_settings(t))
 
 
 def standardise_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -459,22 +464,24 @@ def project_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Table rows with their generic position placed in POS19 or POS38, and the build and method that decided."""
-    rows = _standardised(spark, tables_dir, with_exclusions=False).rows
+    rows = _standardised(spark, tables_dir).rows
     return rows.select("dataset_id", "path", "row_ord", "POS", F.col("placed_POS19").alias("POS19"),
                        F.col("placed_POS38").alias("POS38"), "build", F.col("build_method").alias("method"))
 
 
 def backfill_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Table rows after lookup fills and copies: the origin of POS38, and which position was copied from the other."""
-    rows = _standardised(spark, tables_dir, with_exclusions=False).rows
+    rows = _standardised(spark, tables_dir).rows
     return rows.select("dataset_id", "path", "row_ord", "POS19", "POS38", "pos38_source", "copied_pos19", "copied_pos38")
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete canonical rows, each with the number of incomplete ones removed from its dataset."""
-    rows = _standardised(spark, tables_dir, with_exclusions=False).rows
+    """Complete canonical rows, each with the number of incomplete ones removed from its dataset.
+
+    A dataset without any complete row has one row with that number only."""
+    rows = _standardised(spark, tables_dir).rows
     removed = rows.groupBy("dataset_id").agg(F.count_if(~F.col("complete")).alias("removed_rows"))
-    return rows.filter("complete").select("dataset_id", "path", "row_ord", *std.REQUIRED).join(removed, "dataset_id")
+    return removed.join(rows.filter("complete").select("dataset_id", "path", "row_ord", *std.REQUIRED), "dataset_id", "left")
 
 
 def write_gwas_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,6 +524,5 @@ def incremental_standardise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     root = f"{shared_folder(spark)}/standardised-{uuid.uuid4().hex}"
-    incremental.run(spark, t.sumstat_lines, t.study_manifest, t.pop_lookup, t.exclusion_keys, t.run_ledger, root, f"{root}/ledger",
-                    exclusions=_exclusion_lists(t.exclusion_keys))
+    incremental.run(spark, t.sumstat_lines, t.study_manifest, t.pop_lookup, _study_settings(t), t.run_ledger, root, f"{root}/ledger")
     return spark.read.parquet(f"{root}/ledger")

@@ -3,14 +3,17 @@
 Files name their columns however their authors liked.  Each canonical role
 has an ordered list of accepted source names; a role binds, per file, to the
 first alias that is a header name whose column holds any value, else to the
-first alias present at all (exact case, then any case).  Whether a column
+first alias present at all in any case.  Whether a column
 "holds any value" is a whole-column fact, computed once per (file, column)
-with a grouped aggregate that Spark combines map-side.
+with a grouped aggregate that Spark combines map-side, for the columns on
+which a choice depends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcanon.functions.numbers import parse_double, parse_whole, round_half_up
@@ -41,26 +44,50 @@ ROLE_ALIASES = {
 ROLES = list(ROLE_ALIASES)
 
 
-def alias_table(spark: SparkSession, roles: dict[str, list[str]] | None = None) -> DataFrame:
-    """``(role, alias, alias_rank)`` for the given role lists (default: ROLE_ALIASES)."""
-    roles = roles or ROLE_ALIASES
-    rows = [(role, alias, i) for role, aliases in roles.items() for i, alias in enumerate(aliases)]
-    return spark.createDataFrame(rows, "role string, alias string, alias_rank int")
-
+#: Aliases without values come after all that have some, and a configured column before every alias.
+WITHOUT_VALUES, CONFIGURED = 100, -200
 
-def header_columns(headers: DataFrame) -> DataFrame:
-    """``(path, pos, name)``: one row per header field of each table file."""
-    return headers.select("path", F.posexplode("names").alias("pos", "name"))
 
+def alias_matches(headers: DataFrame, roles: dict[str, list[str]] | None = None, configured: DataFrame | None = None) -> DataFrame:
+    """``(path, role, pos, name, rank, exact)`` for every header name that is an alias of a role.
 
-def column_values(rows: DataFrame) -> DataFrame:
-    """``(path, pos, has_values, n_numbers, n_whole)`` per column of each table file.
-
-    ``has_values``: some cell is non-missing; ``n_numbers`` / ``n_whole``: cells
-    that read as finite numbers / whole numbers.  These whole-column facts drive
-    binding and every "is this column wholly empty" decision, from one pass.
+    ``rank`` is the alias's place in the role's list. The lists are literals in the plan, so nothing is joined.
+    ``configured`` may name the column of some roles (path, role, column).
+    """
+    exact, folded = {}, {}
+    for role, aliases in (roles or ROLE_ALIASES).items():
+        for rank, alias in enumerate(aliases):
+            exact.setdefault(alias, []).append({"role": role, "rank": rank, "exact": True})
+            uses = folded.setdefault(alias.lower(), [])
+            if all(use["role"] != role for use in uses):
+                uses.append({"role": role, "rank": rank, "exact": False})
+
+    def found(name: Column, table: dict[str, list[dict]]) -> Column:
+        literal = F.from_json(F.lit(json.dumps(table)), "map<string, array<struct<role: string, rank: int, exact: boolean>>>")
+        return F.coalesce(F.try_element_at(literal, name), F.array())
+
+    names = headers.select("path", F.posexplode("names").alias("pos", "name"))
+    uses = names.select("path", "pos", "name", F.explode(F.concat(found(F.col("name"), exact), found(F.lower("name"), folded))).alias("use"))
+    matches = uses.select("path", "use.role", "pos", "name", "use.rank", "use.exact")
+    if configured is None:
+        return matches
+    at = (F.array_position("names", F.col("column")) - 1).cast("int").alias("pos")
+    placed = configured.join(headers.select("path", "names"), "path").select("path", "role", at, F.col("column").alias("name"), F.lit(CONFIGURED), F.lit(True))
+    return matches.union(placed.filter("pos >= 0"))
+
+
+def column_values(rows: DataFrame, matches: DataFrame, facts: tuple[str, ...] = ()) -> DataFrame:
+    """``(path, pos, has_values, n_numbers, n_whole)`` of the columns whose values matter.
+
+    ``has_values``: some cell is non-missing; ``n_numbers`` / ``n_whole``: cells that read as finite numbers / whole
+    numbers. Values decide a binding only where several header names are aliases of one role, so only those columns
+    are looked at, and the ones that may fill a role of ``facts``. ``matches`` comes from :func:`alias_matches`.
     """
-    cells = rows.select("path", F.posexplode("cells").alias("pos", "cell"))
+    choices = matches.groupBy("path", "role").agg(F.collect_set(F.when(F.col("exact"), F.col("pos"))).alias("at"), F.size(F.collect_set("pos")).alias("n"))
+    wanted = choices.filter((F.col("n") > 1) | F.col("role").isin(*facts)).select("path", F.explode("at").alias("pos")).groupBy("path").agg(
+        F.collect_set("pos").alias("at"))
+    chosen = F.explode(F.transform("at", lambda i: F.struct(i.alias("pos"), F.get(F.col("cells"), i).alias("cell"))))
+    cells = rows.join(wanted, "path").select("path", chosen.alias("c")).select("path", "c.*")
     # Each cell is parsed once; the whole-number test reads the parsed value.
     parsed = cells.select("path", "pos", has_value("cell").alias("_has"), parse_double("cell").alias("_d"))
     d = F.col("_d")
@@ -71,45 +98,22 @@ def column_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def resolve_columns(headers: DataFrame, rows: DataFrame, roles: dict[str, list[str]] | None = None,
-                    configured: DataFrame | None = None, by_header_only: bool = False,
-                    values: DataFrame | None = None) -> DataFrame:
+def resolve_columns(headers: DataFrame, matches: DataFrame, values: DataFrame | None = None,
+                    roles: dict[str, list[str]] | None = None) -> DataFrame:
     """``(path, role, source_column, pos)`` for every table file and role; unbound roles have nulls.
 
-    Order: a configured column present in the file; the first alias, in list
-    order, that is an exact-case header name with values (skipped when
-    ``by_header_only``); the first alias present with exact case; the first
-    present ignoring case.  One column may fill several roles.
-    ``configured`` holds optional ``(path, role, column)`` settings; ``values``
-    may pass in :func:`column_values` already computed.
+    Order: a configured column present in the file; the first alias, in list order, that is an exact-case header name
+    with values (``values`` from :func:`column_values`; skipped without them); the first alias that equals a header
+    name in any case, bound to the exact-case name if there is one, else to the last name of that spelling. One column
+    may fill several roles.
     """
-    roles = roles or ROLE_ALIASES
-    aliases = alias_table(headers.sparkSession, roles)
-    cols = header_columns(headers)
-    if not by_header_only:
-        stats = values if values is not None else column_values(rows)
-        cols = cols.join(stats.select("path", "pos", "has_values"), ["path", "pos"], "left")
-    else:
-        cols = cols.withColumn("has_values", F.lit(False))
-    cols = cols.withColumn("has_values", F.coalesce("has_values", F.lit(False)))
-    n_aliases = 100
-    exact = cols.join(aliases, cols["name"] == aliases["alias"]).select(
-        "path", "role", "name", "pos",
-        (F.when(F.col("has_values"), F.col("alias_rank")).otherwise(F.col("alias_rank") + n_aliases)).alias("tier"),
-        F.col("pos").alias("tie"),
-    )
-    folded = cols.join(aliases, F.lower(cols["name"]) == F.lower(aliases["alias"])).select(
-        "path", "role", "name", "pos", (F.col("alias_rank") + 2 * n_aliases).alias("tier"),
-        (-F.col("pos")).alias("tie"),
-    )
-    candidates = exact.unionByName(folded)
-    if configured is not None:
-        conf = configured.join(cols, (configured["path"] == cols["path"]) & (configured["column"] == cols["name"])).select(
-            cols["path"], configured["role"], cols["name"], cols["pos"], F.lit(-1).alias("tier"), cols["pos"].alias("tie")
-        )
-        candidates = candidates.unionByName(conf)
+    found = matches.withColumn("has_values", F.lit(False)) if values is None else matches.join(
+        values.select("path", "pos", "has_values"), ["path", "pos"], "left")
+    tier = F.when(F.col("exact") & F.col("has_values"), F.col("rank")).otherwise(
+        WITHOUT_VALUES + 2 * F.col("rank") + F.when(F.col("exact"), 0).otherwise(1))
+    candidates = found.select("path", "role", "name", "pos", tier.alias("tier"), F.when(F.col("exact"), F.col("pos")).otherwise(-F.col("pos")).alias("tie"))
     best = candidates.groupBy("path", "role").agg(F.min(F.struct("tier", "tie", "name", "pos")).alias("b"))
-    all_roles = headers.select("path", F.explode(F.array(*[F.lit(r) for r in roles])).alias("role"))
+    all_roles = headers.select("path", F.explode(F.array(*[F.lit(r) for r in roles or ROLE_ALIASES])).alias("role"))
     return all_roles.join(best, ["path", "role"], "left").select(
         "path", "role", F.col("b.name").alias("source_column"), F.col("b.pos").alias("pos")
     )
@@ -124,13 +128,16 @@ def binding_wide(bound: DataFrame, roles: list[str] | None = None) -> DataFrame:
     return bound.groupBy("path").agg(*aggs)
 
 
-def bound_cells(rows: DataFrame, wide: DataFrame, roles: list[str] | None = None) -> DataFrame:
-    """Data rows with one raw text column per role (``<ROLE>_raw``) and its binding (``col_<ROLE>``)."""
+def bound_cells(rows: DataFrame, wide: DataFrame, roles: list[str] | None = None, own: bool = False) -> DataFrame:
+    """Data rows with one raw text column per role (``<ROLE>_raw``) and its binding (``col_<ROLE>``).
+
+    With ``own``, the other columns of ``wide`` come along as well."""
     roles = roles or ROLES
     x = rows.join(wide, "path")
     raw = [F.get(F.col("cells"), F.col(f"pos_{role}")).alias(f"{role}_raw") for role in roles]
     flags = [F.col(f"col_{role}") for role in roles]
-    return x.select(*rows.columns, *raw, *flags)
+    others = [c for c in wide.columns if own and c != "path" and not c.startswith(("pos_", "col_"))]
+    return x.select(*rows.columns, *raw, *flags, *others)
 
 
 def project_canonical(cells: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcanon.functions.genome import chromosome_rank, normalise_chromosome
-from statcanon.operators.ranking import bucketed_row_number, head_rows
+from statcanon.operators.ranking import head_rows, numbered
 
 BUILD_SAMPLE_ROWS = 20_000
 
@@ -99,6 +99,45 @@ def _keyed_left_join(rows: DataFrame, side: DataFrame, row_pop: str, row_key: st
     return joined.drop("_jkey")
 
 
+LOOKUP_COLUMNS = ("CHR", "POS19", "POS38", "EAF")
+
+
+def match_lookup(rows: DataFrame, dedup: DataFrame, by_source_id: Column | None = None) -> DataFrame:
+    """``rows`` with the lookup rows of their rsID (``r1_*``) and of their source identifier (``r2_*``), null where none match.
+
+    ``rows`` need ``population, SNP, SNPID``. The second match is looked for where there is no rsID, and where
+    ``by_source_id`` holds and the first found no POS19. Everything taken from the lookup comes from these two joins.
+    """
+    x = _keyed_left_join(rows, lookup_for(dedup, "snp", "r1_"), "population", "SNP", "r1_")
+    guard = F.col("SNP").isNull()
+    if by_source_id is not None:
+        guard = guard | (by_source_id & F.col("r1_POS19").isNull())
+    return _keyed_left_join(x, lookup_for(dedup, "snpid", "r2_"), "population", "SNPID", "r2_", guard=guard)
+
+
+def without_matches(rows: DataFrame) -> DataFrame:
+    return rows.drop(*[c for c in rows.columns if c.startswith(("r1_", "r2_"))])
+
+
+def filled_from_rsid(matched: DataFrame) -> DataFrame:
+    """Missing CHR, POS19, POS38 and EAF taken from the ``r1_*`` match, with ``eaf_source``, ``*_missing`` and ``*_filled``."""
+    new = {}
+    for c in LOOKUP_COLUMNS:
+        new |= {f"{c}_missing": F.col(c).isNull(), f"{c}_filled": F.col(c).isNull() & F.col(f"r1_{c}").isNotNull(), c: F.coalesce(c, f"r1_{c}")}
+    source = F.when(F.col("EAF").isNotNull(), F.lit("input")).when(F.col("r1_EAF").isNotNull(), F.lit("reference"))
+    return matched.withColumns(new | {"eaf_source": source})
+
+
+def recovered_from_source_id(matched: DataFrame) -> DataFrame:
+    """rsID, POS19, POS38 and EAF of rows without an rsID taken from the ``r2_*`` match; adds ``recovered``."""
+    found = F.col("SNP").isNull() & F.col("r2_key").isNotNull()
+    new = {"recovered": found, "SNP": F.when(found, F.col("r2_SNP")).otherwise(F.col("SNP"))}
+    new |= {c: F.coalesce(F.col(c), F.when(found, F.col(f"r2_{c}"))) for c in ("POS19", "POS38", "EAF")}
+    if "eaf_source" in matched.columns:
+        new["eaf_source"] = F.coalesce("eaf_source", F.when(found & F.col("r2_EAF").isNotNull(), F.lit("reference")))
+    return matched.withColumns(new)
+
+
 def fill_by_rsid(rows: DataFrame, dedup: DataFrame) -> DataFrame:
     """Fills missing CHR, POS19, POS38 and EAF from the lookup row of the dataset's population with the row's rsID.
 
@@ -106,18 +145,7 @@ def fill_by_rsid(rows: DataFrame, dedup: DataFrame) -> DataFrame:
     always win; alleles are not compared; rows never multiply.  Adds
     ``eaf_source`` (input, reference or null) and ``*_filled`` flags.
     """
-    side = lookup_for(dedup, "snp", "r1_")
-    x = _keyed_left_join(rows, side, "population", "SNP", "r1_")
-    out = x
-    for c in ("CHR", "POS19", "POS38", "EAF"):
-        out = out.withColumn(f"{c}_missing", F.col(c).isNull()).withColumn(
-            f"{c}_filled", F.col(c).isNull() & F.col(f"r1_{c}").isNotNull()
-        ).withColumn(c, F.coalesce(F.col(c), F.col(f"r1_{c}")))
-    out = out.withColumn(
-        "eaf_source",
-        F.when(~F.col("EAF_missing"), F.lit("input")).when(F.col("EAF_filled"), F.lit("reference")),
-    )
-    return out.drop(*side.columns)
+    return without_matches(filled_from_rsid(_keyed_left_join(rows, lookup_for(dedup, "snp", "r1_"), "population", "SNP", "r1_")))
 
 
 def fill_counts(filled: DataFrame) -> DataFrame:
@@ -135,15 +163,7 @@ def recover_rsid(rows: DataFrame, dedup: DataFrame) -> DataFrame:
     lookup gets no second try.  Adds ``recovered``.
     """
     side = lookup_for(dedup, "snpid", "r2_")
-    x = _keyed_left_join(rows, side, "population", "SNPID", "r2_", guard=F.col("SNP").isNull())
-    matched = F.col("r2_key").isNotNull()
-    out = x.withColumn("recovered", matched).withColumn("SNP", F.when(matched, F.col("r2_SNP")).otherwise(F.col("SNP")))
-    for c in ("POS19", "POS38", "EAF"):
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"r2_{c}")))
-    if "eaf_source" in rows.columns:
-        from_lookup = F.col("eaf_source").isNull() & F.col("r2_EAF").isNotNull()
-        out = out.withColumn("eaf_source", F.when(from_lookup, F.lit("reference")).otherwise(F.col("eaf_source")))
-    return out.drop(*side.columns)
+    return without_matches(recovered_from_source_id(_keyed_left_join(rows, side, "population", "SNPID", "r2_", guard=F.col("SNP").isNull())))
 
 
 def build_vote(rows: DataFrame, dedup: DataFrame, sample_rows: int | None = None) -> DataFrame:
@@ -151,19 +171,22 @@ def build_vote(rows: DataFrame, dedup: DataFrame, sample_rows: int | None = None
 
     ``rows`` need ``path, line_no, population, SNP, SNPID, POS`` (POS a whole
     number or null).  All rows with a POS, or the first ``sample_rows`` of them in line order, are
-    matched by rsID, then by SNPID where no POS19 was found.  The winner needs
-    strictly more matches and at least min(10, max(1, floor(n / 100))).
+    matched by rsID, then by SNPID where no POS19 was found.
     """
     cand = rows.filter(F.col("POS").isNotNull())
     if sample_rows is not None:
         cand = head_rows(cand, "path", "line_no", sample_rows)
-    by_snp = lookup_for(dedup, "snp", "r1_")
-    x = _keyed_left_join(cand, by_snp, "population", "SNP", "r1_")
-    by_snpid = lookup_for(dedup, "snpid", "r2_")
-    x = _keyed_left_join(x, by_snpid, "population", "SNPID", "r2_", guard=F.col("r1_POS19").isNull())
-    pos19 = F.coalesce(F.col("r1_POS19"), F.col("r2_POS19"))
-    pos38 = F.when(F.col("r1_POS19").isNotNull(), F.col("r1_POS38")).otherwise(F.col("r2_POS38"))
-    counts = x.groupBy("path").agg(
+    return votes_of(match_lookup(cand, dedup, by_source_id=F.lit(True)))
+
+
+def votes_of(matched: DataFrame) -> DataFrame:
+    """Per file: ``n, m19, m38, build`` of rows with a POS and their lookup matches.
+
+    The winner needs strictly more matches and at least min(10, max(1, floor(n / 100))).
+    """
+    first = F.col("r1_POS19").isNotNull()
+    pos19, pos38 = (F.when(first, F.col(f"r1_{c}")).otherwise(F.col(f"r2_{c}")) for c in ("POS19", "POS38"))
+    counts = matched.groupBy("path").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("POS") == pos19).alias("m19"),
         F.count_if(F.col("POS") == pos38).alias("m38"),
@@ -200,20 +223,14 @@ def genomic_positions(lookup: DataFrame) -> DataFrame:
     """Per population, the 1-based place of each row in genomic order.
 
     Order: chromosome rank (numbers by value, X 23, Y 24, MT 25, other 999),
-    chromosome text, POS19, row_ord.  Numbered per chromosome in parallel and
-    offset by the sizes of earlier chromosomes.
+    chromosome text, POS19, row_ord.
     """
     chrom = normalise_chromosome("CHR")
     x = lookup.select(
         "population", "row_ord", "POS19",
         chromosome_rank(chrom).alias("chr_rank"), F.coalesce(chrom, F.lit("")).alias("chr_text"),
     )
-    ranked = bucketed_row_number(
-        x, ["population"], [("chr_rank", True), ("chr_text", True)],
-        [F.col("POS19").asc_nulls_first(), F.col("row_ord").asc()], name="position",
-    )
-    return ranked.select("population", "row_ord", "position")
-
+    return numbered(x, ["population"], ["chr_rank", "chr_text", "POS19", "row_ord"], "position").select("population", "row_ord", "position")
 
 
 # DuckDB SQL over the lookup table stating what the lookup jobs return; tests compare the jobs with it.

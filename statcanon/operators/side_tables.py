@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcanon.operators.reference import dealt_copies, dealt_key
+from statcanon.operators.study_settings import mark_excluded
 
 
 def with_key(rows: DataFrame, headers: DataFrame, key: str) -> DataFrame:
@@ -23,50 +24,25 @@ def with_key(rows: DataFrame, headers: DataFrame, key: str) -> DataFrame:
     ).drop("_kpos")
 
 
-def exclude(rows: DataFrame, headers: DataFrame, exclusions: DataFrame, lists: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+def exclude(rows: DataFrame, headers: DataFrame, exclusions: DataFrame, lists: list[tuple[str, str]] | None = None,
+            key: str = "SNP") -> tuple[DataFrame, DataFrame]:
     """Remove rows whose raw key cell equals a key of an exclusion list, lists applied in order.
 
-    ``lists`` holds ``(list_name, key_column)`` pairs.  Keys compare exactly (no
-    trimming or case folding).  Files without the key column are kept whole and
-    reported.  Returns the kept rows and ``path, list_order, list_name, key,
-    removed, key_present`` per file and list.
-
-    Applying lists one after another removes each row at the first list (in
-    order) holding its key, so lists sharing a key column are applied with one
-    join against their union, keeping each key's first list.
+    ``lists`` holds ``(list_name, key_column)`` pairs; without them, all lists apply in name order to the column
+    ``key``.  Keys compare exactly (no trimming or case folding).  Files without the key column are kept whole and
+    reported.  Returns the kept rows and ``path, list_order, list_name, key, removed, key_present`` per file and list.
     """
-    order = {name: i for i, (name, _) in enumerate(lists)}
-    marked = rows
-    hit_cols = []
-    for key in dict.fromkeys(k for _, k in lists):
-        names = [n for n, k in lists if k == key]
-        mapping = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(order[n]))])
-        keys = (
-            exclusions.filter(F.col("list_name").isin(names) & F.col("key_value").isNotNull())
-            .groupBy(F.col("key_value").alias("_jkey"))
-            .agg(F.min(F.element_at(mapping, F.col("list_name"))).alias(f"_hit_{len(hit_cols)}"))
-        )
-        x = with_key(marked, headers, key).withColumnRenamed("_has_key", f"_has_{len(hit_cols)}")
-        x = x.withColumn("_jkey", dealt_key(F.col("_key"), ["path", "line_no"]))
-        marked = x.join(dealt_copies(keys, "_jkey"), "_jkey", "left").drop("_jkey", "_key")
-        hit_cols.append(key)
-    hits = [F.col(f"_hit_{i}") for i in range(len(hit_cols))]
-    first_hit = F.least(*hits) if len(hits) > 1 else (hits[0] if hits else F.lit(None).cast("int"))
-    marked = marked.withColumn("_first_hit", first_hit)
-    present = {key: F.col(f"_has_{i}") for i, key in enumerate(hit_cols)}
-    per_file = marked.groupBy("path").agg(
-        *[F.count_if(F.col("_first_hit") == order[n]).alias(f"removed_{order[n]}") for n, _ in lists],
-        *[F.max(present[k]).alias(f"present_{i}") for i, k in enumerate(hit_cols)],
-    )
-    entries = F.array(*[
-        F.struct(F.lit(order[n]).alias("list_order"), F.lit(n).alias("list_name"), F.lit(k).alias("key"),
-                 F.col(f"removed_{order[n]}").alias("removed"),
-                 F.col(f"present_{hit_cols.index(k)}").alias("key_present"))
-        for n, k in lists
-    ])
-    report = per_file.select("path", F.explode(entries).alias("e")).select("path", "e.*")
-    kept = marked.filter(F.col("_first_hit").isNull()).select(*rows.columns)
-    return kept, report
+    if lists is None:
+        named = F.transform(exclusions.select(F.sort_array(F.collect_set("list_name"))).scalar(), lambda n: F.struct(n.alias("value"), F.lit(key).alias("name")))
+    else:
+        named = F.array(*[F.struct(F.lit(n).alias("value"), F.lit(k).alias("name")) for n, k in lists])
+    rules = headers.select("path", F.posexplode(named).alias("ord", "rule")).select("path", "ord", "rule.*")
+    marked, _ = mark_excluded(rows, headers, rules, exclusions)
+    removed = marked.groupBy("path", F.col("removed_by").alias("ord")).agg(F.count(F.lit(1)).alias("removed"))
+    report = rules.join(headers.select("path", "names"), "path").join(removed, ["path", "ord"], "left").select(
+        "path", F.col("ord").alias("list_order"), F.col("value").alias("list_name"), F.col("name").alias("key"),
+        F.coalesce("removed", F.lit(0)).alias("removed"), F.coalesce(F.array_contains("names", F.col("name")), F.lit(False)).alias("key_present"))
+    return marked.filter(F.col("removed_by").isNull()).select(*rows.columns), report
 
 
 def annotate(rows: DataFrame, headers: DataFrame, side: DataFrame, left_key: str, right_key: str,

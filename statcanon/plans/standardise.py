@@ -3,9 +3,8 @@
 The steps run in a fixed order, because each one sees the result of the one
 before:
 
-1. scan and strip '#' from headers (delimiter declared in the manifest, when it
-   splits the header, else detected);
-2. exclusion lists, then configured joins, on raw columns;
+1. scan and strip '#' from headers (by the delimiter that the manifest declares, else the detected one);
+2. the study's own settings: exclusion lists, then joins, on raw columns;
 3. bind columns to canonical roles and cast them (bad numbers become null);
 4. round sample sizes, clean rsIDs and source identifiers;
 5. place generic positions: when a file has no POS38 value, its generic POS
@@ -18,24 +17,24 @@ before:
 8. copy one build's positions into the other where a file has none at all;
 9. clean chromosomes, label rows with their dataset, drop incomplete rows.
 
-"Wholly empty" decisions are per-file aggregates broadcast back (AQE decides
-from their measured size), and the lookup joins are shuffle joins that only
-rows with a key take part in.
+The lookup is genome-wide, so rows meet it once for each kind of key. The matches are written with the rows, and the
+build vote, the fills and the report are all read from there.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statcanon.functions.genome import clean_rsid, clean_snpid, extract_rsid, normalise_chromosome
 from statcanon.functions.numbers import finite, lp_to_p, p_to_lp, parse_double, parse_whole, round_half_up
 from statcanon.functions.text import EMPTY_ID_TOKENS, is_empty_id, strip
 from statcanon.operators import reference as ref
-from statcanon.operators import side_tables as sides
-from statcanon.plans.binding import BoundTables, bind_tables
+from statcanon.operators.columns import binding_wide, bound_cells
+from statcanon.operators.study_settings import StudySettings
+from statcanon.plans.binding import BoundStudies, bind_studies
 from statcanon.session import saved
 from statcanon.sources import manifest as mf
 
@@ -44,24 +43,8 @@ CANONICAL_COLUMNS = [
     "dataset_id", "path", "row_ord", "CHR", "POS38", "POS19", "SNP", "SNPID", "EA", "OA", "EAF", "BETA", "SE",
     "P", "LP", "N", "eaf_source", "pos38_source", "study_id", "phenotype", "ancestry", "extras", "row_hash", "population",
 ]
-# Raw cells that later steps still read; the others have been cast by then.
-LATER_CELLS = ["P_raw", "LOG10P_raw", "EA_raw", "OA_raw", "REF_raw", "ALT_raw", "CHR_raw"]
-
-
-@dataclass
-class StandardiseOptions:
-    """What a study config can set, for every dataset of the run.
-
-    ``exclusions``: ``(list_name, key_column)`` pairs applied in order.
-    ``joins``: ``(side_table, left_key, right_key)`` triples, left joins in order.
-    ``extras``: source columns carried into ``extras`` when present and not canonical.
-    ``derive_oa``: derive OA from REF/ALT for every file, not only where OA is empty.
-    """
-
-    exclusions: list[tuple[str, str]] = field(default_factory=list)
-    joins: list[tuple[DataFrame, str, str]] = field(default_factory=list)
-    extras: list[str] = field(default_factory=list)
-    derive_oa: bool = False
+#: Roles of which the plan needs to know whether their column holds values or numbers at all.
+FACTS = ("POS38", "P", "OA")
 
 
 @dataclass
@@ -69,206 +52,122 @@ class Standardised:
     table: DataFrame      # canonical rows, incomplete ones dropped
     rows: DataFrame       # all rows after the last step, with how each was placed and whether it is complete
     report: DataFrame     # one row per dataset
-    bound: BoundTables
-    exclusion_report: DataFrame | None
-
-
-def _role_stats(bound: BoundTables) -> DataFrame:
-    """Per file: for the bound column of each role, whether it holds values and how many numbers it has."""
-    x = bound.bound.join(bound.values, ["path", "pos"], "left")
-    aggs = []
-    for role in ("POS", "POS19", "POS38", "P", "OA", "LOG10P", "REF", "ALT", "EA"):
-        r = F.col("role") == role
-        aggs += [
-            F.max(F.when(r, F.col("source_column"))).alias(f"col_{role}"),
-            F.max(F.when(r, F.coalesce("has_values", F.lit(False)))).alias(f"vals_{role}"),
-            F.max(F.when(r, F.coalesce("n_whole", F.lit(0)))).alias(f"whole_{role}"),
-            F.max(F.when(r, F.coalesce("n_numbers", F.lit(0)))).alias(f"nums_{role}"),
-        ]
-    s = x.groupBy("path").agg(*aggs)
-    bound_col = {r: F.col(f"col_{r}").isNotNull() for r in ("POS", "LOG10P", "REF", "ALT", "EA")}
-    return s.select(
-        "path",
-        (F.coalesce(F.col("whole_POS38"), F.lit(0)) == 0).alias("pos38_empty"),
-        bound_col["POS"].alias("pos_bound"),
-        ((F.coalesce(F.col("nums_P"), F.lit(0)) == 0) & bound_col["LOG10P"]).alias("derive_p"),
-        (bound_col["REF"] & bound_col["ALT"] & bound_col["EA"]
-         & (~F.coalesce(F.col("vals_OA"), F.lit(False)) | (F.col("col_OA") == F.col("col_REF")))).alias("oa_rule"),
-    )
-
-
-def _append_side_columns(rows: DataFrame, headers: DataFrame, side: DataFrame, left_key: str,
-                         right_key: str) -> tuple[DataFrame, DataFrame]:
-    """Left-join a side table and append its columns to each row's cells and each file's header names."""
-    joined, added = sides.annotate(rows, headers, side, left_key, right_key)
-    side_cols = [c for c in side.columns if c != right_key]
-    extra = F.array(*[F.col(f"side_{c}").cast("string") for c in side_cols])
-    new_rows = joined.withColumn("cells", F.concat("cells", extra)).select(*rows.columns)
-    untouched = rows.join(added.select("path"), "path", "left_anti")
-    new_headers = headers.join(added, "path", "left").withColumn(
-        "names", F.when(F.col("added_columns").isNotNull(), F.concat("names", "added_columns")).otherwise(F.col("names"))
-    ).drop("added_columns")
-    return new_rows.unionByName(untouched), new_headers
-
-
-def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclusion_keys: DataFrame | None = None,
-                options: StandardiseOptions | None = None) -> Standardised:
-    """Standardise every table-format file named in the manifest (see the module docstring for the steps)."""
-    opts = options or StandardiseOptions()
-    # A file may be named by several manifest rows; from here on ``path`` tells datasets apart, not files.
-    ds = saved(mf.datasets(manifest, lookup, every=True)).withColumnRenamed("path", "source_path").withColumn("path", F.col("dataset_id"))
-    lines = lines.withColumnRenamed("path", "source_path").join(ds.select("source_path", "path"), "source_path").drop("source_path")
-    delimiters = ds.select("path", F.col("declared_delimiter").alias("delimiter"))
+    settings_log: DataFrame   # one row per dataset and setting
 
-    input_rows = {}
-    exclusion_report = {}
 
-    def hook(rows, headers):
-        input_rows["df"] = rows.groupBy("path").agg(F.count(F.lit(1)).alias("input_rows"))
-        if opts.exclusions and exclusion_keys is not None:
-            rows, exclusion_report["df"] = sides.exclude(rows, headers, exclusion_keys, opts.exclusions)
-        for side, left_key, right_key in opts.joins:
-            rows, headers = _append_side_columns(rows, headers, side, left_key, right_key)
-        return rows, headers
+def _role_facts(studies: BoundStudies) -> DataFrame:
+    """Per file: which of the rules that depend on whole columns apply."""
+    x = studies.bound.join(studies.values, ["path", "pos"], "left")
 
-    bound = bind_tables(lines, delimiters=delimiters, rows_hook=hook, save_facts=True)
-    flags = _role_stats(bound)
-    dedup = ref.dedupe_lookup(lookup)
+    def of(role: str, value: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col(value)))
 
-    keys = ds.select(
-        "path", "source_path", "dataset_id", "study_id", "row_hash", "phenotype", "ancestry",
-        F.col("used").alias("population"), F.col("requested").alias("requested_population"), "declared_build",
+    bound = {r: of(r, "source_column").isNotNull() for r in ("POS", "LOG10P", "REF", "ALT", "EA")}
+    alleles = bound["REF"] & bound["ALT"] & bound["EA"]
+    return x.groupBy("path").agg(
+        (F.coalesce(of("POS38", "n_whole"), F.lit(0)) == 0).alias("pos38_empty"),
+        bound["POS"].alias("has_pos"),
+        ((F.coalesce(of("P", "n_numbers"), F.lit(0)) == 0) & bound["LOG10P"]).alias("derive_p"),
+        alleles.alias("can_derive_oa"),
+        (alleles & (~F.coalesce(of("OA", "has_values"), F.lit(False)) | F.coalesce(of("OA", "source_column") == of("REF", "source_column"), F.lit(False)))).alias("oa_rule"),
     )
-    c = bound.cells.join(keys, "path").join(flags, "path")
 
-    # Steps 3-4: cast, round N, clean identifiers.
-    n_in = parse_double("N_raw")
-    c = c.select(
-        "*",
-        F.col("line_no").alias("row_ord"),
-        parse_whole("POS_raw").alias("POS"),
-        parse_whole("POS19_raw").alias("POS19"),
-        parse_whole("POS38_raw").alias("POS38"),
-        parse_double("EAF_raw").alias("EAF"),
-        parse_double("BETA_raw").alias("BETA"),
-        parse_double("SE_raw").alias("SE"),
-        round_half_up(n_in).alias("N"),
-        (n_in != F.floor(n_in)).alias("n_fractional"),
-        clean_rsid("SNP_raw", "SNPID_raw").alias("SNP"),
-        clean_snpid("SNP_raw", "SNPID_raw").alias("SNPID"),
-        F.coalesce(
-            F.when(~is_empty_id("SNP_raw"), extract_rsid("SNP_raw")),
-            F.when(~is_empty_id("SNPID_raw"), extract_rsid("SNPID_raw")),
-        ).isNotNull().alias("rsid_extracted"),
-        (is_empty_id("SNPID_raw") & ~is_empty_id("SNP_raw")).alias("snpid_from_snp"),
-    )
-
-    # Everything after this reads the scanned, bound and cast rows several times (per-file aggregates
-    # joined back), so they are written once to the shared folder without the cells that are done with:
-    # the plan stays small, and a lost executor recomputes from here rather than from the raw lines.
-    done = [x for x in c.columns if x.endswith("_raw") and x not in LATER_CELLS] + ([] if opts.extras else ["cells"])
-    c = saved(c.drop(*done))
-
-    # Step 5: place generic positions by build.
-    routed = F.col("pos38_empty") & F.col("pos_bound")
-    need_vote = routed & F.col("declared_build").isNull()
-    votes = ref.build_vote(
-        c.filter(need_vote).select("path", "line_no", "population", "SNP", "SNPID", "POS"), dedup
-    ).select("path", F.col("n").alias("vote_rows"), F.col("m19").alias("vote_m19"), F.col("m38").alias("vote_m38"),
-             F.col("build").alias("voted_build"))
-    c = c.join(votes, "path", "left")
-    build = F.coalesce(F.col("declared_build"), F.col("voted_build"))
-    method = (
-        F.when(~routed, F.lit(None).cast("string"))
-        .when(F.col("declared_build").isNotNull(), F.lit("configured"))
-        .when(F.col("voted_build").isNotNull(), F.lit("reference_match"))
-        .otherwise(F.lit("default"))
-    )
-    c = c.withColumn("build_method", method).withColumn(
-        "build", F.when(routed, F.coalesce(build, F.lit("hg38")))
-    )
-    to19 = routed & (F.col("build") == "hg19")
-    to38 = routed & (F.col("build") != "hg19")
-    c = (
-        c.withColumn("POS19", F.when(to19, F.col("POS")).otherwise(F.col("POS19")))
-        .withColumn("pos38_source", F.when(to38 & (F.col("build_method") == "default") & F.col("POS").isNotNull(), F.lit("assumed"))
-                    .when(F.col("POS38").isNotNull() | (to38 & F.col("POS").isNotNull()), F.lit("input")))
-        .withColumn("POS38", F.when(to38, F.col("POS")).otherwise(F.col("POS38")))
-        .withColumn("placed_POS19", F.col("POS19")).withColumn("placed_POS38", F.col("POS38"))
-    )
 
-    # Step 6: P from LOG10P, other allele, upper-case alleles.
-    p_in = parse_double("P_raw")
-    log10p = parse_double("LOG10P_raw")
-    c = c.withColumn("P", F.when(F.col("derive_p"), lp_to_p(log10p)).otherwise(p_in)).withColumn(
-        "LP", F.when(F.col("derive_p"), finite(log10p) + F.lit(0.0)).otherwise(p_to_lp(p_in))
+def _typed(cells: DataFrame, derive_oa: bool) -> DataFrame:
+    """Steps 3, 4 and 6: every value that depends on its row and the facts of its file only."""
+    n_in, p_in, log10p = parse_double("N_raw"), parse_double("P_raw"), parse_double("LOG10P_raw")
+    ea, ref_allele, alt = (F.upper(strip(F.col(x))) for x in ("EA_raw", "REF_raw", "ALT_raw"))
+    derived = (F.col("oa_rule") | F.lit(derive_oa)) & F.col("can_derive_oa")
+    other = F.when(ea == ref_allele, alt).when(ea == alt, ref_allele).otherwise(F.upper("OA_raw"))
+    extracted = F.coalesce(F.when(~is_empty_id("SNP_raw"), extract_rsid("SNP_raw")), F.when(~is_empty_id("SNPID_raw"), extract_rsid("SNPID_raw")))
+    carried = F.transform("extras", lambda e: F.struct(e["name"], F.get("cells", e["pos"])))
+    return cells.select(
+        "path", "line_no", F.col("line_no").alias("row_ord"),
+        "source_path", "dataset_id", "study_id", "row_hash", "phenotype", "ancestry", "population", "declared_build",
+        "pos38_empty", "has_pos", "derive_p", derived.alias("derived_oa"),
+        # The empty spellings of an identifier mean no chromosome either.
+        F.when(~F.lower(strip("CHR_raw")).isin([t for t in EMPTY_ID_TOKENS if t != "."]), F.col("CHR_raw")).alias("CHR"),
+        parse_whole("POS_raw").alias("POS"), parse_whole("POS19_raw").alias("POS19"), parse_whole("POS38_raw").alias("POS38"),
+        parse_double("EAF_raw").alias("EAF"), parse_double("BETA_raw").alias("BETA"), parse_double("SE_raw").alias("SE"),
+        round_half_up(n_in).alias("N"), (n_in != F.floor(n_in)).alias("n_fractional"),
+        clean_rsid("SNP_raw", "SNPID_raw").alias("SNP"), clean_snpid("SNP_raw", "SNPID_raw").alias("SNPID"),
+        extracted.isNotNull().alias("rsid_extracted"),
+        (is_empty_id("SNPID_raw") & ~is_empty_id("SNP_raw")).alias("snpid_from_snp"),
+        (F.lower(strip("SNP_raw")) != extracted).alias("snp_changed"),
+        F.when(F.col("derive_p"), lp_to_p(log10p)).otherwise(p_in).alias("P"),
+        F.when(F.col("derive_p"), finite(log10p) + F.lit(0.0)).otherwise(p_to_lp(p_in)).alias("LP"),
+        F.upper("EA_raw").alias("EA"), F.when(derived, other).otherwise(F.upper("OA_raw")).alias("OA"),
+        F.coalesce(F.map_from_entries(carried), F.create_map().cast("map<string,string>")).alias("extras"),
     )
-    derive_oa = F.col("oa_rule") | F.lit(opts.derive_oa)
-    ea_u, ref_u, alt_u = (F.upper(strip(F.col(x))) for x in ("EA_raw", "REF_raw", "ALT_raw"))
-    derived_oa = F.when(ea_u == ref_u, alt_u).when(ea_u == alt_u, ref_u).otherwise(F.upper("OA_raw"))
-    can_derive = F.col("col_REF").isNotNull() & F.col("col_ALT").isNotNull() & F.col("col_EA").isNotNull()
-    c = c.withColumn("derived_oa", derive_oa & can_derive).withColumn(
-        "OA", F.when(F.col("derived_oa"), derived_oa).otherwise(F.upper("OA_raw"))
-    ).withColumn("EA", F.upper("EA_raw"))
 
-    # Step 7: lookup fills.  CHR counts as missing for the empty-identifier spellings too.
-    c = c.withColumn("CHR", F.when(F.lower(strip("CHR_raw")).isin([t for t in EMPTY_ID_TOKENS if t != "."]), None)
-                     .otherwise(F.col("CHR_raw")))
-    pos38_before = F.col("POS38").isNull()
-    c = c.withColumn("_pos38_was_null", pos38_before)
-    c = ref.fill_by_rsid(c, dedup)
-    c = ref.recover_rsid(c, dedup)
-    c = c.withColumn(
-        "pos38_source", F.when(F.col("_pos38_was_null") & F.col("POS38").isNotNull(), F.lit("reference"))
-        .otherwise(F.col("pos38_source"))
-    )
 
-    # Step 8: copy positions where a file has none at all after the fills.
-    after = c.groupBy("path").agg(
-        (F.count("POS38") == 0).alias("pos38_none"), (F.count("POS19") == 0).alias("pos19_none"),
-        (F.count("POS38") > 0).alias("pos38_some"), (F.count("POS19") > 0).alias("pos19_some"),
-    )
-    c = c.join(after, "path")
-    copy38 = F.col("pos38_none") & F.col("pos19_some")
-    copy19 = F.col("pos19_none") & F.col("pos38_some")
-    c = (
-        c.withColumn("POS38", F.when(copy38, F.col("POS19")).otherwise(F.col("POS38")))
-        .withColumn("pos38_source", F.when(copy38 & F.col("POS38").isNotNull(), F.lit("copied")).otherwise(F.col("pos38_source")))
-        .withColumn("POS19", F.when(copy19, F.col("POS38")).otherwise(F.col("POS19")))
-        .withColumn("copied_pos38", copy38).withColumn("copied_pos19", copy19)
-    )
-
-    # Step 9: clean chromosomes, label, drop incomplete rows.
-    c = c.withColumn("CHR", normalise_chromosome("CHR"))
-    extras = F.create_map().cast("map<string,string>")
-    if opts.extras:
-        names = bound.headers.select("path", "names")
-        c = c.join(names, "path", "left")
-        pairs = []
-        for e in opts.extras:
-            pos = F.array_position(F.col("names"), F.lit(e)) - 1
-            pairs += [F.lit(e), F.when(pos >= 0, F.get(F.col("cells"), pos.cast("int")))]
-        extras = F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
-    c = c.withColumn("extras", extras)
+def _placed(matched: DataFrame) -> DataFrame:
+    """Step 5: generic positions placed by the declared build, else the vote of all rows, else hg38."""
+    routed = F.col("pos38_empty") & F.col("has_pos")
+    voters = matched.filter(routed & F.col("declared_build").isNull() & F.col("POS").isNotNull())
+    votes = ref.votes_of(voters).select(
+        "path", F.col("n").alias("vote_rows"), F.col("m19").alias("vote_m19"), F.col("m38").alias("vote_m38"), F.col("build").alias("voted_build"))
+    method = (F.when(~routed, F.lit(None).cast("string")).when(F.col("declared_build").isNotNull(), F.lit("configured"))
+              .when(F.col("voted_build").isNotNull(), F.lit("reference_match")).otherwise(F.lit("default")))
+    x = matched.join(votes, "path", "left").withColumns({
+        "build_method": method, "build": F.when(routed, F.coalesce("declared_build", "voted_build", F.lit("hg38")))})
+    to19, to38 = routed & (F.col("build") == "hg19"), routed & (F.col("build") != "hg19")
+    assumed = to38 & (F.col("build_method") == "default") & F.col("POS").isNotNull()
+    x = x.withColumns({
+        "POS19": F.when(to19, F.col("POS")).otherwise(F.col("POS19")), "POS38": F.when(to38, F.col("POS")).otherwise(F.col("POS38")),
+        "pos38_source": F.when(assumed, F.lit("assumed")).when(F.col("POS38").isNotNull() | (to38 & F.col("POS").isNotNull()), F.lit("input"))})
+    return x.withColumns({"placed_POS19": F.col("POS19"), "placed_POS38": F.col("POS38")})
+
+
+def _copied(filled: DataFrame) -> DataFrame:
+    """Step 8: positions of one build taken for the other where a file has none at all after the fills."""
+    per_file = filled.groupBy("path").agg(F.count("POS38").alias("n38"), F.count("POS19").alias("n19")).select(
+        "path", ((F.col("n38") == 0) & (F.col("n19") > 0)).alias("copied_pos38"), ((F.col("n19") == 0) & (F.col("n38") > 0)).alias("copied_pos19"))
+    source = F.when(F.col("placed_POS38").isNull() & F.col("POS38").isNotNull(), F.lit("reference")).otherwise(F.col("pos38_source"))
+    return filled.join(per_file, "path").withColumns({
+        "pos38_source": F.when(F.col("copied_pos38") & F.col("POS19").isNotNull(), F.lit("copied")).otherwise(source),
+        "POS38": F.when(F.col("copied_pos38"), F.col("POS19")).otherwise(F.col("POS38")),
+        "POS19": F.when(F.col("copied_pos19"), F.col("POS38")).otherwise(F.col("POS19"))})
+
+
+def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given: StudySettings | None = None,
+                derive_oa: bool = False) -> Standardised:
+    """Standardise every table-format file named in the manifest (see the module docstring for the steps).
+
+    ``given`` holds the settings of the studies; ``derive_oa`` derives OA from REF and ALT for every file that has
+    them, not only where OA is empty.
+    """
+    ds = saved(mf.datasets(manifest, lookup, every=True))
+    studies = bind_studies(lines, ds, given, facts=FACTS)
+    # A file may be named by several manifest rows; from here on ``path`` tells datasets apart, not files.
+    labels = ds.select(
+        F.col("dataset_id").alias("path"), F.col("path").alias("source_path"), "dataset_id", "study_id", "row_hash", "phenotype", "ancestry",
+        F.col("used").alias("population"), "declared_build")
+    per_file = saved(binding_wide(studies.bound).join(labels, "path").join(_role_facts(studies), "path").join(studies.settled.extras, "path", "left"))
+    kept = studies.settled.rows.filter("removed_by is null").drop("removed_by")
+    typed = _typed(bound_cells(kept, per_file, own=True), derive_oa)
+
+    undeclared = F.col("pos38_empty") & F.col("has_pos") & F.col("declared_build").isNull()
+    matched = saved(ref.match_lookup(typed, ref.dedupe_lookup(lookup), by_source_id=undeclared))
+    filled = ref.without_matches(ref.recovered_from_source_id(ref.filled_from_rsid(_placed(matched))))
+    c = _copied(filled).withColumn("CHR", normalise_chromosome("CHR"))
     complete = F.lit(True)
     for col in REQUIRED:
         complete = complete & F.col(col).isNotNull()
     c = c.withColumn("complete", complete)
 
-    report = _report(c, ds, bound, input_rows["df"], exclusion_report.get("df"))
     rows = c.withColumn("path", F.col("source_path"))
     table = rows.filter("complete").select(*CANONICAL_COLUMNS)
-    return Standardised(table=table, rows=rows, report=report, bound=bound, exclusion_report=exclusion_report.get("df"))
+    return Standardised(table=table, rows=rows, report=_report(c, ds, studies), settings_log=studies.settled.log)
 
 
-def _report(c: DataFrame, ds: DataFrame, bound: BoundTables, input_rows: DataFrame,
-            exclusions: DataFrame | None) -> DataFrame:
-    """One row per dataset: counters, bindings, build detection, fills, warnings and provenance."""
+def _report(c: DataFrame, ds: DataFrame, studies: BoundStudies) -> DataFrame:
+    """One row per dataset: counters, settings, bindings, build detection, fills, warnings and provenance."""
     counts = c.groupBy("path").agg(
-        F.count(F.lit(1)).alias("rows_after_side_tables"),
         F.count_if("n_fractional").alias("sample_size_values_rounded"),
         F.count_if("rsid_extracted").alias("rsid_extracted"),
         F.count_if("snpid_from_snp").alias("compound_snpid_preserved"),
+        F.count_if("snp_changed").alias("compound_snp_values_changed"),
         F.count_if("recovered").alias("rsid_from_snpid"),
         *[F.count_if(f"{x}_missing").alias(f"missing_{x}") for x in ("CHR", "POS19", "POS38", "EAF")],
         *[F.count_if(f"{x}_filled").alias(f"filled_{x}") for x in ("CHR", "POS19", "POS38", "EAF")],
@@ -284,24 +183,24 @@ def _report(c: DataFrame, ds: DataFrame, bound: BoundTables, input_rows: DataFra
         F.max("vote_m38").alias("m38"),
         F.max("vote_rows").alias("sampled_rows"),
     )
-    bindings = bound.bound.filter(F.col("source_column").isNotNull()).groupBy("path").agg(
+    bindings = studies.bound.filter(F.col("source_column").isNotNull()).groupBy("path").agg(
         F.map_from_entries(F.collect_list(F.struct("role", "source_column"))).alias("source_columns")
     )
-    files = ds.join(bound.headers.select("path"), "path", "left_semi")
-    r = files.join(input_rows, "path", "left").join(counts, "path", "left").join(bindings, "path", "left")
-    if exclusions is not None:
-        ex = exclusions.groupBy("path").agg(
-            F.sort_array(F.collect_list(F.struct("list_order", "list_name", "key", "removed", "key_present"))).alias("exclusions")
-        )
-        r = r.join(ex, "path", "left")
-    else:
-        r = r.withColumn("exclusions", F.lit(None).cast(
-            "array<struct<list_order:int,list_name:string,key:string,removed:bigint,key_present:boolean>>"))
+    input_rows = studies.settled.rows.groupBy("path").agg(F.count(F.lit(1)).alias("input_rows"))
+    log = studies.settled.log
+    of = lambda section, *columns: F.sort_array(F.collect_list(F.when((F.col("section") == section) & F.col("applied"), F.struct("ord", *columns))))
+    settings = log.groupBy("path").agg(
+        of("exclude", F.col("value").alias("list_name"), F.coalesce("name", F.lit("SNP")).alias("key"), "removed").alias("exclusions"),
+        of("join", F.col("value").alias("set_name"), F.col("name").alias("key"), "added_columns", "removed").alias("joins"),
+        F.sort_array(F.collect_list("warning")).alias("skipped"))
+    files = ds.withColumnRenamed("path", "source_path").withColumn("path", F.col("dataset_id")).join(studies.headers.select("path", F.size("names").alias("width")), "path")
+    r = files.join(input_rows, "path", "left").join(counts, "path", "left").join(bindings, "path", "left").join(settings, "path", "left")
     warnings = F.filter(
         F.array(
             F.when(F.col("used").isNull(), F.concat(F.lit("reference lookup not found for population "), F.col("requested"))),
             F.when(F.col("used") != F.col("requested"),
                    F.concat(F.lit("population "), F.col("requested"), F.lit(" not in lookup; used "), F.col("used"))),
+            F.when((F.col("width") == 1) & (F.coalesce(F.trim("declared_delimiter"), F.lit("")) != ""), F.lit("the declared delimiter does not split the header")),
             F.when(F.col("copied_pos38"), F.lit("liftover unavailable; POS38 copied from POS19")),
             F.when(F.col("copied_pos19"), F.lit("POS19 unavailable; copied from POS38 for traceability")),
             F.when(F.coalesce(F.col("output_rows"), F.lit(0)) == 0, F.lit("no rows left after standardisation")),
@@ -313,12 +212,12 @@ def _report(c: DataFrame, ds: DataFrame, bound: BoundTables, input_rows: DataFra
         "author", "year", "row_hash",
         F.lit("table").alias("input_format"),
         F.coalesce("input_rows", F.lit(0)).cast("long").alias("input_rows"),
-        "exclusions",
+        "exclusions", "joins",
         "source_columns",
         F.col("requested").alias("reference_population"),
         F.col("used").alias("population_used"),
         F.when(F.col("sample_size_values_rounded") > 0, F.col("sample_size_values_rounded")).alias("sample_size_values_rounded"),
-        F.struct("rsid_extracted", "compound_snpid_preserved").alias("variant_id_normalisation"),
+        F.struct("rsid_extracted", "compound_snpid_preserved", "compound_snp_values_changed").alias("variant_id_normalisation"),
         F.struct(F.col("build_method").alias("method"), F.col("build"), "m19", "m38", "sampled_rows").alias("build_detection"),
         F.coalesce("derived_p_from_log10p", F.lit(False)).alias("derived_p_from_log10p"),
         F.coalesce("derived_oa_from_ref_alt", F.lit(False)).alias("derived_oa_from_ref_alt"),
@@ -329,6 +228,6 @@ def _report(c: DataFrame, ds: DataFrame, bound: BoundTables, input_rows: DataFra
         ).alias("reference_fills"),
         F.coalesce("rows_removed_missing_required", F.lit(0)).cast("long").alias("rows_removed_missing_required"),
         F.coalesce("output_rows", F.lit(0)).cast("long").alias("output_rows"),
-        warnings.alias("warnings"),
+        F.concat(warnings, F.coalesce("skipped", F.array())).alias("warnings"),
         F.lit("GRCh38").alias("coordinate_build"),
     )

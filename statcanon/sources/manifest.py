@@ -243,6 +243,14 @@ def datasets(manifest: DataFrame, lookup: DataFrame, with_row_hash: bool = True,
     )
 
 
+def study_files(manifest: DataFrame) -> DataFrame:
+    """``path, dataset_id, study_id, declared_delimiter``: one row for each different manifest row, named by its hash."""
+    rows = manifest_rows(manifest).select("manifest_line", F.col("location").alias("path"), F.col("delimiter").alias("declared_delimiter"))
+    named = rows.join(row_hashes(manifest), "manifest_line").join(study_ids(manifest), "manifest_line")
+    return named.groupBy("row_hash").agg(F.min(F.struct("manifest_line", "path", "study_id", "declared_delimiter")).alias("m")).select(
+        "m.path", F.col("row_hash").alias("dataset_id"), "m.study_id", "m.declared_delimiter")
+
+
 # DuckDB SQL over the manifest table stating what the manifest jobs return; tests compare the jobs with it.
 BUILD_LABELS_SQL = r"""
 SELECT manifest_line,

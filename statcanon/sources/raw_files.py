@@ -97,9 +97,8 @@ def detect_layout(lines: DataFrame) -> DataFrame:
 def table_headers(layout: DataFrame, delimiters: DataFrame | None = None) -> DataFrame:
     """One row per table file: ``path, delimiter, header_line_no, names`` (header names without leading '#').
 
-    ``delimiters`` may give ``(path, delimiter)`` overrides.  An override is used
-    only when it splits the header into more than one name; otherwise detection
-    stands, so a mistyped declaration cannot turn a file into one column.
+    ``delimiters`` may give ``(path, delimiter)`` overrides, which win over the detected delimiter even if they
+    don't split the header.
     """
     tables = layout.filter(F.col("format") == "table").select("path", "delimiter", "header_line_no", "header_text")
     if delimiters is not None:
@@ -107,10 +106,7 @@ def table_headers(layout: DataFrame, delimiters: DataFrame | None = None) -> Dat
             F.col("declared").isNotNull()
         ).groupBy("path").agg(F.first("declared").alias("declared"))
         tables = tables.join(overrides, "path", "left")
-        useful = F.size(split_fields(F.col("header_text"), F.col("declared"))) > 1
-        tables = tables.withColumn(
-            "delimiter", F.when(F.col("declared").isNotNull() & useful, F.col("declared")).otherwise(F.col("delimiter"))
-        ).drop("declared")
+        tables = tables.withColumn("delimiter", F.coalesce("declared", "delimiter")).drop("declared")
     names = F.transform(split_fields("header_text", "delimiter"), lambda c: F.regexp_replace(c, r"^#+", ""))
     return tables.select("path", "delimiter", "header_line_no", F.when(F.col("header_text").isNotNull(), names).alias("names"))
 

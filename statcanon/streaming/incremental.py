@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statcanon.operators.study_settings import StudySettings
 from statcanon.plans import standardise as std
 from statcanon.session import saved
 from statcanon.plans import vcf_output as vcfout
@@ -49,14 +50,14 @@ def output_paths(report: DataFrame, out_root: str) -> DataFrame:
     )
 
 
-def plan_run(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclusion_keys: DataFrame | None,
-             ledger: DataFrame, exclusions: list[tuple[str, str]] | None = None, only_study: str | None = None,
+def plan_run(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given: StudySettings | None,
+             ledger: DataFrame, only_study: str | None = None,
              force: bool = False, row_limit: int = 0, out_root: str = "results") -> IncrementalRun:
     """Decide what runs, standardise it, and merge its results into the ledger (nothing is written)."""
     statuses = led.pending(manifest, ledger, only_study=only_study, force=force, row_limit=row_limit)
     to_run = statuses.filter(F.col("status") == "to_run").select("manifest_line")
     chosen = saved(manifest.join(to_run, "manifest_line", "left_semi"))
-    result = std.standardise(lines, chosen, lookup, exclusion_keys, std.StandardiseOptions(exclusions=exclusions or []))
+    result = std.standardise(lines, chosen, lookup, given)
     paths = output_paths(result.report, out_root)
     results = paths.select(
         "row_hash", "study_id", "output_id", F.col("path").alias("gwas_location"), "standard_vcf", "standard_index",
@@ -69,12 +70,12 @@ def plan_run(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, exclusion
 
 
 def run(spark: SparkSession, lines: DataFrame, manifest: DataFrame, lookup: DataFrame,
-        exclusion_keys: DataFrame | None, ledger: DataFrame, out_root: str, ledger_out: str,
+        given: StudySettings | None, ledger: DataFrame, out_root: str, ledger_out: str,
         again: bool = False, **kwargs) -> IncrementalRun:
     """``plan_run`` and write its outputs under ``out_root`` and the new ledger to ``ledger_out``.
 
     ``again`` lets a repeated attempt replace the snapshot that an earlier one may have begun."""
-    r = plan_run(lines, manifest, lookup, exclusion_keys, ledger, out_root=out_root, **kwargs)
+    r = plan_run(lines, manifest, lookup, given, ledger, out_root=out_root, **kwargs)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (r.table.repartitionByRange("dataset_id", "CHR", "POS38").sortWithinPartitions("dataset_id", "CHR", "POS38")
      .write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out_root.rstrip('/')}/canonical"))
@@ -89,7 +90,7 @@ def run(spark: SparkSession, lines: DataFrame, manifest: DataFrame, lookup: Data
 
 
 def stream_manifests(spark: SparkSession, manifest_dir: str, checkpoint_dir: str, lines: DataFrame,
-                     lookup: DataFrame, exclusion_keys: DataFrame | None, ledger_dir: str, out_root: str,
+                     lookup: DataFrame, given: StudySettings | None, ledger_dir: str, out_root: str,
                      schema: str | None = None):
     """Standardise the rows of every new manifest file in ``manifest_dir`` as it arrives.
 
@@ -109,7 +110,7 @@ def stream_manifests(spark: SparkSession, manifest_dir: str, checkpoint_dir: str
             return
         name = f"batch={batch_id:012d}"
         current = _latest_snapshot(spark, ledger_dir, before=name)
-        run(spark, lines, batch, lookup, exclusion_keys, current, out_root, f"{ledger_dir.rstrip('/')}/{name}", again=True)
+        run(spark, lines, batch, lookup, given, current, out_root, f"{ledger_dir.rstrip('/')}/{name}", again=True)
 
     return stream.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint_dir).start()
 

@@ -12,6 +12,7 @@ import os
 import pytest
 
 from statcanon.operators import association
+from statcanon.operators.study_settings import StudySettings
 from statcanon.plans import qc
 from statcanon.plans import standardise as std
 from statcanon.plans.vcf_output import render_vcf
@@ -52,6 +53,12 @@ def manifest_of(spark, rows):
                                   for k, (p, trait, pmid, build) in enumerate(rows, start=1)], MANIFEST)
 
 
+def settings_of(spark, rows):
+    """Rows of (study_id, section, name, value, how), in order."""
+    return spark.createDataFrame([(s, i, *rest) for i, (s, *rest) in enumerate(rows, start=1)],
+                                 "study_id string, ord bigint, section string, name string, value string, how string")
+
+
 @pytest.fixture(scope="module")
 def lookup(spark):
     return spark.createDataFrame(
@@ -116,9 +123,10 @@ def test_comparison_ranks_every_point(spark):
 
 def test_side_table_columns_can_be_bound(spark, lookup):
     lines = lines_of(spark, {"in/named.tsv": ["MarkerName\tEA\tOA\tBETA\tSE\tP", "kx\tA\tG\t0.3\t0.03\t0.4", "ky\tC\tT\t0.5\t0.02\t0.6"]})
-    side = spark.createDataFrame([("kx", "7", 8800), ("ky", "9", 9900)], "MarkerName string, chr string, POS38 string")
+    side = spark.createDataFrame([("s", "kx", "7", 8800), ("s", "ky", "9", 9900)], "set_name string, key_value string, chr string, POS38 string")
+    settings = settings_of(spark, [("quill_2023_504", "join", "MarkerName", "s", None)])
     out = std.standardise(lines, manifest_of(spark, [("in/named.tsv", "Sleep", "504", None)]), lookup,
-                          options=std.StandardiseOptions(joins=[(side, "MarkerName", "MarkerName")]))
+                          StudySettings(settings, StudySettings.none(spark).exclusion_keys, side))
     assert {r["row_ord"]: (r["CHR"], r["POS38"]) for r in out.table.collect()} == {1: ("7", 8800), 2: ("9", 9900)}
 
 
