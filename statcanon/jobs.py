@@ -282,9 +282,15 @@ def restamp_existing_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("path", "out_line", "text")
 
 
-def export_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten flat columns of every GWAS-VCF record, first sample only."""
-    return vcfops.flat_records(_vcf_records(Tables(spark, tables_dir)))
+def export_flat(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten flat columns of every GWAS-VCF record, first sample only.
+
+    They are also written as tab-separated text, one folder for each file, below ``out_dir`` or else a new folder in
+    the session's shared one.
+    """
+    flat = vcfops.flat_records(_vcf_records(Tables(spark, tables_dir)))
+    vcfops.write_flat(flat, out_dir or f"{shared_folder(spark)}/flat-{uuid.uuid4().hex}")
+    return flat
 
 
 def audit_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:

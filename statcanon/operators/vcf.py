@@ -234,6 +234,15 @@ def audit(lines: DataFrame, layout: DataFrame) -> DataFrame:
     )
 
 
+def write_flat(flat: DataFrame, out_dir: str) -> None:
+    """Write flat records as tab-separated text with a header line and ``NA`` for null, in a folder for each ``path``.
+
+    A large file is written by several tasks; its parts in name order are its records in line order.
+    """
+    (flat.repartitionByRange("path", "line_no").sortWithinPartitions("path", "line_no").drop("line_no")
+     .write.partitionBy("path").options(sep="\t", header=True, nullValue="NA", emptyValue="").csv(out_dir))
+
+
 def flat_records(records: DataFrame) -> DataFrame:
     """The ten flat columns of each record with at least 10 fields, numbers from the first sample."""
     r = records.filter(F.col("n_fields") >= 10).select(

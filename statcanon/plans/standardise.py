@@ -53,6 +53,7 @@ class Standardised:
     rows: DataFrame       # all rows after the last step, with how each was placed and whether it is complete
     report: DataFrame     # one row per dataset
     settings_log: DataFrame   # one row per dataset and setting
+    datasets: DataFrame   # what the manifest says of each dataset, whatever its format
 
 
 def _role_facts(studies: BoundStudies) -> DataFrame:
@@ -131,13 +132,13 @@ def _copied(filled: DataFrame) -> DataFrame:
 
 
 def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given: StudySettings | None = None,
-                derive_oa: bool = False) -> Standardised:
+                derive_oa: bool = False, outputs: DataFrame | None = None) -> Standardised:
     """Standardise every table-format file named in the manifest (see the module docstring for the steps).
 
     ``given`` holds the settings of the studies; ``derive_oa`` derives OA from REF and ALT for every file that has
-    them, not only where OA is empty.
+    them, not only where OA is empty. ``outputs`` (row_hash, output_id) names the datasets, if they have names already.
     """
-    ds = saved(mf.datasets(manifest, lookup, every=True))
+    ds = saved(mf.datasets(manifest, lookup, every=True, outputs=outputs))
     studies = bind_studies(lines, ds, given, facts=FACTS)
     # A file may be named by several manifest rows; from here on ``path`` tells datasets apart, not files.
     labels = ds.select(
@@ -158,7 +159,7 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given:
 
     rows = c.withColumn("path", F.col("source_path"))
     table = rows.filter("complete").select(*CANONICAL_COLUMNS)
-    return Standardised(table=table, rows=rows, report=_report(c, ds, studies), settings_log=studies.settled.log)
+    return Standardised(table=table, rows=rows, report=_report(c, ds, studies), settings_log=studies.settled.log, datasets=ds)
 
 
 def _report(c: DataFrame, ds: DataFrame, studies: BoundStudies) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statcanon.functions.genome import chromosome_rank, normalise_chromosome, vcf_allele
 from statcanon.functions.numbers import format_g8, format_int_half_up, p_to_lp
-from statcanon.operators.ranking import bucketed_row_number
+from statcanon.operators.ranking import bucketed_row_number, numbered
 from statcanon.operators.vcf import _rounded_line
 from statcanon.sources.raw_files import raw_text
 
@@ -135,14 +135,10 @@ def header_lines(datasets: DataFrame, file_date: Column | None = None) -> DataFr
 def render_vcf(table: DataFrame, datasets: DataFrame) -> DataFrame:
     """``dataset_id, out_line, text``: full GWAS-VCF text per dataset, records in genomic order.
 
-    Records are ordered by chromosome rank, chromosome, POS38 and source row;
-    numbered per chromosome in parallel and offset past the header.
+    Records are ordered by chromosome rank, chromosome, POS38 and source row.
     """
     recs = record_lines(table.filter(F.col("POS38").isNotNull()))
-    ranked = bucketed_row_number(
-        recs, ["dataset_id"], [("chr_rank", True), ("chr_text", True)],
-        [F.col("POS38").asc(), F.col("row_ord").asc()], name="_pos",
-    )
+    ranked = numbered(recs, ["dataset_id"], ["chr_rank", "chr_text", "POS38", "row_ord"], "_pos")
     head = header_lines(datasets)
     n_head = len(MANAGED_KEYS) + len(INFO_FORMAT_LINES) + 5
     body = ranked.select("dataset_id", (F.col("_pos") + n_head).alias("out_line"), "text")

@@ -199,13 +199,14 @@ def build_labels(manifest: DataFrame) -> DataFrame:
     return check_columns(manifest).select("manifest_line", build_label("input_build").alias("build"))
 
 
-def datasets(manifest: DataFrame, lookup: DataFrame, with_row_hash: bool = True, every: bool = False) -> DataFrame:
+def datasets(manifest: DataFrame, lookup: DataFrame, with_row_hash: bool = True, every: bool = False,
+             outputs: DataFrame | None = None) -> DataFrame:
     """Everything the standardiser needs per file named by the manifest.
 
     One row per path (the first manifest row naming it) or, with ``every``, one
     row per dataset, so that a file named by several different rows gives
     several datasets; where their identifiers agree, the later ones get the row
-    hash added.  Columns: manifest fields trimmed, dataset keys, populations and
+    hash added.  ``outputs`` (row_hash, output_id) may name them instead.  Columns: manifest fields trimmed, dataset keys, populations and
     the declared build.  The row hash needs Python's JSON writer, so callers
     that do not need it can skip it.
     """
@@ -222,10 +223,14 @@ def datasets(manifest: DataFrame, lookup: DataFrame, with_row_hash: bool = True,
     builds = build_labels(manifest)
     first = rows.select("manifest_line", F.col("location").alias("path"))
     if every:
-        one = first.join(keys, "manifest_line").groupBy("row_hash", "dataset_id").agg(F.min(F.struct("manifest_line", "path")).alias("f"))
-        later = F.row_number().over(Window.partitionBy("dataset_id").orderBy("f.manifest_line")) > 1
-        named = one.select("f.*", F.when(later, F.concat_ws("_", "dataset_id", "row_hash")).otherwise(F.col("dataset_id")).alias("dataset_id"))
-        first, keys = named, keys.drop("dataset_id")
+        one = first.join(keys, "manifest_line").groupBy("row_hash", "study_id", "output_id").agg(F.min(F.struct("manifest_line", "path")).alias("f"))
+        if outputs is None:
+            later = F.row_number().over(Window.partitionBy("study_id", "output_id").orderBy("f.manifest_line")) > 1
+            one = one.withColumn("output_id", F.when(later, F.concat_ws("_", "output_id", "row_hash")).otherwise(F.col("output_id")))
+        else:
+            one = one.drop("output_id").join(outputs.select("row_hash", "output_id"), "row_hash")
+        first = one.select("f.*", "output_id", F.concat_ws("/", "study_id", "output_id").alias("dataset_id"))
+        keys = keys.drop("output_id", "dataset_id")
     else:
         first = first.groupBy("path").agg(F.min("manifest_line").alias("manifest_line"))
     fields = rows.select(

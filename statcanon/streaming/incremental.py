@@ -1,5 +1,7 @@
 """Incremental standardisation: only manifest rows that are new or changed since the ledger.
 
+Studies in tables are standardised; those in GWAS-VCF already are passed through with fresh headers.
+
 ``plan_run`` is pure: it decides what runs, standardises it and returns the
 results and the merged ledger as DataFrames.  ``run`` also writes them: the
 canonical table with dynamic partition overwrite (only the rerun datasets'
@@ -17,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcanon.operators.study_settings import StudySettings
+from statcanon.operators.ranking import numbered
 from statcanon.plans import standardise as std
 from statcanon.session import saved
 from statcanon.plans import vcf_output as vcfout
+from statcanon.plans.existing_vcf import pass_through
 from statcanon.streaming import ledger as led
 
 
@@ -27,6 +31,7 @@ from statcanon.streaming import ledger as led
 class IncrementalRun:
     statuses: DataFrame   # manifest_line, row_hash, study_id, status
     table: DataFrame      # canonical rows of the datasets that ran
+    text: DataFrame       # their GWAS-VCF text: dataset_id, out_line, text
     report: DataFrame     # QC rows of the datasets that ran
     results: DataFrame    # new ledger rows
     ledger: DataFrame     # ledger after the run
@@ -53,12 +58,19 @@ def output_paths(report: DataFrame, out_root: str) -> DataFrame:
 def plan_run(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given: StudySettings | None,
              ledger: DataFrame, only_study: str | None = None,
              force: bool = False, row_limit: int = 0, out_root: str = "results") -> IncrementalRun:
-    """Decide what runs, standardise it, and merge its results into the ledger (nothing is written)."""
+    """Decide what runs, standardise it, and merge its results into the ledger (no output is written).
+
+    ``manifest`` is the whole manifest, not only its new rows: it tells an edited row, which replaces its earlier
+    outputs, from a further row for the same file, which gets outputs of its own.
+    """
     statuses = led.pending(manifest, ledger, only_study=only_study, force=force, row_limit=row_limit)
     to_run = statuses.filter(F.col("status") == "to_run").select("manifest_line")
     chosen = saved(manifest.join(to_run, "manifest_line", "left_semi"))
-    result = std.standardise(lines, chosen, lookup, given)
-    paths = output_paths(result.report, out_root)
+    result = std.standardise(lines, chosen, lookup, given, outputs=saved(led.output_names(manifest, ledger)))
+    vcf = pass_through(lines, result.datasets)
+    report = saved(result.report.unionByName(vcf.report, allowMissingColumns=True))
+    text = vcfout.render_vcf(result.table, result.report.select("dataset_id", *vcfout.MANAGED_KEYS)).unionByName(vcf.text)
+    paths = output_paths(report, out_root)
     results = paths.select(
         "row_hash", "study_id", "output_id", F.col("path").alias("gwas_location"), "standard_vcf", "standard_index",
         "metadata_json", "qc_json", "plot_tiff", F.current_timestamp().alias("updated_at"),
@@ -66,7 +78,7 @@ def plan_run(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given: St
     # A rerun dataset retires the ledger rows of its earlier versions.
     kept = ledger.join(results.select("study_id", "output_id"), ["study_id", "output_id"], "left_anti")
     merged = led.upsert(kept, results)
-    return IncrementalRun(statuses, result.table, result.report, results, merged)
+    return IncrementalRun(statuses, result.table.unionByName(vcf.table), text, report, results, merged)
 
 
 def run(spark: SparkSession, lines: DataFrame, manifest: DataFrame, lookup: DataFrame,
@@ -79,8 +91,7 @@ def run(spark: SparkSession, lines: DataFrame, manifest: DataFrame, lookup: Data
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (r.table.repartitionByRange("dataset_id", "CHR", "POS38").sortWithinPartitions("dataset_id", "CHR", "POS38")
      .write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out_root.rstrip('/')}/canonical"))
-    ds = r.report.select("dataset_id", *vcfout.MANAGED_KEYS)
-    vcfout.write_text_files(vcfout.render_vcf(r.table, ds), f"{out_root.rstrip('/')}/vcf")
+    vcfout.write_text_files(r.text, f"{out_root.rstrip('/')}/vcf")
     r.report.write.mode("overwrite").partitionBy("dataset_id").json(f"{out_root.rstrip('/')}/qc")
     about = r.report.select("dataset_id", "study_id", "output_id", "path", "phenotype", "ancestry", "sex", "PMID", "author", "year",
                             "row_hash", "population_used", "coordinate_build")
@@ -94,7 +105,7 @@ def stream_manifests(spark: SparkSession, manifest_dir: str, checkpoint_dir: str
                      schema: str | None = None):
     """Standardise the rows of every new manifest file in ``manifest_dir`` as it arrives.
 
-    Each micro-batch runs ``run`` against the newest ledger snapshot under
+    The files together are the manifest: a new file adds rows and leaves earlier ones as they are. Each micro-batch runs ``run`` against the newest ledger snapshot under
     ``ledger_dir`` (snapshots are named by batch id) and writes the next one.
     Returns the started streaming query.
     """
@@ -109,8 +120,11 @@ def stream_manifests(spark: SparkSession, manifest_dir: str, checkpoint_dir: str
         if batch.isEmpty():
             return
         name = f"batch={batch_id:012d}"
+        # Lines are numbered within each file; together they need an order of their own.
+        rows = spark.read.schema(batch.schema).parquet(manifest_dir).select("*", F.col("_metadata.file_path").alias("_file"))
+        whole = numbered(rows.withColumnRenamed("manifest_line", "_line"), [], ["_file", "_line"], "manifest_line").drop("_file", "_line")
         current = _latest_snapshot(spark, ledger_dir, before=name)
-        run(spark, lines, batch, lookup, given, current, out_root, f"{ledger_dir.rstrip('/')}/{name}", again=True)
+        run(spark, lines, whole, lookup, given, current, out_root, f"{ledger_dir.rstrip('/')}/{name}", again=True)
 
     return stream.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint_dir).start()
 

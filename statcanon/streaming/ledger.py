@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statcanon.functions.text import strip
-from statcanon.sources.manifest import manifest_rows, row_hashes, study_ids
+from statcanon.operators.ranking import numbered
+from statcanon.session import saved
+from statcanon.sources.manifest import manifest_rows, output_ids, row_hashes, study_ids
 
 LEDGER_COLUMNS = [
     "row_hash", "study_id", "output_id", "gwas_location", "standard_vcf", "standard_index",
@@ -62,6 +64,36 @@ def write_snapshot(ledger: DataFrame, out_dir: str, again: bool = False) -> None
     ledger.write.mode("overwrite" if again else "errorifexists").parquet(out_dir)
 
 
+def output_names(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``row_hash, output_id`` for every different manifest row, so that no two datasets share an output.
+
+    ``manifest`` is the whole manifest. A row with a complete result keeps its output. A new row first takes the
+    output of a result of its study and file whose own row is gone: it is that row, edited, and replaces it. Any other new row
+    is a further dataset of the file; it gets the file's plain output identifier if nobody has it, else one with its
+    row hash.
+    """
+    keys = row_hashes(manifest).join(study_ids(manifest), "manifest_line").join(output_ids(manifest), "manifest_line")
+    rows = saved(keys.groupBy("row_hash", "study_id", F.col("output_id").alias("base")).agg(F.min("manifest_line").alias("line")))
+    latest = ledger.filter(complete()).groupBy("row_hash").agg(F.max(F.struct("updated_at", "study_id", "output_id")).alias("l")).select(
+        F.col("row_hash").alias("held_by"), "l.study_id", "l.output_id")
+    of_file = (F.col("output_id") == F.col("base")) | (
+        F.col("output_id").startswith(F.concat("base", F.lit("_"))) & F.expr("substring(output_id, length(base) + 2)").rlike("^[0-9a-f]{16}$"))
+    held = latest.join(rows.select("study_id", "base").distinct(), "study_id").filter(of_file)
+    held = saved(held.join(rows.select(F.col("row_hash").alias("held_by"), F.lit(True).alias("wanted")), "held_by", "left"))
+    own = held.filter("wanted").select(F.col("held_by").alias("row_hash"), "output_id")
+
+    file = ["study_id", "base"]
+    def placed(df: DataFrame, order: str) -> DataFrame:
+        return df.withColumn("place", F.row_number().over(Window.partitionBy(*file).orderBy(order)))
+
+    free = placed(held.filter("wanted is null").select(*file, "output_id").distinct(), "output_id")
+    new = placed(rows.join(own, "row_hash", "left_anti"), "line").join(free, [*file, "place"], "left")
+    plain_taken = held.filter("output_id = base").select(*file, F.lit(True).alias("taken")).distinct()
+    further = F.row_number().over(Window.partitionBy(*file, F.col("output_id").isNull()).orderBy("line")) > 1
+    plain = F.when(further | F.col("taken").isNotNull(), F.concat_ws("_", "base", "row_hash")).otherwise(F.col("base"))
+    return own.union(new.join(plain_taken, file, "left").select("row_hash", F.coalesce("output_id", plain)))
+
+
 def pending(manifest: DataFrame, ledger: DataFrame, only_study: str | None = None, force: bool = False,
             row_limit: int = 0, with_plot: bool = False) -> DataFrame:
     """``manifest_line, row_hash, study_id, status`` for every manifest row with a location.
@@ -69,8 +101,7 @@ def pending(manifest: DataFrame, ledger: DataFrame, only_study: str | None = Non
     Status, in order of precedence: ``filtered`` (only_study is set and differs),
     ``skipped`` (a complete ledger row has the same hash, unless ``force``),
     then ``to_run`` for the first ``row_limit`` remaining rows in manifest order
-    (all when 0) and ``deferred`` for the rest.  The manifest is one row per
-    study file, so ordering it is a small, single-partition window.
+    (all when 0) and ``deferred`` for the rest.
     """
     rows = manifest_rows(manifest).select("manifest_line")
     keys = rows.join(row_hashes(manifest), "manifest_line").join(study_ids(manifest), "manifest_line")
@@ -79,9 +110,10 @@ def pending(manifest: DataFrame, ledger: DataFrame, only_study: str | None = Non
     filtered = F.lit(False) if only_study is None else (F.col("study_id") != F.lit(only_study))
     skipped = F.lit(False) if force else F.col("done")
     x = x.withColumn("_state", F.when(filtered, F.lit("filtered")).when(skipped, F.lit("skipped")))
-    order = Window.partitionBy(F.col("_state").isNull()).orderBy("manifest_line")
-    x = x.withColumn("_n", F.row_number().over(order))
-    within = F.lit(True) if row_limit <= 0 else (F.col("_n") <= row_limit)
+    within = F.lit(True)
+    if row_limit > 0:
+        x = numbered(x.withColumn("_open", F.col("_state").isNull()), ["_open"], ["manifest_line"], "_n")
+        within = F.col("_n") <= row_limit
     status = F.coalesce(F.col("_state"), F.when(within, F.lit("to_run")).otherwise(F.lit("deferred")))
     return x.select("manifest_line", "row_hash", "study_id", status.alias("status"))
 

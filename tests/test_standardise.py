@@ -6,6 +6,8 @@ chromosome 4: rs(70+i) lies at 20000 + 700*i in hg19 and 150000 + 900*i in hg38,
 
 from __future__ import annotations
 
+import glob
+import gzip
 import math
 import os
 
@@ -157,3 +159,50 @@ def test_loci_combined_effects_and_reference_alleles(spark, lookup):
     kinds = {r.row_hash: r for r in association.reference_alleles(table, lookup).collect()}
     assert (kinds["h1"].same, kinds["h1"].swapped, kinds["h1"].flipped, kinds["h2"].unmatched) == (1, 1, 1, 1)
     assert math.isclose(kinds["h1"].eaf_gap, (0.1 + 0.6) / 2)
+
+
+VCF = ["##fileformat=VCFv4.2", "##PMID=0", "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tA",
+       f"4\t{hg38(1)}\trs71\tC\tT\t.\tPASS\tPOS19={hg19(1)};SNPID=x\tES:SE:LP:AF:SS\t0.5:0.1:2:0.2:99.5", "4\t.\trs72\tC\tT\t.\tPASS\t.\tES:SE:LP\t1:1:1"]
+
+
+def test_rows_that_arrive_later_leave_other_datasets_alone(spark, lookup, tmp_path):
+    """One file named by two rows in two runs, then one of them edited; a GWAS-VCF study comes along."""
+    lines = lines_of(spark, {"in/log.tsv": LOG_ONLY, "in/done.vcf": VCF})
+    first = [("in/log.tsv", "Sleep", "503", "GRCh38"), ("in/done.vcf", "Pain", "505", None)]
+    second = [*first, ("in/log.tsv", "Naps", "503", "GRCh38")]
+    edited = [("in/log.tsv", "Deep sleep", "503", "GRCh38"), *second[1:]]
+    ledger_now = spark.createDataFrame([], ", ".join(f"{c} {'timestamp' if c == 'updated_at' else 'string'}" for c in ledger.LEDGER_COLUMNS))
+    seen = []
+    for i, rows in enumerate([first, second, second, edited]):
+        ran = incremental.run(spark, lines, manifest_of(spark, rows), lookup, None, ledger_now, str(tmp_path / "out"), str(tmp_path / f"ledger{i}"))
+        ledger_now = spark.read.parquet(str(tmp_path / f"ledger{i}"))
+        table = spark.read.parquet(str(tmp_path / "out/canonical"))
+        seen.append((ran.statuses.filter("status = 'to_run'").count(), {(r.phenotype, r.n) for r in table.groupBy("phenotype").agg({"*": "count"}).toDF("phenotype", "n").collect()}))
+        assert ledger_now.count() == len(rows)
+    assert seen == [(2, {("Sleep", 1), ("Pain", 1)}), (1, {("Sleep", 1), ("Pain", 1), ("Naps", 1)}), (0, {("Sleep", 1), ("Pain", 1), ("Naps", 1)}),
+                    (1, {("Deep sleep", 1), ("Pain", 1), ("Naps", 1)})]
+    pain = table.filter("phenotype = 'Pain'").first()
+    assert (pain.CHR, pain.POS38, pain.POS19, pain.EA, pain.OA, pain.BETA, pain.LP, pain.N) == ("4", hg38(1), hg19(1), "T", "C", 0.5, 2.0, 100)
+    folder = ledger_now.filter("gwas_location = 'in/done.vcf'").first().standard_vcf
+    text = [x for part in sorted(glob.glob(f"{folder}/part-*")) for x in gzip.open(part, "rt").read().splitlines()]
+    assert text[1:6] == ["##study_id=quill_2023_505", "##phenotype=Pain", "##ancestry=all", "##sex=", "##PMID=505"] and text[7].endswith(":100")
+
+
+def test_a_row_limit_takes_the_first_open_rows(spark):
+    manifest = manifest_of(spark, [(f"f{i}", "Sleep", str(500 + i % 2), None) for i in range(9)])
+    empty = spark.createDataFrame([], ", ".join(f"{c} {'timestamp' if c == 'updated_at' else 'string'}" for c in ledger.LEDGER_COLUMNS))
+    found = {r.manifest_line: r.status for r in ledger.pending(manifest, empty, only_study="quill_2023_501", row_limit=3).collect()}
+    assert found == {**{i: "filtered" for i in (1, 3, 5, 7, 9)}, 2: "to_run", 4: "to_run", 6: "to_run", 8: "deferred"}
+
+
+def test_flat_text_reads_back(spark, tmp_path):
+    from statcanon.operators.vcf import flat_records, write_flat
+    from statcanon.sources.raw_files import detect_layout, scan_gwas_vcf
+
+    lines = lines_of(spark, {"in/done.vcf": VCF})
+    flat = flat_records(scan_gwas_vcf(lines, detect_layout(lines)))
+    write_flat(flat, str(tmp_path / "flat"))
+    back = spark.read.options(sep="\t", header=True, nullValue="NA").schema(flat.drop("line_no").schema).csv(str(tmp_path / "flat"))
+    rows = back.select(*flat.drop("line_no").columns).collect()
+    assert sorted(rows, key=str) == sorted(flat.drop("line_no").collect(), key=str) and len(rows) == 2
+    assert "NA" in [r.value for r in spark.read.text(str(tmp_path / "flat")).collect()][2].split("\t")
