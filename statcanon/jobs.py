@@ -28,6 +28,7 @@ from statcanon.plans import standardise as std
 from statcanon.plans import vcf_output as vcfout
 from statcanon.operators.study_settings import StudySettings
 from statcanon.plans.binding import bind_studies, bind_tables, cells_by_role
+from statcanon.plans.existing_vcf import pass_through
 from statcanon.session import shared_folder
 from statcanon.sources import manifest as mf
 from statcanon.sources import raw_files as rf
@@ -271,14 +272,10 @@ def round_vcf_sample_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vcfops.round_sample_sizes(t.sumstat_lines, rf.detect_layout(t.sumstat_lines))
 
 
-def _restamp_meta(t: Tables) -> DataFrame:
-    return mf.datasets(t.study_manifest, t.pop_lookup).select("path", *vcfout.MANAGED_KEYS)
-
-
 def restamp_existing_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest studies already in GWAS-VCF with fresh managed header lines and rounded sample sizes."""
     t = Tables(spark, tables_dir)
-    out = vcfout.restamp(t.sumstat_lines, rf.detect_layout(t.sumstat_lines), _restamp_meta(t))
+    out = vcfout.restamp(t.sumstat_lines, rf.detect_layout(t.sumstat_lines), mf.file_labels(t.study_manifest))
     return out.select("path", "out_line", "text")
 
 
@@ -363,12 +360,6 @@ def catalog_mirror_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.mirror_intake(t.study_manifest, t.archive_files, t.checksum_lines)
 
 
-def gzip_integrity(spark: SparkSession, tables_dir: str, mirror_root: str | None = None) -> DataFrame:
-    """Decompression test of every mirrored .gz file without a checksum (absent when the bytes are not mirrored)."""
-    t = Tables(spark, tables_dir)
-    return catalog.gzip_integrity(spark, t.archive_files, t.checksum_lines, mirror_root)
-
-
 # --- ledger --------------------------------------------------------------------------------------
 
 def upsert_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,12 +451,15 @@ def check_reference_alleles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return association.reference_alleles(_standardised(spark, tables_dir).table, Tables(spark, tables_dir).pop_lookup)
 
 
-def project_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bound columns of every table file projected onto the canonical schema, bad numbers as null."""
-    t = Tables(spark, tables_dir)
-    proj = colops.project_canonical(bind_tables(t.sumstat_lines).cells)
-    return proj.select("path", "line_no", "CHR", "POS", "POS19", "POS38", "SNP", "SNPID", "EA", "OA", "EAF", "BETA",
-                       "SE", "P", "LOG10P", "N")
+def project_canonical(spark: SparkSession, tables_dir: str, extras: list[str] | None = None) -> DataFrame:
+    """Bound columns of every table file projected onto the canonical schema, bad numbers as null.
+
+    ``extras`` maps the other source columns to their cells: the named ones, or all that fill no role.
+    """
+    tables = bind_tables(Tables(spark, tables_dir).sumstat_lines)
+    rows = tables.cells.join(colops.other_columns(tables.headers, tables.bound, extras), "path", "left")
+    return colops.project_canonical(rows).select("path", "line_no", "CHR", "POS", "POS19", "POS38", "SNP", "SNPID", "EA", "OA", "EAF", "BETA",
+                                                 "SE", "P", "LOG10P", "N", colops.carried("others").alias("extras"))
 
 
 def assign_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -514,13 +508,14 @@ def raw_qc_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qc_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """QQ and Manhattan data of the raw and standardised form of every dataset."""
+    """QQ and Manhattan data of the raw and standardised form of every dataset, GWAS-VCF studies included."""
     t = Tables(spark, tables_dir)
-    ds = mf.datasets(t.study_manifest, t.pop_lookup)
     s = _standardised(spark, tables_dir)
-    every = mf.datasets(t.study_manifest, t.pop_lookup, with_row_hash=False, every=True).select("path", "dataset_id")
-    raw = qcplan.raw_qc_points(t.sumstat_lines, ds, t.pop_lookup).join(every, "path")
-    return qcplan.compare(raw, qcplan.standardised_points(s.table))
+    vcf = pass_through(t.sumstat_lines, s.datasets)
+    raw = qcplan.raw_qc_points(t.sumstat_lines, mf.datasets(t.study_manifest, t.pop_lookup), t.pop_lookup)
+    raw_vcf = vcfops.filter_points(vcfops.qc_points(_vcf_records(t)))
+    points = raw.unionByName(raw_vcf).join(s.datasets.select("path", "dataset_id"), "path")
+    return qcplan.compare(points, qcplan.standardised_points(s.table.unionByName(vcf.table)))
 
 
 def incremental_standardise(spark: SparkSession, tables_dir: str) -> DataFrame:

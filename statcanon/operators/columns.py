@@ -140,6 +140,21 @@ def bound_cells(rows: DataFrame, wide: DataFrame, roles: list[str] | None = None
     return x.select(*rows.columns, *raw, *flags, *others)
 
 
+def other_columns(headers: DataFrame, bound: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """``path, others``: an array of (name, pos) of the named columns that a file has, or of all that fill no role."""
+    used = bound.filter("pos is not null").select("path", "pos").distinct()
+    columns = headers.select("path", F.posexplode("names").alias("pos", "name"))
+    columns = columns.join(used, ["path", "pos"], "left_anti") if names is None else columns.filter(F.col("name").isin(names))
+    # A name that a file repeats stands for its first column.
+    return columns.groupBy("path", "name").agg(F.min("pos").alias("pos")).groupBy("path").agg(F.collect_list(F.struct("name", "pos")).alias("others"))
+
+
+def carried(places: str, name: str = "name", cells: str = "cells") -> Column:
+    """The cells at an array of (name, pos) as a map by name."""
+    found = F.map_from_entries(F.transform(places, lambda p: F.struct(p[name], F.get(cells, p["pos"]))))
+    return F.coalesce(found, F.create_map().cast("map<string,string>"))
+
+
 def project_canonical(cells: DataFrame) -> DataFrame:
     """Typed canonical columns from bound raw cells; bad numbers become null.
 

@@ -55,10 +55,12 @@ def frequencies(genotypes: DataFrame, samples: DataFrame, variants: DataFrame) -
     ``called`` counts non-missing dosages; alt_freq = sum(dosage) / (2 called);
     maf = min(alt_freq, 1 - alt_freq).  Missing calls leave the denominator.
     """
-    g = genotypes.join(variants.select("variant_key"), "variant_key", "left_semi").join(samples, "sample_id")
-    agg = g.groupBy("population", "variant_key").agg(
-        F.count("alt_dosage").alias("called"), F.sum("alt_dosage").alias("alt_sum")
-    )
+    # Samples of the same populations are summed first, and the sums then count for each population: no call is doubled.
+    groups = samples.groupBy("sample_id").agg(F.sort_array(F.collect_set("population")).alias("populations"))
+    g = genotypes.join(variants.select("variant_key"), "variant_key", "left_semi").join(groups, "sample_id")
+    sums = g.groupBy("variant_key", "populations").agg(F.count("alt_dosage").alias("called"), F.sum("alt_dosage").alias("alt_sum"))
+    agg = sums.select("variant_key", F.explode("populations").alias("population"), "called", "alt_sum").groupBy("population", "variant_key").agg(
+        F.sum("called").alias("called"), F.sum("alt_sum").alias("alt_sum"))
     freq = F.try_divide(F.col("alt_sum").cast("double"), F.col("called") * 2.0)
     return agg.select(
         "population", "variant_key", F.col("called").cast("long").alias("called"),
@@ -107,11 +109,6 @@ def reference_lookup(samples: DataFrame, relatives: DataFrame, variants: DataFra
     )
 
 
-def write_lookup(lookup: DataFrame, out_dir: str) -> None:
-    """Write the lookup as Parquet partitioned by population, so readers prune to the one population they need."""
-    lookup.repartition("population").write.mode("overwrite").partitionBy("population").parquet(out_dir)
-
-
 # DuckDB SQL over the panel tables stating what the panel jobs return; tests compare the jobs with it.
 _SELECTED_SAMPLES_CTE = r"""
 kept AS (

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcanon.operators.columns import ROLE_ALIASES, alias_matches, binding_wide, bound_cells, column_values, resolve_columns
+from statcanon.operators.columns import ROLE_ALIASES, alias_matches, binding_wide, bound_cells, carried, column_values, resolve_columns
 from statcanon.operators.study_settings import SettledTables, StudySettings, settle
 from statcanon.session import saved
 from statcanon.sources.raw_files import detect_layout, scan_delimited, table_headers
@@ -69,9 +69,4 @@ def cells_by_role(studies: BoundStudies) -> DataFrame:
     roles = studies.bound.filter("pos is not null").groupBy("path").agg(F.collect_list(F.struct("role", "pos")).alias("roles"))
     rows = studies.settled.rows.filter("removed_by is null").withColumnRenamed("cells", "fields")
     rows = rows.join(roles, "path", "left").join(studies.settled.extras.withColumnRenamed("extras", "carried"), "path", "left")
-
-    def by(places: str, name: str):
-        found = F.map_from_entries(F.transform(places, lambda p: F.struct(p[name], F.get("fields", p["pos"]))))
-        return F.coalesce(found, F.create_map().cast("map<string,string>"))
-
-    return rows.select("path", "line_no", by("roles", "role").alias("cells"), by("carried", "name").alias("extras"))
+    return rows.select("path", "line_no", carried("roles", "role", "fields").alias("cells"), carried("carried", "name", "fields").alias("extras"))

@@ -32,7 +32,7 @@ from statcanon.functions.genome import clean_rsid, clean_snpid, extract_rsid, no
 from statcanon.functions.numbers import finite, lp_to_p, p_to_lp, parse_double, parse_whole, round_half_up
 from statcanon.functions.text import EMPTY_ID_TOKENS, is_empty_id, strip
 from statcanon.operators import reference as ref
-from statcanon.operators.columns import binding_wide, bound_cells
+from statcanon.operators.columns import binding_wide, bound_cells, carried
 from statcanon.operators.study_settings import StudySettings
 from statcanon.plans.binding import BoundStudies, bind_studies
 from statcanon.session import saved
@@ -81,7 +81,6 @@ def _typed(cells: DataFrame, derive_oa: bool) -> DataFrame:
     derived = (F.col("oa_rule") | F.lit(derive_oa)) & F.col("can_derive_oa")
     other = F.when(ea == ref_allele, alt).when(ea == alt, ref_allele).otherwise(F.upper("OA_raw"))
     extracted = F.coalesce(F.when(~is_empty_id("SNP_raw"), extract_rsid("SNP_raw")), F.when(~is_empty_id("SNPID_raw"), extract_rsid("SNPID_raw")))
-    carried = F.transform("extras", lambda e: F.struct(e["name"], F.get("cells", e["pos"])))
     return cells.select(
         "path", "line_no", F.col("line_no").alias("row_ord"),
         "source_path", "dataset_id", "study_id", "row_hash", "phenotype", "ancestry", "population", "declared_build",
@@ -98,7 +97,7 @@ def _typed(cells: DataFrame, derive_oa: bool) -> DataFrame:
         F.when(F.col("derive_p"), lp_to_p(log10p)).otherwise(p_in).alias("P"),
         F.when(F.col("derive_p"), finite(log10p) + F.lit(0.0)).otherwise(p_to_lp(p_in)).alias("LP"),
         F.upper("EA_raw").alias("EA"), F.when(derived, other).otherwise(F.upper("OA_raw")).alias("OA"),
-        F.coalesce(F.map_from_entries(carried), F.create_map().cast("map<string,string>")).alias("extras"),
+        carried("extras").alias("extras"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Spark session settings the jobs are tuned for, and lineage cutting.
+"""Spark session settings the jobs are tuned for, and intermediate tables.
 
 The jobs only use the DataFrame API, so any session works; these settings are
 the ones that matter at scale:
@@ -69,9 +69,3 @@ def saved(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder, so a lost executor never replays the whole plan."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -248,6 +248,15 @@ def datasets(manifest: DataFrame, lookup: DataFrame, with_row_hash: bool = True,
     )
 
 
+def file_labels(manifest: DataFrame) -> DataFrame:
+    """``path, study_id, phenotype, ancestry, sex, PMID`` of every location, from the first manifest row that names it."""
+    fields = ["phenotype", "ancestry", "sex", "PMID"]
+    rows = manifest_rows(manifest).select("manifest_line", "location", *[strip(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in fields])
+    named = rows.join(study_ids(manifest).select("manifest_line", "study_id"), "manifest_line")
+    return named.groupBy(F.col("location").alias("path")).agg(F.min(F.struct("manifest_line", "study_id", *fields)).alias("m")).select(
+        "path", "m.study_id", *[f"m.{c}" for c in fields])
+
+
 def study_files(manifest: DataFrame) -> DataFrame:
     """``path, dataset_id, study_id, declared_delimiter``: one row for each different manifest row, named by its hash."""
     rows = manifest_rows(manifest).select("manifest_line", F.col("location").alias("path"), F.col("delimiter").alias("declared_delimiter"))

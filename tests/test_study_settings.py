@@ -66,3 +66,14 @@ def test_numbers_of_ranges_equal_a_plain_window(spark):
         assert numbered(rows, [], ["id"], "n").filter("n = id + 1").count() == 5000
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_other_columns_are_carried(spark, tmp_path):
+    from statcanon import jobs
+
+    lines = [("x.tsv", i, row) for i, row in enumerate(["SNP\tP\tnote\tinfo", "rs1\t0.1\tfirst\t0.9", "rs2\tlow\tNA"])]
+    spark.createDataFrame(lines, "path string, line_no bigint, line string").write.parquet(str(tmp_path / "sumstat_lines.parquet"))
+    found = {r.line_no: r for r in jobs.project_canonical(spark, str(tmp_path)).collect()}
+    assert (found[1].SNP, found[1].P, found[1].extras) == ("rs1", 0.1, {"note": "first", "info": "0.9"})
+    assert (found[2].P, found[2].extras) == (None, {"note": None, "info": None})
+    assert [r.extras for r in jobs.project_canonical(spark, str(tmp_path), ["info", "absent"]).filter("line_no = 1").collect()] == [{"info": "0.9"}]
