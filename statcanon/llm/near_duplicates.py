@@ -7,7 +7,8 @@ a sparse region that is everyone with the prefix; in a dense one the neighbours
 prefix, so the depth of a comparison follows the density and no group is ever paired with itself.
 
 Where more documents share a prefix than are compared, such as pages with much common boilerplate, the orders alone
-would miss pairs. Those documents are also joined on their rarest shingles, which finds every pair among them.
+would miss pairs. There the search goes deeper, region by region: first to the most typical documents, which link most
+of a family at once, and then, for what is still apart, to all that share one of its rarest shingles.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from statcanon.llm.components import components
 from statcanon.llm.documents import document_key, sent_if_small
-from statcanon.llm.text_hashes import mixed, shingle_sets
+from statcanon.llm.text_hashes import blocks, mixed, shingle_sets
 from statcanon.session import saved
 from statcanon.sources.tables import read_table
 
@@ -135,8 +136,9 @@ def slot_counts(sets: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            shingles = np.frombuffer(b"".join(batch["set"]), np.uint64)
-            total += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+            for first, last in blocks(batch["set"].tolist()):
+                shingles = np.frombuffer(b"".join(batch["set"].iloc[first:last]), np.uint64)
+                total += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         yield pd.DataFrame({"slot": np.flatnonzero(total), "n": total[total > 0]})
 
     found = sets.select("set").mapInPandas(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
@@ -145,14 +147,14 @@ def slot_counts(sets: DataFrame) -> np.ndarray:
     return out
 
 
-def rare_pairs(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of ``nodes`` (node, group) of different groups, with all that are similar enough.
+def rare_shingles(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """For each of ``nodes``: ``n``, the size of its set, and ``rare``, the shingles by which any similar set can be found.
 
-    Two such sets share at least ``percent`` of either one. With the shingles of both in one order, they then share
+    Two similar sets share at least ``percent`` of either one. With the shingles of both in one order, they then share
     one of the first that are left over from that part and one more. Rare shingles come first, so few others do.
     """
     sets = saved(docs.join(sent_if_small(nodes, BROADCAST_ROWS), "node").dropDuplicates(["node"])
-                 .select("node", "group", packed_shingles("text").alias("set")))
+                 .select("node", packed_shingles("text").alias("set")))
     counts = slot_counts(sets)
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -164,8 +166,27 @@ def rare_pairs(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             out.append(shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]].view(np.int64))
         return pd.Series(out, dtype=object)
 
-    size = (F.octet_length("set") / 8).cast("long").alias("n")
-    keys = saved(sets.select("node", "group", size, F.posexplode(rarest("set")).alias("pos", "shingle")))
+    return saved(sets.select("node", (F.octet_length("set") / 8).cast("long").alias("n"), rarest("set").alias("rare")))
+
+
+def typical_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs of each node with the most typical one of its region, by ``keys`` (shingle, node, group, n, pos).
+
+    Documents made from one text differ from it by rare shingles of their own. So of all nodes with a shingle, the one
+    with the fewest rarer shingles is closest to that text, and to most others. Each node is paired with that one and
+    with the most typical of all other groups, whatever the size of the region.
+    """
+    place = F.struct("pos", "n", "node", "group")
+    first = keys.groupBy("shingle").agg(F.min(place).alias("hub"))
+    both = keys.join(first, "shingle")
+    second = both.where(F.col("group") != F.col("hub.group")).groupBy("shingle").agg(F.min(place).alias("hub"))
+    return (both.select("node", "group", "hub").union(keys.join(second, "shingle").select("node", "group", "hub"))
+            .where(F.col("group") != F.col("hub.group"))
+            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+
+
+def rare_pairs(keys: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of nodes of different groups, with all that are similar enough, by the same ``keys``."""
     a, b = (keys.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "group", "n", "pos")]) for x in "ab")
     # What both have from their first common shingle on must be enough for the similarity.
     enough = (100 + percent) * F.least(F.expr("n_a - pos_a"), F.expr("n_b - pos_b")) >= percent * F.expr("n_a + n_b")
@@ -191,8 +212,9 @@ def linked_groups(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked ``nodes`` (node, signature).
 
     A first pass compares only the closest neighbours, which joins most of each group. The second looks further but
-    only at documents of different groups: other links would change nothing. The last does the same for documents in
-    regions too crowded for that reach.
+    only at documents of different groups: other links would change nothing. Regions too crowded for that reach are
+    searched more deeply: every document there is compared with the most typical ones, until that joins no more
+    groups, and what is apart even then with all that share a rare shingle.
     """
     def grouped(links: DataFrame) -> DataFrame:
         return saved(nodes.join(links, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "signature"))
@@ -200,10 +222,27 @@ def linked_groups(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     links = linked_pairs(candidate_pairs(nodes.withColumn("group", F.col("node")), FIRST_REACH), nodes, docs, percent)
     links = links.union(linked_pairs(candidate_pairs(grouped(components(links)), REACH), nodes, docs, percent))
     found = components(links)
-    crowded = crowded_nodes(grouped(found), REACH)
+    crowded = crowded_nodes(grouped(found), REACH).select("node")
     if crowded.isEmpty():
         return found
-    return components(links.union(linked_pairs(rare_pairs(crowded, docs, percent), nodes, docs, percent)))
+    rare = rare_shingles(crowded, docs, percent)
+
+    def keys() -> DataFrame:
+        """The crowded nodes' rare shingles, with the groups found so far."""
+        groups = rare.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "n", "rare")
+        return saved(groups.select("node", "group", "n", F.posexplode("rare").alias("pos", "shingle")))
+
+    tried = None
+    while True:
+        pairs = typical_pairs(keys())
+        pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        new = linked_pairs(pairs, nodes, docs, percent)
+        if new.isEmpty():
+            break
+        tried = pairs if tried is None else tried.union(pairs)
+        links = links.union(new)
+        found = components(links)
+    return components(links.union(linked_pairs(rare_pairs(keys(), percent), nodes, docs, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

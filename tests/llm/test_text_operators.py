@@ -105,3 +105,24 @@ def test_near_duplicates_in_a_family_of_one_template(spark, size):
     assert [round(len(sets[0] & x) / len(sets[0] | x), 2) for x in sets[1:]] == [0.86, 0.8]
     out = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), percent=85)
     assert {r.doc_id: r.component_id for r in out.collect()} == {i: i % half for i, _ in rows}
+
+
+def test_compared_pairs_grow_with_a_family_not_its_square(spark, monkeypatch):
+    """Made-up copies of one text with two changed words each: alike enough to the text, but not to each other."""
+    compared, link = [], near_duplicates.linked_pairs
+    monkeypatch.setattr(near_duplicates, "linked_pairs", lambda pairs, *rest: compared.append(pairs.count()) or link(pairs, *rest))
+    sums = []
+    for size in (250, 1000):
+        draw = random.Random(size)
+        text = [f"w{draw.randrange(10**9)}" for _ in range(150)]
+        rows = [(0, " ".join(text))]
+        for i in range(1, size):
+            copy = list(text)
+            for at in draw.sample(range(5, 145), 2):
+                copy[at] = f"x{i}"
+            rows.append((i, " ".join(copy)))
+        compared.clear()
+        groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), percent=85)
+        assert groups.where("component_id = 0").count() == size
+        sums.append(sum(compared))
+    assert sums[1] < 6 * sums[0]
