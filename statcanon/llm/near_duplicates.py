@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statcanon.llm.components import components
-from statcanon.llm.documents import document_key, sent_if_small
+from statcanon.llm.documents import document_key, sent_if_small, small_batches
 from statcanon.llm.text_hashes import blocks, mixed, shingle_sets
 from statcanon.session import saved
 from statcanon.sources.tables import read_table
@@ -153,9 +153,10 @@ def rare_shingles(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     Two similar sets share at least ``percent`` of either one. With the shingles of both in one order, they then share
     one of the first that are left over from that part and one more. Rare shingles come first, so few others do.
     """
-    sets = saved(docs.join(sent_if_small(nodes, BROADCAST_ROWS), "node").dropDuplicates(["node"])
-                 .select("node", packed_shingles("text").alias("set")))
-    counts = slot_counts(sets)
+    with small_batches(docs.sparkSession):
+        sets = saved(docs.join(sent_if_small(nodes, BROADCAST_ROWS), "node").dropDuplicates(["node"])
+                     .select("node", packed_shingles("text").alias("set")))
+        counts = slot_counts(sets)
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def rarest(packed: pd.Series) -> pd.Series:
@@ -166,7 +167,8 @@ def rare_shingles(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             out.append(shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]].view(np.int64))
         return pd.Series(out, dtype=object)
 
-    return saved(sets.select("node", (F.octet_length("set") / 8).cast("long").alias("n"), rarest("set").alias("rare")))
+    with small_batches(docs.sparkSession):
+        return saved(sets.select("node", (F.octet_length("set") / 8).cast("long").alias("n"), rarest("set").alias("rare")))
 
 
 def typical_pairs(keys: DataFrame) -> DataFrame:
@@ -204,8 +206,9 @@ def linked_pairs(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, perce
     both = likely.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
     sizes = (F.octet_length("set_a") + F.octet_length("set_b")) / 8
-    return saved(both.withColumn("common", common("set_a", "set_b"))
-                 .where(100 * F.col("common") >= percent * (sizes - F.col("common"))).select("a", "b"))
+    with small_batches(docs.sparkSession):
+        return saved(both.withColumn("common", common("set_a", "set_b"))
+                     .where(100 * F.col("common") >= percent * (sizes - F.col("common"))).select("a", "b"))
 
 
 def linked_groups(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -255,7 +258,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc
     identifier belongs to its group but can't represent it; if nobody can, ``component_id`` is null and all are kept.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), document_key(F.col(doc_id), F.col(text)).alias("key"), described(text).alias("of"))
-    marked = saved(own.select("doc_id", "key", "of.*"))
+    with small_batches(docs.sparkSession):
+        marked = saved(own.select("doc_id", "key", "of.*"))
     nodes = saved(marked.where("digest is not null").groupBy("digest")
                   .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")).where("node is not null"))
     found = linked_groups(nodes.select("node", "signature"), docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")), percent)
