@@ -496,7 +496,8 @@ def fill_qc_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     ds = mf.datasets(t.study_manifest, t.pop_lookup)
     lines = t.sumstat_lines.join(ds.select("path"), "path", "left_semi")
-    pts = qcplan.raw_points(bind_tables(lines, roles=qcplan.QC_ROLES, by_header_only=True).cells)
+    delimiters = ds.select("path", F.col("declared_delimiter").alias("delimiter"))
+    pts = qcplan.raw_points(bind_tables(lines, delimiters, roles=qcplan.QC_ROLES, by_header_only=True).cells)
     pts = pts.join(ds.select("path", F.col("used").alias("population")), "path")
     return qcplan.fill_positions(pts, ref.dedupe_lookup(t.pop_lookup)).drop("population")
 

@@ -33,10 +33,11 @@ def exclude(rows: DataFrame, headers: DataFrame, exclusions: DataFrame, lists: l
     reported.  Returns the kept rows and ``path, list_order, list_name, key, removed, key_present`` per file and list.
     """
     if lists is None:
-        named = F.transform(exclusions.select(F.sort_array(F.collect_set("list_name"))).scalar(), lambda n: F.struct(n.alias("value"), F.lit(key).alias("name")))
+        every = exclusions.select(F.sort_array(F.collect_set("list_name"))).scalar()
+        rules = headers.select("path", F.posexplode(every).alias("ord", "value")).withColumn("name", F.lit(key))
     else:
         named = F.array(*[F.struct(F.lit(n).alias("value"), F.lit(k).alias("name")) for n, k in lists])
-    rules = headers.select("path", F.posexplode(named).alias("ord", "rule")).select("path", "ord", "rule.*")
+        rules = headers.select("path", F.posexplode(named).alias("ord", "rule")).select("path", "ord", "rule.*")
     marked, _ = mark_excluded(rows, headers, rules, exclusions)
     removed = marked.groupBy("path", F.col("removed_by").alias("ord")).agg(F.count(F.lit(1)).alias("removed"))
     report = rules.join(headers.select("path", "names"), "path").join(removed, ["path", "ord"], "left").select(

@@ -77,3 +77,14 @@ def test_other_columns_are_carried(spark, tmp_path):
     assert (found[1].SNP, found[1].P, found[1].extras) == ("rs1", 0.1, {"note": "first", "info": "0.9"})
     assert (found[2].P, found[2].extras) == (None, {"note": None, "info": None})
     assert [r.extras for r in jobs.project_canonical(spark, str(tmp_path), ["info", "absent"]).filter("line_no = 1").collect()] == [{"info": "0.9"}]
+
+
+def test_all_lists_apply_without_naming_them(spark):
+    from statcanon.operators.side_tables import exclude
+
+    rows = spark.createDataFrame([("f", i, [k]) for i, k in enumerate(["rs1", "rs2", "rs3", None])], "path string, line_no bigint, cells array<string>")
+    headers = spark.createDataFrame([("f", ["SNP"])], "path string, names array<string>")
+    keys = spark.createDataFrame([("b", "rs1"), ("a", "rs1"), ("b", "rs3")], "list_name string, key_value string")
+    kept, report = exclude(rows, headers, keys)
+    assert sorted(r.line_no for r in kept.collect()) == [1, 3]
+    assert {r.list_name: r.removed for r in report.collect()} == {"a": 1, "b": 1}
