@@ -31,8 +31,8 @@ from statcanon.sources.tables import read_table
 ORDERS, DEPTH = 24, 8
 #: Bytes of a signature that neighbours must share: four values of two bytes.
 SHARED = 8
-#: Neighbours after each document in an order: in a first pass, and in a second one for documents still apart.
-FIRST_REACH, REACH = 2, 8
+#: Neighbours after each document in an order with which it is compared.
+REACH = 2
 #: How far the share of equal signature values may lie below the threshold: five standard deviations of it.
 SLACK = 0.13
 #: Slots in which shingles are counted to tell rare ones from common ones.
@@ -214,16 +214,14 @@ def linked_pairs(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, perce
 def linked_groups(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked ``nodes`` (node, signature).
 
-    A first pass compares only the closest neighbours, which joins most of each group. The second looks further but
-    only at documents of different groups: other links would change nothing. Regions too crowded for that reach are
+    A first pass compares only the closest neighbours, which joins most of each group. Regions too crowded for that are
     searched more deeply: every document there is compared with the most typical ones, until that joins no more
     groups, and what is apart even then with all that share a rare shingle.
     """
     def grouped(links: DataFrame) -> DataFrame:
         return saved(nodes.join(links, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "signature"))
 
-    links = linked_pairs(candidate_pairs(nodes.withColumn("group", F.col("node")), FIRST_REACH), nodes, docs, percent)
-    links = links.union(linked_pairs(candidate_pairs(grouped(components(links)), REACH), nodes, docs, percent))
+    links = linked_pairs(candidate_pairs(nodes.withColumn("group", F.col("node")), REACH), nodes, docs, percent)
     found = components(links)
     crowded = crowded_nodes(grouped(found), REACH).select("node")
     if crowded.isEmpty():
