@@ -15,10 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statcanon.functions.genome import normalise_chromosome
 from statcanon.functions.numbers import parse_double, parse_whole
 from statcanon.operators import association, catalog
 from statcanon.operators import columns as colops
-from statcanon.operators import panel
+from statcanon.operators import liftover, panel
 from statcanon.operators import reference as ref
 from statcanon.operators import side_tables as sides
 from statcanon.operators import variants as var
@@ -29,7 +30,7 @@ from statcanon.plans import vcf_output as vcfout
 from statcanon.operators.study_settings import StudySettings
 from statcanon.plans.binding import bind_studies, bind_tables, cells_by_role
 from statcanon.plans.existing_vcf import pass_through
-from statcanon.session import shared_folder
+from statcanon.session import saved, shared_folder
 from statcanon.sources import manifest as mf
 from statcanon.sources import raw_files as rf
 from statcanon.sources.tables import Tables
@@ -451,6 +452,33 @@ def check_reference_alleles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return association.reference_alleles(_standardised(spark, tables_dir).table, Tables(spark, tables_dir).pop_lookup)
 
 
+def check_study_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genomic inflation of every standardised study, and how well its P-values agree with its effects."""
+    return association.study_statistics(_standardised(spark, tables_dir).table)
+
+
+def look_up_lead_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lead variant of every significant locus in each standardised study that has it."""
+    return association.lead_variants(_standardised(spark, tables_dir).table)
+
+
+def estimate_causal_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The effect of each studied trait on every other, with lead variants as instruments."""
+    return association.causal_effects(saved(look_up_lead_variants(spark, tables_dir)))
+
+
+def lift_to_hg38(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table row with an hg19 position moved to hg38 through aligned blocks, not by the lookup or a copy."""
+    placed = _standardised(spark, tables_dir).placed.withColumn("CHR", normalise_chromosome("CHR")).filter("CHR is not null and POS19 is not null")
+    lifted = liftover.lift(placed.select("row_hash", "line_no", "CHR", "POS19", "EA", "OA"), Tables(spark, tables_dir).chain_blocks)
+    return lifted.select("row_hash", "line_no", "CHR", "POS19", "CHR38", "POS38", "strand", "EA", "OA")
+
+
+def lift_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of each dataset the aligned blocks move to hg38, and how many they don't cover."""
+    return liftover.coverage(lift_to_hg38(spark, tables_dir), "row_hash")
+
+
 def project_canonical(spark: SparkSession, tables_dir: str, extras: list[str] | None = None) -> DataFrame:
     """Bound columns of every table file projected onto the canonical schema, bad numbers as null.
 

@@ -50,6 +50,7 @@ FACTS = ("POS38", "P", "OA")
 @dataclass
 class Standardised:
     table: DataFrame      # canonical rows, incomplete ones dropped
+    placed: DataFrame     # all rows with their generic positions placed, before the lookup fills anything
     rows: DataFrame       # all rows after the last step, with how each was placed and whether it is complete
     report: DataFrame     # one row per dataset
     settings_log: DataFrame   # one row per dataset and setting
@@ -149,7 +150,8 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given:
 
     undeclared = F.col("pos38_empty") & F.col("has_pos") & F.col("declared_build").isNull()
     matched = saved(ref.match_lookup(typed, ref.dedupe_lookup(lookup), by_source_id=undeclared))
-    filled = ref.without_matches(ref.recovered_from_source_id(ref.filled_from_rsid(_placed(matched))))
+    placed = _placed(matched)
+    filled = ref.without_matches(ref.recovered_from_source_id(ref.filled_from_rsid(placed)))
     c = _copied(filled).withColumn("CHR", normalise_chromosome("CHR"))
     complete = F.lit(True)
     for col in REQUIRED:
@@ -158,7 +160,7 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given:
 
     rows = c.withColumn("path", F.col("source_path"))
     table = rows.filter("complete").select(*CANONICAL_COLUMNS)
-    return Standardised(table=table, rows=rows, report=_report(c, ds, studies), settings_log=studies.settled.log, datasets=ds)
+    return Standardised(table=table, placed=placed, rows=rows, report=_report(c, ds, studies), settings_log=studies.settled.log, datasets=ds)
 
 
 def _report(c: DataFrame, ds: DataFrame, studies: BoundStudies) -> DataFrame:
