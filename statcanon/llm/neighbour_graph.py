@@ -22,8 +22,8 @@ from statcanon.sources.tables import read_table
 
 #: Neighbours of each node; nodes in a first block; rounds at most; share of new neighbours at which rounds end.
 DEGREE, BLOCK, ROUNDS, SETTLED = 24, 256, 8, 0.02
-#: Partners that a node learns of in one meeting.
-TOLD = 6
+#: Partners that a node learns of in one meeting, and those that it also learns of in its first block, however far they are.
+TOLD, STRANGERS = 6, 2
 #: Nodes that a search remembers, those it moves on from at once, and its moves at most.
 BEAM, STEP, MOVES = 240, 40, 6
 
@@ -55,6 +55,17 @@ def near(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.linalg.norm(decoded(a) - decoded(b), axis=1).astype(np.float32))
 
 
+def strangers(block: pd.DataFrame) -> pd.DataFrame:
+    """Each node of a first block with the next ones in a ring, so that the graph connects even small groups far apart."""
+    block = block.sort_values("node")
+    vectors, node = decoded(block["code"]), block["node"].to_numpy()
+    found = []
+    for step in range(1, min(STRANGERS, len(node) - 1) + 1):
+        distance = np.linalg.norm(vectors - np.roll(vectors, -step, axis=0), axis=1).astype(np.float32)
+        found.append(pd.DataFrame({"node": node, "other": np.roll(node, -step), "distance": distance}))
+    return pd.concat(found) if found else pd.DataFrame({"node": node[:0], "other": node[:0], "distance": np.zeros(0, np.float32)})
+
+
 def grouped_meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Partners that the members of each meeting learn of.
 
@@ -107,7 +118,9 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     blocks = nodes.count() // BLOCK + 1
     first = [nodes.select((F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(blocks)) * 2 + turn).alias("meeting"), "node", "code",
                           F.lit(True).alias("fresh"), F.lit(float("inf")).cast("float").alias("worst")) for turn in range(2)]
-    edges = saved(closest(meet(first[0].union(first[1])).distinct(), DEGREE, "node").withColumn("fresh", F.lit(True)))
+    ring = first[0].select("meeting", "node", "code").groupBy("meeting").applyInPandas(strangers, "node long, other long, distance float")
+    known = meet(first[0].union(first[1])).union(ring).groupBy("node", "other").agg(F.min("distance").alias("distance"))
+    edges = saved(closest(known, DEGREE, "node").withColumn("fresh", F.lit(True)))
     total = edges.count()
     for _ in range(ROUNDS):
         back = closest(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance", "fresh"), DEGREE, "node")

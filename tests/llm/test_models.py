@@ -46,3 +46,16 @@ def test_nearest_neighbours(spark):
         assert len(got) == 10 and q not in got
         hits += len(set(got) & set(best))
     assert hits >= 72
+
+
+def test_neighbours_in_small_groups_far_apart(spark):
+    """Groups of fewer vectors than are asked for: the rest has to come from other groups, and small tables give all they have."""
+    draw = np.random.default_rng(4)
+    for groups, size in ((2, 8), (30, 9), (1, 5)):
+        vectors = np.concatenate([draw.normal(size=(size, 6)) + 1000 * g for g in range(1, groups + 1)]).astype(np.float32)
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+        found = neighbour_graph.nearest(table, F.col("vec_id") % 5 == 0).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
+        assert len(found) == -(-len(vectors) // 5)
+        for r in found:
+            own = set(range(r.query_id // size * size, r.query_id // size * size + size)) - {r.query_id}
+            assert len(r.ids) == min(10, len(vectors) - 1) and own <= set(r.ids)
