@@ -8,6 +8,50 @@ from pyspark.sql import functions as F
 from statcanon.session import saved
 
 
+#: Strings, numbers, and all that stands between them in JSON text.
+JSON_TOKENS = r'"(?:[^"\\]|\\.)*"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[^"0-9-]+|.'
+#: Numbers from this many digits before or zeros after the decimal point on are written with an exponent.
+LONG_NUMBER, SMALL_NUMBER = 21, 6
+
+
+def canonical_number(token: Column) -> Column:
+    """A JSON number as text without any rounding; equal numbers give equal texts, such as 1, 1.0 and 10e-1."""
+    whole, fraction = F.regexp_extract(token, "^-?([0-9]+)", 1), F.regexp_extract(token, r"\.([0-9]+)", 1)
+    power = F.regexp_extract(token, "[eE]([+-]?[0-9]+)$", 1)
+    exponent = F.when(power == "", F.lit(0)).otherwise(power.try_cast("int"))
+
+    def written(x: Column) -> Column:
+        digits = F.regexp_replace(x["digits"], "0+$", "")
+        size, point = F.length(digits), F.length(x["digits"]) - x["places"] + x["exponent"]
+        plain = (F.when(point >= size, F.rpad(digits, point, "0"))
+                 .when(point > 0, F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, size)))
+                 .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)))
+        mantissa = F.when(size == 1, digits).otherwise(F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, F.lit(2), size)))
+        text = F.when((point <= LONG_NUMBER) & (point > -SMALL_NUMBER), plain).otherwise(F.concat(mantissa, F.lit("e"), (point - 1).cast("string")))
+        return (F.when(x["exponent"].isNull(), token).when(digits == "", F.lit("0"))
+                .otherwise(F.concat(F.when(token.startswith("-"), F.lit("-")).otherwise(F.lit("")), text)))
+
+    parts = F.struct(F.regexp_replace(F.concat(whole, fraction), "^0+", "").alias("digits"), F.length(fraction).alias("places"), exponent.alias("exponent"))
+    return F.get(F.transform(F.array(parts), written), F.lit(0))
+
+
+def canonical_json(text: Column) -> Column:
+    """JSON with sorted keys, no white space and canonical numbers of any length; null if malformed.
+
+    Spark's parser rounds long numbers, so they pass it as strings: until they are out again, a letter at the start of
+    every string tells numbers from others.
+    """
+    def tokens(json: Column) -> Column:
+        return F.regexp_extract_all(json, F.lit(f"(?s){JSON_TOKENS}"), F.lit(0))
+
+    marked = F.transform(tokens(text), lambda t: F.when(t.startswith('"'), F.concat(F.lit('"s'), F.substring(t, F.lit(2), F.length(t))))
+                         .when(t.rlike("^-?[0-9]"), F.concat(F.lit('"n'), canonical_number(t), F.lit('"'))).otherwise(t))
+    ordered = F.to_json(F.try_parse_json(F.array_join(marked, "")))
+    restored = F.transform(tokens(ordered), lambda t: F.when(t.startswith('"s'), F.concat(F.lit('"'), F.substring(t, F.lit(3), F.length(t))))
+                           .when(t.startswith('"n'), F.substring(t, F.lit(3), F.length(t) - 3)).otherwise(t))
+    return F.when(F.try_parse_json(text).isNotNull(), F.array_join(restored, ""))
+
+
 def call_depths(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``depth``: how many calls have to come before each one.
 
@@ -37,11 +81,11 @@ def link_calls(calls: DataFrame, results: DataFrame, fields: DataFrame) -> DataF
 
     Adds ``depth`` (sorting by it puts each call after those it needs), ``result_turn`` and ``content`` of the first
     result (null if none), ``valid`` (the arguments are JSON, have the required fields and only values of the right kind)
-    and ``json`` (keys sorted, no white space; null if malformed). Unknown tools aren't valid. Repeated calls each keep a row.
+    and ``json`` (keys sorted, no white space, equal numbers alike and never rounded; null if malformed). Unknown tools aren't valid. Repeated calls each keep a row.
     """
     first = results.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("result"))
     schema = fields.groupBy("name").agg(F.collect_set(F.struct("field", "kind", "required")).alias("fields"))
-    parsed = calls.withColumn("parsed", F.try_parse_json("arguments")).withColumn("json", F.to_json("parsed"))
+    parsed = calls.withColumn("parsed", F.try_parse_json("arguments")).withColumn("json", canonical_json(F.col("arguments")))
     parsed = parsed.withColumn("given", F.try_variant_get("parsed", "$", "map<string,variant>"))
 
     def fits(field: Column) -> Column:

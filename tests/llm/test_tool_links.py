@@ -1,6 +1,10 @@
 """Tool calls and results; all turns are made up for the test."""
 
-from statcanon.llm.tool_links import link_calls
+import json
+import random
+from decimal import Decimal
+
+from statcanon.llm.tool_links import canonical_json, link_calls
 
 
 def test_links_order_validation_and_json(spark):
@@ -14,3 +18,22 @@ def test_links_order_validation_and_json(spark):
     assert [out[c].depth for c in "abcdpq"] == [0, 1, 2, 0, None, None]
     assert [out[c].valid for c in "abcdpq"] == [True, False, False, False, True, False]
     assert (out["a"].json, out["a"].content, out["b"].content, out["c"].json) == ('{"x":1,"y":2}', "3", None, None)
+
+
+def test_canonical_json_keeps_every_digit(spark):
+    cases = {
+        "1": "1", "1e0": "1", "1.0": "1", "10e-1": "1", "-0.0": "0", "0e5": "0", "1200": "1200", "0.00120": "0.0012", "-12.50": "-12.5", "1e-9": "1e-9", "25e30": "2.5e31",
+        "1234567890123456789012345678901234567890.5": "1.2345678901234567890123456789012345678905e39",
+        '{"b": [1.0, "1.0", "s\\"n,1"], "a": {"n": null, "": true}}': '{"a":{"":true,"n":null},"b":[1,"1.0","s\\"n,1"]}',
+        "{1: 2}": None, "01": None, "1.": None, "[1 2]": None, "": None, '{"a"': None}
+    rows = spark.createDataFrame([(k,) for k in cases], "text string")
+    assert {r.text: r.json for r in rows.withColumn("json", canonical_json(rows.text)).collect()} == cases
+
+
+def test_canonical_numbers_equal_the_originals(spark):
+    draw = random.Random(8)
+    texts = [f"{draw.choice(['', '-'])}{draw.randint(0, 10 ** draw.randint(0, 45))}" + draw.choice(["", f".{draw.randint(0, 10**9)}", ".000"])
+             + draw.choice(["", f"e{draw.randint(-40, 40)}", "E+07"]) for _ in range(400)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in rows.withColumn("json", canonical_json(rows.text)).collect():
+        assert Decimal(r.json) == Decimal(r.text) and float(json.loads(r.json)) == float(r.text)
