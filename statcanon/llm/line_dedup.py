@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statcanon.llm.documents import ascii_lower, document_key, with_results
+from statcanon.llm.documents import ascii_lower, document_key
 from statcanon.session import saved
 from statcanon.sources.tables import read_table
 
+#: What is added to the documents; it replaces columns of these names.
+COUNTS = ["n_lines", "n_dropped"]
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -52,9 +54,11 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     results = (flags.select("key", F.size("lines").cast("long").alias("n_lines"), F.col("lines.drop").alias("drops"))
                .withColumn("n_dropped", F.size(F.filter("drops", lambda x: x)).cast("long"))
                .withColumn("drops", F.when(F.col("n_dropped") > 0, F.col("drops"))))
-    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda x, i: ~F.get(F.col("drops"), i)), "\n")
-    return (with_results(docs, key, results)
-            .withColumn(text, F.when(F.col("drops").isNull(), F.col(text)).otherwise(kept)).drop("drops"))
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.get(F.col("drops"), i)), "\n")
+    held = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"), key.alias("key")).join(results, "key", "left")
+    own = [F.when(F.col("drops").isNull(), F.col("text")).otherwise(kept).alias(c) if c == text else F.col("row")[c].alias(c)
+           for c in docs.columns if c not in COUNTS]
+    return held.select(*own, *COUNTS)
 
 
 def shared_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
