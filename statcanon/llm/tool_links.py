@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from statcanon.session import saved
 
 
-#: Strings, numbers, and all that stands between them in JSON text.
-JSON_TOKENS = r'"(?:[^"\\]|\\.)*"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[^"0-9-]+|.'
+#: Strings, numbers, and all that stands between them in JSON text. Strings are matched without going back: Java would
+#: recurse for each of their characters otherwise, and run out of stack on a long one.
+JSON_TOKENS = r'"(?:[^"\\]++|\\.)*+"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[^"0-9-]+|.'
 #: Numbers from this many digits before or zeros after the decimal point on are written with an exponent.
 LONG_NUMBER, SMALL_NUMBER = 21, 6
 
@@ -84,7 +85,8 @@ def link_calls(calls: DataFrame, results: DataFrame, fields: DataFrame) -> DataF
     and ``json`` (keys sorted, no white space, equal numbers alike and never rounded; null if malformed). Unknown tools aren't valid. Repeated calls each keep a row.
     """
     first = results.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("result"))
-    schema = fields.groupBy("name").agg(F.collect_set(F.struct("field", "kind", "required")).alias("fields"))
+    # Written first, so that Spark sees how few tools there are and doesn't send all calls of one to a single task.
+    schema = saved(fields.groupBy("name").agg(F.collect_set(F.struct("field", "kind", "required")).alias("fields")))
     parsed = calls.withColumn("parsed", F.try_parse_json("arguments")).withColumn("json", canonical_json(F.col("arguments")))
     parsed = parsed.withColumn("given", F.try_variant_get("parsed", "$", "map<string,variant>"))
 

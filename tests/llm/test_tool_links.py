@@ -37,3 +37,10 @@ def test_canonical_numbers_equal_the_originals(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
     for r in rows.withColumn("json", canonical_json(rows.text)).collect():
         assert Decimal(r.json) == Decimal(r.text) and float(json.loads(r.json)) == float(r.text)
+
+
+def test_canonical_json_of_long_strings(spark):
+    texts = ["word " * 40_000, "\\" * 30_000 + '"', 'say "1.0"\n' * 20_000]
+    rows = spark.createDataFrame([(i, json.dumps({"query": t, "limit": 1.0})) for i, t in enumerate(texts)], "i int, text string")
+    for r in rows.withColumn("json", canonical_json(rows.text)).collect():
+        assert json.loads(r.json) == {"query": texts[r.i], "limit": 1} and r.json.startswith('{"limit":1,')
