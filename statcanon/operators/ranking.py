@@ -33,8 +33,9 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str = "ra
     in_range = F.shiftright("_at", PARTITION_BITS)
     counts = placed.groupBy(*groups, in_range.alias("_range")).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*[F.col(g).alias(f"_k_{g}") for g in groups], "_range",
-                           (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_start"))
+    # Written, so that Spark sees how small they are and leaves the rows in their ranges.
+    starts = saved(counts.select(*[F.col(g).alias(f"_k_{g}") for g in groups], "_range",
+                                 (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_start")))
     same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in groups], in_range == F.col("_range"))
     return placed.join(starts, same).select(*df.columns, (F.col("_at") + F.col("_start") + 1).alias(name))
 
@@ -65,7 +66,7 @@ def bucketed_row_number(
     )
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
     keys = partition_cols + bucket_names
-    renamed = offsets.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_offset")
+    renamed = saved(offsets.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_offset"))
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
     x = df.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
     inner = Window.partitionBy(*keys).orderBy(*order_cols)

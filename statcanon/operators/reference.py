@@ -35,17 +35,11 @@ def dedupe_lookup(lookup: DataFrame) -> DataFrame:
     struct led by ``row_ord``, which Spark combines map-side.
     """
     snp = lookup_rsid_column(lookup)
-    base = lookup.select(
-        "population", "row_ord", F.col(snp).alias("SNP"), "SNPID", "CHR", "POS19", "POS38", "EAF"
-    )
-    payload = F.struct("row_ord", "SNP", "CHR", "POS19", "POS38", "EAF")
-    by_snp = base.filter(F.col("SNP").isNotNull()).groupBy("population", F.col("SNP").alias("key")).agg(
-        F.min(payload).alias("r")
-    ).withColumn("key_kind", F.lit("snp"))
-    by_snpid = base.filter(F.col("SNPID").isNotNull()).groupBy("population", F.col("SNPID").alias("key")).agg(
-        F.min(payload).alias("r")
-    ).withColumn("key_kind", F.lit("snpid"))
-    return by_snp.unionByName(by_snpid).select(
+    row = F.struct("row_ord", F.col(snp).alias("SNP"), "CHR", "POS19", "POS38", "EAF").alias("row")
+    # Both kinds are grouped together, so that the result is already dealt as match_lookup joins it.
+    by_snp, by_snpid = (lookup.filter(F.col(key).isNotNull()).select(F.lit(kind).alias("key_kind"), "population", F.col(key).alias("key"), row)
+                        for kind, key in (("snp", snp), ("snpid", "SNPID")))
+    return by_snp.unionByName(by_snpid).groupBy("key_kind", "population", "key").agg(F.min("row").alias("r")).select(
         "key_kind", "population", "key", "r.SNP", "r.CHR", "r.POS19", "r.POS38", "r.EAF", "r.row_ord"
     )
 
@@ -102,17 +96,27 @@ def _keyed_left_join(rows: DataFrame, side: DataFrame, row_pop: str, row_key: st
 LOOKUP_COLUMNS = ("CHR", "POS19", "POS38", "EAF")
 
 
-def match_lookup(rows: DataFrame, dedup: DataFrame, by_source_id: Column | None = None) -> DataFrame:
-    """``rows`` with the lookup rows of their rsID (``r1_*``) and of their source identifier (``r2_*``), null where none match.
+def match_lookup(rows: DataFrame, dedup: DataFrame) -> DataFrame:
+    """``rows`` with the lookup row (``match_*``) of their rsID or, where they have none, of their source identifier.
 
-    ``rows`` need ``population, SNP, SNPID``. The second match is looked for where there is no rsID, and where
-    ``by_source_id`` holds and the first found no POS19. Everything taken from the lookup comes from these two joins.
+    ``rows`` need ``path, line_no, population, SNP, SNPID``. A row has one key only, so all meet the lookup in one join.
     """
-    x = _keyed_left_join(rows, lookup_for(dedup, "snp", "r1_"), "population", "SNP", "r1_")
-    guard = F.col("SNP").isNull()
-    if by_source_id is not None:
-        guard = guard | (by_source_id & F.col("r1_POS19").isNull())
-    return _keyed_left_join(x, lookup_for(dedup, "snpid", "r2_"), "population", "SNPID", "r2_", guard=guard)
+    side = dedup.select(*[F.col(c).alias(f"match_{c}") for c in ("key_kind", "population", "key", "SNP", *LOOKUP_COLUMNS)])
+    key = F.when(F.col("population").isNotNull(), F.coalesce("SNP", "SNPID"))
+    x = rows.withColumns({"_kind": F.when(F.col("SNP").isNotNull(), F.lit("snp")).otherwise(F.lit("snpid")),
+                          "_jkey": F.coalesce(key, unmatched_key(["path", "line_no"]))})
+    same = (x["_kind"] == side["match_key_kind"]) & (x["population"] == side["match_population"]) & (x["_jkey"] == side["match_key"])
+    return x.join(side, same, "left").withColumn("matched", F.col("match_key").isNotNull()).drop(
+        "_kind", "_jkey", "match_key_kind", "match_population", "match_key")
+
+
+def by_kind(matched: DataFrame) -> DataFrame:
+    """The matches of :func:`match_lookup` by what found them: ``r1_*`` the rsID, ``r2_*`` the source identifier."""
+    named = F.col("SNP").isNotNull()
+    new = {f"r1_{c}": F.when(named, F.col(f"match_{c}")) for c in LOOKUP_COLUMNS}
+    new |= {f"r2_{c}": F.when(~named, F.col(f"match_{c}")) for c in ("SNP", *LOOKUP_COLUMNS)}
+    return matched.withColumns(new | {"r2_key": F.when(~named & F.col("matched"), F.col("SNPID"))}).drop(
+        "matched", *[f"match_{c}" for c in ("SNP", *LOOKUP_COLUMNS)])
 
 
 def without_matches(rows: DataFrame) -> DataFrame:
@@ -176,20 +180,24 @@ def build_vote(rows: DataFrame, dedup: DataFrame, sample_rows: int | None = None
     cand = rows.filter(F.col("POS").isNotNull())
     if sample_rows is not None:
         cand = head_rows(cand, "path", "line_no", sample_rows)
-    return votes_of(match_lookup(cand, dedup, by_source_id=F.lit(True)))
+    return votes_of(by_kind(match_lookup(cand, dedup)), dedup)
 
 
-def votes_of(matched: DataFrame) -> DataFrame:
+def votes_of(matched: DataFrame, dedup: DataFrame) -> DataFrame:
     """Per file: ``n, m19, m38, build`` of rows with a POS and their lookup matches.
 
+    Rows whose rsID leads to no POS19 are looked up again by source identifier; only they, and only what a vote needs.
     The winner needs strictly more matches and at least min(10, max(1, floor(n / 100))).
     """
-    first = F.col("r1_POS19").isNotNull()
-    pos19, pos38 = (F.when(first, F.col(f"r1_{c}")).otherwise(F.col(f"r2_{c}")) for c in ("POS19", "POS38"))
+    again = F.col("SNP").isNotNull() & F.col("r1_POS19").isNull()
+    positions = [F.coalesce(f"r1_{c}", f"r2_{c}").alias(c) for c in ("POS19", "POS38")]
+    second = matched.filter(again).select("path", "line_no", "population", "SNPID", "POS")
+    second = _keyed_left_join(second, lookup_for(dedup, "snpid", "r2_"), "population", "SNPID", "r2_")
+    matched = matched.filter(~again).select("path", "POS", *positions).union(second.select("path", "POS", "r2_POS19", "r2_POS38"))
     counts = matched.groupBy("path").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("POS") == pos19).alias("m19"),
-        F.count_if(F.col("POS") == pos38).alias("m38"),
+        F.count_if(F.col("POS") == F.col("POS19")).alias("m19"),
+        F.count_if(F.col("POS") == F.col("POS38")).alias("m38"),
     )
     t = F.least(F.lit(10), F.greatest(F.lit(1), F.floor(F.col("n") / 100)))
     build = F.when((F.col("m19") > F.col("m38")) & (F.col("m19") >= t), F.lit("hg19")).when(

@@ -65,6 +65,7 @@ def mark_excluded(rows: DataFrame, headers: DataFrame, rules: DataFrame, exclusi
     applied = (F.col("at") >= 0) & F.col("listed").isNotNull()
     slot = F.row_number().over(Window.partitionBy("path").orderBy("at"))
     by_column = placed.filter(applied).groupBy("path", "at").agg(F.collect_list(F.struct("ord", "value")).alias("rules")).withColumn("slot", slot)
+    by_column = saved(by_column)
     holders = exclusion_keys.filter(F.col("key_value").isNotNull()).groupBy(F.col("key_value").alias("_key")).agg(F.collect_set("list_name").alias("_lists"))
     holders = dealt_copies(holders, "_key")
     out = rows.withColumn("removed_by", F.lit(None).cast("bigint"))
@@ -99,7 +100,7 @@ def join_annotations(rows: DataFrame, headers: DataFrame, rules: DataFrame, anno
         now = now.select("path", "ord", "how", "set_name", applied.alias("applied"), F.when(applied, names).otherwise(F.array()).alias("added_columns"),
                                (F.array_position("names", F.col("name")) - 1).cast("int").alias("at"), F.size("names").alias("width"))
         log = log.union(now.select(*log.columns))
-        own = now.filter("applied").select("path", "ord", "how", "set_name", "at", "width")
+        own = saved(now.filter("applied").select("path", "ord", "how", "set_name", "at", "width"))
         x = rows.join(own, "path", "left").withColumn("_key", dealt_key(
             F.when(F.col("removed_by").isNull(), F.get("cells", "at")), ["path", "line_no"])).join(side, ["set_name", "_key"], "left")
         # Lines may be shorter or longer than their header; what is added starts where the header ends.
@@ -124,9 +125,13 @@ def settle(rows: DataFrame, headers: DataFrame, studies: DataFrame, given: Study
         "path", "ord", "section", "name", "value", F.lower("how").alias("how")))
     of = lambda section: rules.filter(F.col("section") == section).drop("section")
     excludes = of("exclude").withColumn("name", F.coalesce("name", F.lit(DEFAULT_KEY)))
-    marked, excluded = mark_excluded(rows.select("path", "line_no", "cells"), headers, excludes, given.exclusion_keys)
+    # The lists and sets are large. Only lines whose file has such a setting are sent to meet them.
+    concerned = saved(rules.filter(F.col("section").isin("exclude", "join")).select("path").distinct())
+    rows = rows.select("path", "line_no", "cells")
+    marked, excluded = mark_excluded(rows.join(concerned, "path", "left_semi"), headers, excludes, given.exclusion_keys)
     joined, wide, joins = join_annotations(marked, headers, of("join"), given.annotations)
-    joined = saved(joined)
+    others = rows.join(concerned, "path", "left_anti").withColumn("removed_by", F.lit(None).cast("bigint"))
+    joined = saved(joined.unionByName(others))
 
     names = wide.select("path", "names")
     columns = of("columns").join(names, "path").withColumn("applied", F.coalesce(F.array_contains("names", F.col("value")), F.lit(False)))

@@ -17,8 +17,9 @@ before:
 8. copy one build's positions into the other where a file has none at all;
 9. clean chromosomes, label rows with their dataset, drop incomplete rows.
 
-The lookup is genome-wide, so rows meet it once for each kind of key. The matches are written with the rows, and the
-build vote, the fills and the report are all read from there.
+The lookup is genome-wide, so rows meet it once, by the one key that counts for them. The matches are written with the
+rows, and the build vote, the fills and the report are all read from there. What is the same for a whole dataset stays in
+small tables, which are written before they are joined: Spark then knows their size and leaves the rows where they are.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ CANONICAL_COLUMNS = [
 ]
 #: Roles of which the plan needs to know whether their column holds values or numbers at all.
 FACTS = ("POS38", "P", "OA")
+#: What every row of a dataset shares: joined after the rows have met the lookup.
+SHARED = ("source_path", "dataset_id", "study_id", "row_hash", "phenotype", "ancestry", "declared_build", "pos38_empty", "has_pos", "derive_p")
 
 
 @dataclass
@@ -83,9 +86,7 @@ def _typed(cells: DataFrame, derive_oa: bool) -> DataFrame:
     other = F.when(ea == ref_allele, alt).when(ea == alt, ref_allele).otherwise(F.upper("OA_raw"))
     extracted = F.coalesce(F.when(~is_empty_id("SNP_raw"), extract_rsid("SNP_raw")), F.when(~is_empty_id("SNPID_raw"), extract_rsid("SNPID_raw")))
     return cells.select(
-        "path", "line_no", F.col("line_no").alias("row_ord"),
-        "source_path", "dataset_id", "study_id", "row_hash", "phenotype", "ancestry", "population", "declared_build",
-        "pos38_empty", "has_pos", "derive_p", derived.alias("derived_oa"),
+        "path", "line_no", "population", derived.alias("derived_oa"),
         # The empty spellings of an identifier mean no chromosome either.
         F.when(~F.lower(strip("CHR_raw")).isin([t for t in EMPTY_ID_TOKENS if t != "."]), F.col("CHR_raw")).alias("CHR"),
         parse_whole("POS_raw").alias("POS"), parse_whole("POS19_raw").alias("POS19"), parse_whole("POS38_raw").alias("POS38"),
@@ -102,12 +103,12 @@ def _typed(cells: DataFrame, derive_oa: bool) -> DataFrame:
     )
 
 
-def _placed(matched: DataFrame) -> DataFrame:
+def _placed(matched: DataFrame, dedup: DataFrame) -> DataFrame:
     """Step 5: generic positions placed by the declared build, else the vote of all rows, else hg38."""
     routed = F.col("pos38_empty") & F.col("has_pos")
     voters = matched.filter(routed & F.col("declared_build").isNull() & F.col("POS").isNotNull())
-    votes = ref.votes_of(voters).select(
-        "path", F.col("n").alias("vote_rows"), F.col("m19").alias("vote_m19"), F.col("m38").alias("vote_m38"), F.col("build").alias("voted_build"))
+    votes = saved(ref.votes_of(voters, dedup).select(
+        "path", F.col("n").alias("vote_rows"), F.col("m19").alias("vote_m19"), F.col("m38").alias("vote_m38"), F.col("build").alias("voted_build")))
     method = (F.when(~routed, F.lit(None).cast("string")).when(F.col("declared_build").isNotNull(), F.lit("configured"))
               .when(F.col("voted_build").isNotNull(), F.lit("reference_match")).otherwise(F.lit("default")))
     x = matched.join(votes, "path", "left").withColumns({
@@ -122,8 +123,8 @@ def _placed(matched: DataFrame) -> DataFrame:
 
 def _copied(filled: DataFrame) -> DataFrame:
     """Step 8: positions of one build taken for the other where a file has none at all after the fills."""
-    per_file = filled.groupBy("path").agg(F.count("POS38").alias("n38"), F.count("POS19").alias("n19")).select(
-        "path", ((F.col("n38") == 0) & (F.col("n19") > 0)).alias("copied_pos38"), ((F.col("n19") == 0) & (F.col("n38") > 0)).alias("copied_pos19"))
+    per_file = saved(filled.groupBy("path").agg(F.count("POS38").alias("n38"), F.count("POS19").alias("n19")).select(
+        "path", ((F.col("n38") == 0) & (F.col("n19") > 0)).alias("copied_pos38"), ((F.col("n19") == 0) & (F.col("n38") > 0)).alias("copied_pos19")))
     source = F.when(F.col("placed_POS38").isNull() & F.col("POS38").isNotNull(), F.lit("reference")).otherwise(F.col("pos38_source"))
     return filled.join(per_file, "path").withColumns({
         "pos38_source": F.when(F.col("copied_pos38") & F.col("POS19").isNotNull(), F.lit("copied")).otherwise(source),
@@ -148,9 +149,9 @@ def standardise(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given:
     kept = studies.settled.rows.filter("removed_by is null").drop("removed_by")
     typed = _typed(bound_cells(kept, per_file, own=True), derive_oa)
 
-    undeclared = F.col("pos38_empty") & F.col("has_pos") & F.col("declared_build").isNull()
-    matched = saved(ref.match_lookup(typed, ref.dedupe_lookup(lookup), by_source_id=undeclared))
-    placed = _placed(matched)
+    dedup = ref.dedupe_lookup(lookup)
+    matched = saved(ref.match_lookup(typed, dedup)).join(per_file.select("path", *SHARED), "path").withColumn("row_ord", F.col("line_no"))
+    placed = _placed(ref.by_kind(matched), dedup)
     filled = ref.without_matches(ref.recovered_from_source_id(ref.filled_from_rsid(placed)))
     c = _copied(filled).withColumn("CHR", normalise_chromosome("CHR"))
     complete = F.lit(True)

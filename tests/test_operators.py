@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statcanon.operators import reference as ref
 from statcanon.operators import vcf as vcfops
-from statcanon.operators.ranking import bucketed_row_number
+from statcanon.operators.ranking import bucketed_row_number, numbered
 from statcanon.operators.side_tables import exclude
 from statcanon.plans.binding import bind_tables
 from statcanon.plans.vcf_output import restamp
@@ -197,3 +197,33 @@ def test_a_listed_missing_key_still_excludes(spark):
     keys = spark.createDataFrame([("l", "."), ("l", None)], "list_name string, key_value string")
     kept, report = exclude(rows, headers, keys, [("l", "SNP")])
     assert sorted(r.line_no for r in kept.collect()) == [1, 2] and report.first().removed == 2
+
+
+def test_group_numbers_leave_rows_where_they_are(spark):
+    """The starts of the ranges are few, so the rows must not be shuffled again to meet them."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        rows = spark.range(100_000).select((F.col("id") % 2).alias("g"), F.xxhash64("id").alias("v"))
+        out = numbered(rows, ["g"], ["v"], "n")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert out.groupBy("g").agg(F.min("n"), F.max("n"), F.countDistinct("n")).orderBy("g").collect() == [(0, 1, 50_000, 50_000), (1, 1, 50_000, 50_000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_rows_meet_the_lookup_in_one_join(spark):
+    lookup = spark.createDataFrame([
+        ("EUR", 0, "rs1", "1:5", "1", 10, 20, 0.1), ("EUR", 1, "rs2", "1:6", "1", None, 21, 0.2), ("EUR", 2, "rs3", "1:7", "1", 12, 22, 0.3)],
+        "population string, row_ord long, SNP string, SNPID string, CHR string, POS19 long, POS38 long, EAF double")
+    rows = spark.createDataFrame([
+        ("f", 1, "EUR", "rs1", "1:7", 10), ("f", 2, "EUR", None, "1:7", 12), ("f", 3, "EUR", "rs2", "1:7", 12), ("f", 4, "EUR", None, None, 1),
+        ("f", 5, None, "rs1", "1:5", 10)], "path string, line_no long, population string, SNP string, SNPID string, POS long")
+    dedup = ref.dedupe_lookup(lookup)
+    matched = ref.match_lookup(rows, dedup)
+    assert matched._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
+    out = {r.line_no: (r.r1_POS38, r.r2_POS38, r.r2_SNP) for r in ref.by_kind(matched).collect()}
+    assert out == {1: (20, None, None), 2: (None, 22, "rs3"), 3: (21, None, None), 4: (None, None, None), 5: (None, None, None)}
+    # The third row's rsID has no POS19, so its source identifier votes.
+    assert ref.build_vote(rows, dedup).collect() == [("f", 5, 3, 0, "hg19")]
