@@ -508,8 +508,10 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A dataset without any complete row has one row with that number only."""
     rows = _standardised(spark, tables_dir).rows
-    removed = rows.groupBy("dataset_id").agg(F.count_if(~F.col("complete")).alias("removed_rows"))
-    return removed.join(rows.filter("complete").select("dataset_id", "path", "row_ord", *std.REQUIRED), "dataset_id", "left")
+    counts = saved(rows.groupBy("dataset_id").agg(F.count_if(~F.col("complete")).alias("removed_rows"), F.count_if("complete").alias("_kept")))
+    removed = counts.select("dataset_id", "removed_rows")
+    kept = rows.filter("complete").join(removed, "dataset_id").select("dataset_id", "removed_rows", "path", "row_ord", *std.REQUIRED)
+    return kept.unionByName(counts.filter("_kept = 0").drop("_kept"), allowMissingColumns=True)
 
 
 def write_gwas_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -522,7 +524,7 @@ def write_gwas_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fill_qc_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw QC points of manifest table files with chromosome and position filled from the lookup."""
     t = Tables(spark, tables_dir)
-    ds = mf.datasets(t.study_manifest, t.pop_lookup)
+    ds = saved(mf.datasets(t.study_manifest, t.pop_lookup))
     lines = t.sumstat_lines.join(ds.select("path"), "path", "left_semi")
     delimiters = ds.select("path", F.col("declared_delimiter").alias("delimiter"))
     pts = qcplan.raw_points(bind_tables(lines, delimiters, roles=qcplan.QC_ROLES, by_header_only=True).cells)
