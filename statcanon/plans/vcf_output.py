@@ -15,6 +15,7 @@ from statcanon.functions.genome import chromosome_rank, normalise_chromosome, vc
 from statcanon.functions.numbers import format_g8, format_int_half_up, p_to_lp
 from statcanon.operators.ranking import bucketed_row_number, numbered
 from statcanon.operators.vcf import _rounded_line
+from statcanon.session import saved
 from statcanon.sources.raw_files import raw_text
 
 # Header lines managed per dataset, in the order they are written.
@@ -34,6 +35,8 @@ INFO_FORMAT_LINES = [
 ]
 SOURCE_NAME = "statcanon"
 LINE_BLOCK_BITS = 16
+#: What a record line is made of.
+RECORD_COLUMNS = ["dataset_id", "row_ord", "CHR", "POS38", "POS19", "SNP", "SNPID", "EA", "OA", "EAF", "eaf_source", "BETA", "SE", "P", "LP", "N"]
 
 
 def managed_lines(meta: DataFrame) -> DataFrame:
@@ -66,10 +69,10 @@ def restamp(lines: DataFrame, layout: DataFrame, meta: DataFrame) -> DataFrame:
     )
     kept = kept.withColumn("_blk", F.shiftright(F.col("line_no"), LINE_BLOCK_BITS))
     ranked = bucketed_row_number(kept, ["path"], [("_blk", True)], [F.col("line_no")], name="_pos").drop("_blk")
-    marks = ranked.groupBy("path").agg(
+    marks = saved(ranked.groupBy("path").agg(
         F.min(F.when(F.col("text").startswith("#CHROM"), F.col("_pos"))).alias("chrom_pos"),
         F.count(F.lit(1)).alias("n_kept"),
-    )
+    ))
     insert_at = F.coalesce(F.col("chrom_pos"), F.col("n_kept") + 1)
     body = ranked.join(marks, "path").select(
         "path",
@@ -88,8 +91,8 @@ def restamp(lines: DataFrame, layout: DataFrame, meta: DataFrame) -> DataFrame:
     return body.unionByName(fresh).unionByName(fresh_empty)
 
 
-def record_lines(table: DataFrame) -> DataFrame:
-    """``dataset_id, CHR_rank, CHR, POS38, row_ord, text``: one GWAS-VCF record line per canonical row.
+def record_lines(table: DataFrame, *others: str) -> DataFrame:
+    """``dataset_id, chr_rank, chr_text, POS38, row_ord, text`` and ``others``: one GWAS-VCF record line per canonical row.
 
     REF is the other allele and ALT the effect allele; INFO carries POS19,
     SNPID and EAF_SOURCE; FORMAT is ES:SE:LP:AF:SS with floats to 8
@@ -113,7 +116,7 @@ def record_lines(table: DataFrame) -> DataFrame:
     )
     return table.select(
         "dataset_id", chromosome_rank(chrom).alias("chr_rank"), chrom.alias("chr_text"), "POS38", "row_ord",
-        text.alias("text"),
+        text.alias("text"), *others,
     )
 
 
@@ -137,8 +140,10 @@ def render_vcf(table: DataFrame, datasets: DataFrame) -> DataFrame:
 
     Records are ordered by chromosome rank, chromosome, POS38 and source row.
     """
-    recs = record_lines(table.filter(F.col("POS38").isNotNull()))
-    ranked = numbered(recs, ["dataset_id"], ["chr_rank", "chr_text", "POS38", "row_ord"], "_pos")
+    chrom = F.coalesce(normalise_chromosome("CHR"), F.lit("."))
+    placed = table.filter(F.col("POS38").isNotNull()).select(*[c for c in RECORD_COLUMNS if c in table.columns], chromosome_rank(chrom).alias("chr_rank"), chrom.alias("chr_text"))
+    # Text is made once the rows are in order, as ordering them reads them twice.
+    ranked = record_lines(numbered(placed, ["dataset_id"], ["chr_rank", "chr_text", "POS38", "row_ord"], "_pos"), "_pos")
     head = header_lines(datasets)
     n_head = len(MANAGED_KEYS) + len(INFO_FORMAT_LINES) + 5
     body = ranked.select("dataset_id", (F.col("_pos") + n_head).alias("out_line"), "text")
