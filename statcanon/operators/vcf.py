@@ -15,6 +15,7 @@ from statcanon.functions.genome import chromosome_rank, clean_rsid, normalise_ch
 from statcanon.functions.numbers import finite, format_int_half_up, lp_to_p, parse_double
 from statcanon.functions.text import col_of, is_blank, let
 from statcanon.operators.ranking import bucketed_row_number
+from statcanon.session import saved
 from statcanon.sources.raw_files import format_field, info_field, raw_text
 
 # FORMAT keys a GWAS-VCF record must carry.
@@ -92,7 +93,7 @@ def qq_points(filtered: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFra
     """Observed against expected -log10 P per key, ranked by LP descending, with plot extents."""
     k = list(keys)
     pts = filtered.filter(F.col("qq") == 1).select(*k, "line_no", "LP")
-    stats = pts.groupBy(*k).agg(F.count(F.lit(1)).alias("n"), F.max("LP").alias("max_lp"))
+    stats = saved(pts.groupBy(*k).agg(F.count(F.lit(1)).alias("n"), F.max("LP").alias("max_lp")))
     ranked = _lp_rank(pts, keys=keys).join(stats, k)
     expected = F.lit(0.0) - F.log10((F.col("rank") - F.lit(0.5)) / F.col("n"))
     x_max = F.greatest(F.lit(0.0) - F.log10(F.lit(0.5) / F.col("n")), F.lit(1.0))
@@ -113,11 +114,11 @@ def manhattan_points(filtered: DataFrame, keys: tuple[str, ...] = ("path",)) ->
     per_chr = pts.groupBy(*k, "CHR").agg(F.max("POS").alias("max_pos"))
     order = Window.partitionBy(*k).orderBy(chromosome_rank("CHR"), F.col("CHR"))
     running = order.rowsBetween(Window.unboundedPreceding, -1)
-    per_chr = per_chr.select(
+    per_chr = saved(per_chr.select(
         *k, "CHR", "max_pos",
         F.coalesce(F.sum(F.col("max_pos") + F.lit(1_000_000)).over(running), F.lit(0)).alias("offset"),
         ((F.row_number().over(order) - 1) % 2).cast("int").alias("band"),
-    )
+    ))
     return pts.join(per_chr, [*k, "CHR"]).select(
         *k, "line_no", "CHR",
         (F.col("POS") + F.col("offset")).cast("long").alias("x"),

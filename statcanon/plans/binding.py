@@ -29,12 +29,12 @@ def bind_tables(lines: DataFrame, delimiters: DataFrame | None = None, roles: di
                 by_header_only: bool = False) -> BoundTables:
     """Scan every table-format file in ``lines`` and bind its columns to canonical roles."""
     roles = roles or ROLE_ALIASES
-    headers = table_headers(detect_layout(lines), delimiters)
+    headers = saved(table_headers(detect_layout(lines), delimiters))
     rows = scan_delimited(lines, headers)
     matches = alias_matches(headers, roles)
     values = None if by_header_only else column_values(rows, matches)
-    bound = resolve_columns(headers, matches, values, roles=roles)
-    return BoundTables(headers, rows, bound, bound_cells(rows, binding_wide(bound, list(roles)), list(roles)))
+    bound = saved(resolve_columns(headers, matches, values, roles=roles))
+    return BoundTables(headers, rows, bound, bound_cells(rows, saved(binding_wide(bound, list(roles))), list(roles)))
 
 
 @dataclass

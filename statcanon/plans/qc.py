@@ -52,9 +52,11 @@ def raw_points(cells: DataFrame) -> DataFrame:
 
 def fill_positions(points: DataFrame, dedup: DataFrame) -> DataFrame:
     """Fills missing CHR and POS of points (with ``population``) from the lookup: by rsID, then by SNPID where
-    no position was found.  The lookup position is POS38, else POS19."""
+    no position was found.  The lookup position is POS38, else POS19.  Only points that lack one of them meet the lookup."""
+    points = saved(points)
+    lacking = F.col("CHR").isNull() | F.col("POS").isNull()
     by_snp = ref.lookup_for(dedup, "snp", "q1_")
-    x = ref._keyed_left_join(points, by_snp, "population", "SNP", "q1_")
+    x = ref._keyed_left_join(points.filter(lacking), by_snp, "population", "SNP", "q1_")
     x = x.withColumn("_pos1", F.coalesce("q1_POS38", "q1_POS19"))
     by_snpid = ref.lookup_for(dedup, "snpid", "q2_")
     need = F.col("POS").isNull() & F.col("_pos1").isNull()
@@ -62,13 +64,14 @@ def fill_positions(points: DataFrame, dedup: DataFrame) -> DataFrame:
     pos_ref = F.coalesce(F.col("_pos1"), F.col("q2_POS38"), F.col("q2_POS19"))
     chr_ref = F.coalesce(F.col("q1_CHR"), F.col("q2_CHR"))
     out = x.withColumn("CHR", F.coalesce(F.col("CHR"), chr_ref)).withColumn("POS", F.coalesce(F.col("POS"), pos_ref))
-    return out.drop(*[c for c in out.columns if c.startswith("q1_") or c.startswith("q2_")], "_pos1")
+    return out.select(*points.columns).unionByName(points.filter(~lacking))
 
 
 def raw_qc_points(lines: DataFrame, datasets: DataFrame, lookup: DataFrame, cap: int | None = None) -> DataFrame:
     """``path, line_no, CHR, POS, LP, SNP, SNPID, qq, manhattan``: raw-stage points of every manifest table file,
     position-filled from the dataset's lookup population, filtered for plotting and, with ``cap``, thinned to as many
     per file."""
+    datasets = saved(datasets.select("path", "declared_delimiter", "used"))
     lines = lines.join(datasets.select("path"), "path", "left_semi")
     bound = bind_tables(lines, delimiters=datasets.select("path", F.col("declared_delimiter").alias("delimiter")),
                         roles=QC_ROLES, by_header_only=True)
