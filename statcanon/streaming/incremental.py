@@ -67,9 +67,10 @@ def plan_run(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given: St
     to_run = statuses.filter(F.col("status") == "to_run").select("manifest_line")
     chosen = saved(manifest.join(to_run, "manifest_line", "left_semi"))
     result = std.standardise(lines, chosen, lookup, given, outputs=saved(led.output_names(manifest, ledger)))
+    table = saved(result.table)  # it is written both as a table and as text
     vcf = pass_through(lines, result.datasets)
     report = saved(result.report.unionByName(vcf.report, allowMissingColumns=True))
-    text = vcfout.render_vcf(result.table, result.report.select("dataset_id", *vcfout.MANAGED_KEYS)).unionByName(vcf.text)
+    text = vcfout.render_vcf(table, result.report.select("dataset_id", *vcfout.MANAGED_KEYS)).unionByName(vcf.text)
     paths = output_paths(report, out_root)
     results = paths.select(
         "row_hash", "study_id", "output_id", F.col("path").alias("gwas_location"), "standard_vcf", "standard_index",
@@ -78,7 +79,7 @@ def plan_run(lines: DataFrame, manifest: DataFrame, lookup: DataFrame, given: St
     # A rerun dataset retires the ledger rows of its earlier versions.
     kept = ledger.join(results.select("study_id", "output_id"), ["study_id", "output_id"], "left_anti")
     merged = led.upsert(kept, results)
-    return IncrementalRun(statuses, result.table.unionByName(vcf.table), text, report, results, merged)
+    return IncrementalRun(statuses, table.unionByName(vcf.table), text, report, results, merged)
 
 
 def run(spark: SparkSession, lines: DataFrame, manifest: DataFrame, lookup: DataFrame,
