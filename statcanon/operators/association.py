@@ -165,7 +165,7 @@ def causal_effects(leads: DataFrame) -> DataFrame:
 
 def medians(values: DataFrame, groups: list[str], value: str) -> DataFrame:
     """The exact median of ``value`` in each group, of any size: rows are numbered by ranges, and the middle ones are read."""
-    counts = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    counts = saved(values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")))
     middle = numbered(values, groups, [value], "_rank").join(counts, groups).filter(F.abs(2 * F.col("_rank") - F.col("_n") - 1) <= 1)
     return middle.groupBy(*groups).agg(F.avg(value).alias(value))
 
