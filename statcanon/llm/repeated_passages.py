@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statcanon.llm.documents import document_key, sent_if_small
+from statcanon.llm.documents import document_key, sent_if_small, small_batches
 from statcanon.llm.text_hashes import blocks, inverse_powers, mixed, powers
 from statcanon.session import saved
 from statcanon.sources.tables import read_table
@@ -29,7 +29,7 @@ SORTED_TOGETHER = 50_000
 #: Documents with marks up to which the marks are sent to the executors rather than the texts shuffled.
 BROADCAST_ROWS = 500_000
 
-RUNS = T.ArrayType(T.StructType().add("anchor", "integer").add("first", "integer").add("last", "integer").add("key", "long").add("whole", "long"))
+RUNS = T.StructType().add("doc", "long").add("anchor", "integer").add("first", "integer").add("last", "integer").add("key", "long").add("whole", "long")
 PLACE_BITS = np.uint64(28)
 
 
@@ -95,16 +95,18 @@ def suffix_order(text: Hashed, starts: np.ndarray, lengths: np.ndarray) -> tuple
     return order, np.concatenate([[0], text.checked(starts[a], starts[b], text.common(starts[a], starts[b], limit))])
 
 
-def anchored(texts: list[str | None], length: int) -> Iterator[list[tuple[int, int, int, int, int]]]:
-    """For each text its anchors: place, first and last window that chose it, hashes of its string and of all of them."""
+def anchored(docs: np.ndarray, texts: list[str], length: int) -> Iterator[pd.DataFrame]:
+    """The anchors of each text: place, first and last window that chose it, hashes of its string and of all of them.
+
+    They come for a block of texts at a time, as columns, since a text has one for every few dozen bytes.
+    """
     reach = length - ANCHOR + 1
     for a, b in blocks(texts):
-        raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts[a:b]]
+        raw = [t.encode("utf-8", "surrogatepass") for t in texts[a:b]]
         text = Hashed(np.frombuffer(b"".join(raw), np.uint8))
         n = len(text.data)
         bounds = np.concatenate([[0], np.cumsum([len(x) for x in raw])])
         if n < length:
-            yield from ([] for _ in raw)
             continue
         strings = mixed(text.span(np.arange(n - ANCHOR + 1), ANCHOR))
         ranked = (strings >> PLACE_BITS << PLACE_BITS) | np.arange(len(strings), dtype=np.uint64)
@@ -115,17 +117,19 @@ def anchored(texts: list[str | None], length: int) -> Iterator[list[tuple[int, i
         behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
         windows = n - length + 1
         chosen = (np.minimum(behind[:windows], ahead[reach - 1 : reach - 1 + windows]) & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
+        found = []
         for i in range(len(raw)):
             start, end = int(bounds[i]), int(bounds[i + 1]) - length + 1
             if end <= start:
-                yield []
                 continue
             own = chosen[start:end]
             first = np.concatenate([[0], np.flatnonzero(np.diff(own)) + 1])
             last = np.concatenate([first[1:], [len(own)]]) - 1
             place = own[first] - start
             whole = mixed(text.span(first + start, last - first + length) + ((place - first) * length + last - first).astype(np.uint64))
-            yield list(zip(place.tolist(), first.tolist(), last.tolist(), strings[own[first]].view(np.int64).tolist(), whole.view(np.int64).tolist(), strict=True))
+            found.append((np.full(len(place), docs[a + i]), place, first, last, strings[own[first]].view(np.int64), whole.view(np.int64)))
+        if found:
+            yield pd.DataFrame(dict(zip(RUNS.names, map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
 def repeated_windows(contexts: pd.DataFrame, length: int) -> np.ndarray:
@@ -181,12 +185,12 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
 
     ``docs`` has ``doc``, a number that only copies of a text share, and ``text``.
     """
-    @F.pandas_udf(RUNS)
-    def anchors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([[dict(zip(RUNS.elementType.names, r, strict=True)) for r in runs] for runs in anchored(texts.tolist(), length)], dtype=object)
+    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield from anchored(batch["doc"].to_numpy(), batch["text"].tolist(), length)
 
-    runs = saved(docs.select("doc", F.explode_outer(anchors("text")).alias("run")).where("run is not null").select("doc", "run.*"))
+    with small_batches(docs.sparkSession):
+        runs = saved(docs.select("doc", "text").mapInPandas(anchors, RUNS))
     shared = saved(runs.groupBy("key").count().where("count > 1"))
     near = saved(runs.join(shared, "key"))
     same = saved(near.groupBy("key", "whole").agg(F.count("*").alias("equal"), F.min(F.struct("doc", "anchor")).alias("one")))
