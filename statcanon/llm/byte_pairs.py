@@ -184,7 +184,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", into: str
 def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", into: str = "decoded") -> DataFrame:
     """What ``decode(encode(docs))`` gives, by one Python worker a task instead of two.
 
-    Results leave the worker about a megabyte of text at a time, so that it never holds those of a whole batch.
+    Results leave the worker a block of texts at a time, so that it never holds those of a whole batch.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 

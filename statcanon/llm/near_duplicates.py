@@ -136,7 +136,7 @@ def slot_counts(sets: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for first, last in blocks(batch["set"].tolist()):
+            for first, last in blocks(batch["set"].tolist(), 4 * SLOTS):
                 shingles = np.frombuffer(b"".join(batch["set"].iloc[first:last]), np.uint64)
                 total += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         yield pd.DataFrame({"slot": np.flatnonzero(total), "n": total[total > 0]})

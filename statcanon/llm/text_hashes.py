@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
-BLOCK_BYTES = 1 << 20
+#: Characters handled at a time: array operations hold some hundred bytes for each.
+BLOCK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _powers = np.ones(1, np.uint64)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 import tiktoken
 
-from statcanon.llm import byte_pairs, decontamination, line_dedup, near_duplicates, repeated_passages
+from statcanon.llm import byte_pairs, decontamination, line_dedup, near_duplicates, repeated_passages, toxicity
 from statcanon.llm.text_hashes import shingle_sets
 
 
@@ -126,3 +127,22 @@ def test_compared_pairs_grow_with_a_family_not_its_square(spark, monkeypatch):
         assert groups.where("component_id = 0").count() == size
         sums.append(sum(compared))
     assert sums[1] < 6 * sums[0]
+
+
+def peak_megabytes(job) -> float:
+    tracemalloc.start()
+    try:
+        job()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("job", [
+    lambda texts: sum(len(x) for x in repeated_passages.anchored(np.arange(len(texts)), texts, 200)),
+    lambda texts: sum(1 for _ in toxicity.features(texts, np.arange(9, dtype=np.uint64))),
+], ids=["repeated_passages", "toxicity"])
+def test_workers_hold_little_besides_the_texts(job):
+    """Several workers share a machine, so what one needs must not grow with the texts that it gets at once."""
+    texts = [f"{i} " + "some words in a row " * 200 for i in range(1000)]
+    assert peak_megabytes(lambda: job(texts)) < 80
