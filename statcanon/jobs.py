@@ -385,7 +385,7 @@ def _study_settings(t: Tables) -> StudySettings:
 def apply_study_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every study's raw lines after its own exclusions and joins: cells by canonical role, and carried extras by column."""
     t = Tables(spark, tables_dir)
-    studies = bind_studies(t.sumstat_lines, mf.study_files(t.study_manifest), _study_settings(t))
+    studies = bind_studies(t.sumstat_lines, saved(mf.study_files(t.study_manifest)), _study_settings(t))
     return cells_by_role(studies).withColumnRenamed("path", "row_hash")
 
 

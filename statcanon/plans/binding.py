@@ -68,5 +68,5 @@ def cells_by_role(studies: BoundStudies) -> DataFrame:
     """``path, line_no, cells, extras`` of the lines that the settings leave: cells by bound role, and extras by column."""
     roles = studies.bound.filter("pos is not null").groupBy("path").agg(F.collect_list(F.struct("role", "pos")).alias("roles"))
     rows = studies.settled.rows.filter("removed_by is null").withColumnRenamed("cells", "fields")
-    rows = rows.join(roles, "path", "left").join(studies.settled.extras.withColumnRenamed("extras", "carried"), "path", "left")
+    rows = rows.join(saved(roles.join(studies.settled.extras.withColumnRenamed("extras", "carried"), "path", "full")), "path", "left")
     return rows.select("path", "line_no", carried("roles", "role", "fields").alias("cells"), carried("carried", "name", "fields").alias("extras"))

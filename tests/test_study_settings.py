@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from statcanon import jobs
 from statcanon.operators.ranking import numbered
 from statcanon.operators.study_settings import StudySettings
 from statcanon.plans.binding import bind_studies, cells_by_role
@@ -88,3 +89,21 @@ def test_all_lists_apply_without_naming_them(spark):
     kept, report = exclude(rows, headers, keys)
     assert sorted(r.line_no for r in kept.collect()) == [1, 3]
     assert {r.list_name: r.removed for r in report.collect()} == {"a": 1, "b": 1}
+
+
+def test_lines_stay_where_they_are_to_meet_their_datasets(spark, small_tables, monkeypatch):
+    """The datasets are few, and Spark has to know that before it reads the lines."""
+    plans = []
+
+    def seen(lines, datasets, given):
+        plans.append(lines.join(datasets, "path")._jdf.queryExecution().executedPlan().toString())
+        return bind_studies(lines, datasets, given)
+
+    monkeypatch.setattr(jobs, "bind_studies", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        plans.append(jobs.apply_study_settings(spark, small_tables)._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 2 and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
