@@ -20,7 +20,11 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text is split before merging, as published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+#: Bytes of a piece up to which it is merged together with others, and how many are at a time.
+SHORT, TOGETHER = 256, 4096
+#: The rank of pairs that don't merge.
+NO_RANK = np.iinfo(np.int32).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -82,47 +86,99 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class Merges:
+    """All pairs of tokens that merge, as arrays, to encode many short pieces at a time."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        #: Stands after the last part of a piece; no token has this id.
+        self.end = max(ranks.values()) + 1
+        pairs = sorted((ranks[t[:i]] * (self.end + 1) + ranks[t[i:]], rank) for t, rank in ranks.items()
+                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        self.keys = np.array([*(key for key, _ in pairs), np.iinfo(np.int64).max], np.int64)
+        self.ranks = np.array([*(rank for _, rank in pairs), NO_RANK], np.int32)
+        #: The ranks of all pairs of single bytes.
+        self.first = self.rank(self.single[:, None], self.single[None, :])
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of what pairs of tokens merge into."""
+        keys = left.astype(np.int64) * (self.end + 1) + right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.ranks[at], NO_RANK)
+
+    def merged(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids that ``merge`` gives for each piece. In each round every piece merges its next pair."""
+        lengths = np.array([len(p) for p in pieces])
+        column = np.arange(lengths.max() + 1)
+        parts = np.full((len(pieces), len(column)), self.end, np.int32)
+        raw = np.frombuffer(b"".join(pieces), np.uint8)
+        parts[column < lengths[:, None]] = self.single[raw]
+        ranks = np.full((len(pieces), len(column) - 1), NO_RANK, np.int32)
+        ranks[column[:-1] < lengths[:, None]] = np.append(self.first[raw[:-1], raw[1:]], NO_RANK)
+        ranks[np.arange(len(pieces)), lengths - 1] = NO_RANK
+        found, of = parts.copy(), np.arange(len(pieces))
+        while len(of):
+            at = ranks.argmin(axis=1)
+            least = ranks[np.arange(len(of)), at]
+            live = least < NO_RANK
+            if not live.all():
+                found[of[~live]] = parts[~live]
+                of, parts, ranks, at, least = (x[live] for x in (of, parts, ranks, at, least))
+            row = np.arange(len(of))
+            behind = column[:-1] > at[:, None]
+            np.copyto(parts[:, :-1], parts[:, 1:], where=behind)
+            np.copyto(ranks[:, :-1], ranks[:, 1:], where=behind[:, :-1])
+            parts[row, at] = least
+            ranks[row, at] = self.rank(least, parts[row, at + 1])
+            row, at, least = (x[at > 0] for x in (row, at, least))
+            ranks[row, at - 1] = self.rank(parts[row, at - 1], least)
+        kept = found != self.end
+        packed, stops = found[kept].astype("<u4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        return [packed[a:b] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
+
+
 class Encoder:
-    """Encodes texts with one vocabulary and remembers a bounded number of pieces and words."""
+    """Encodes texts with one vocabulary and remembers a bounded number of pieces."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes | None] = {}
+        self.merges = Merges(ranks)
+        self.known: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT).findall
 
-    def packed(self, text: str) -> bytes:
-        """The ids of a text, piece by piece."""
-        out = []
-        for piece in self.split(text):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                raw = piece.encode()
-                ids = np.array([self.ranks[raw]] if raw in self.ranks else merge(raw, self.ranks), "<u4").tobytes()
-                if len(piece) <= 100:
-                    if len(self.pieces) >= REMEMBERED:
-                        self.pieces.clear()
-                    self.pieces[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+    def learn(self, pieces: set[str]) -> None:
+        """Adds the packed ids of new pieces to the known ones."""
+        short = []
+        for piece in pieces:
+            raw = piece.encode()
+            if raw in self.ranks:
+                self.known[piece] = self.ranks[raw].to_bytes(4, "little")
+            elif len(raw) <= SHORT:
+                short.append(raw)
+            else:
+                self.known[piece] = np.array(merge(raw, self.ranks), "<u4").tobytes()
+        short.sort(key=len)
+        for i in range(0, len(short), TOGETHER):
+            some = short[i : i + TOGETHER]
+            self.known.update(zip(map(bytes.decode, some), self.merges.merged(some), strict=True))
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each whole text. Pieces that are new in any of them are encoded together."""
+        cut = [self.split(text) if text else [] for text in texts]
+        pieces = set().union(*cut)
+        new = pieces.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {piece: self.known[piece] for piece in pieces.difference(new)}
+        self.learn(new)
+        out = [b"".join(map(self.known.__getitem__, own)) for own in cut]
+        for piece in new:
+            if len(piece) > 100:
+                del self.known[piece]
+        return out
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text.
-
-        A single space between two other characters always starts a piece, so texts without longer white space around
-        spaces are put together from words with the space before them. Other texts are split as a whole.
-        """
-        if not text:
-            return b""
-        first, *words = text.split(" ")
-        known = self.words
-        for word in {*words}.difference(known):
-            if len(known) >= REMEMBERED:
-                known = self.words = {w: known[w] for w in words if w in known}
-            known[word] = self.packed(" " + word) if word and word == word.strip() else None
-        if first != first.rstrip() or None in (ids := [known[w] for w in words]):
-            return self.packed(text)
-        return self.packed(first) + b"".join(ids)
+        """The ids of a whole text."""
+        return self.encode_all([text])[0]
 
 
 _encoders: dict[int, Encoder] = {}
@@ -150,7 +206,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoder_of(shared.value)
         for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+            texts = texts.tolist()
+            yield pd.Series([x for a, b in blocks(texts) for x in encoder.encode_all(texts[a:b])], dtype=object)
 
     return docs.withColumn(into, ids(F.col(text)))
 
@@ -194,7 +251,7 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text: str = "tex
         for batch in batches:
             texts = batch.tolist()
             for first, last in blocks(texts):
-                packed = [encoder.encode(t) for t in texts[first:last]]
+                packed = encoder.encode_all(texts[first:last])
                 yield pd.DataFrame({"ids": packed, "decoded": [joined(x, tokens) for x in packed]}, dtype=object)
 
     own = F.struct(*[c for c in docs.columns if c not in (ids, into)]).alias("row")

@@ -34,6 +34,21 @@ def test_tokens_equal_the_reference_library(spark, docs):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == known.encode_ordinary(text)
 
 
+def test_rare_pieces_are_merged_together(monkeypatch):
+    """Made-up words that occur once, of several scripts and lengths: only the very long ones are merged on their own."""
+    alone, merge = [], byte_pairs.merge
+    monkeypatch.setattr(byte_pairs, "merge", lambda piece, ranks: alone.append(piece) or merge(piece, ranks))
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 500)
+    ranks, draw = byte_pairs.vocabulary(), random.Random(2)
+    known = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    word = lambda n: "".join(draw.choice("aeinorsté日本語ж") for _ in range(n))
+    texts = [" ".join(word(draw.randint(1, 60)) for _ in range(100)) for _ in range(20)] + [None, "", word(400)]
+    encoder = byte_pairs.Encoder(ranks)
+    for some in (texts[:5], texts[3:], texts):
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_all(some)] == [known.encode_ordinary(t or "") for t in some]
+    assert {*alone} == {texts[-1].encode()}
+
+
 def test_shared_lines(docs, texts):
     key = lambda line: lower(line.strip(line_dedup.WHITE_SPACE))
     counts = collections.Counter(k for _, t in texts for k in {key(x) for x in (t or "").split("\n")} if k)
