@@ -147,15 +147,23 @@ def slot_counts(sets: DataFrame) -> np.ndarray:
     return out
 
 
-def rare_shingles(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """For each of ``nodes``: ``n``, the size of its set, and ``rare``, the shingles by which any similar set can be found.
+def packed_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``set``, its packed shingles, for each of ``nodes``, which may repeat; ``docs`` has their texts.
+
+    Sets are made before rows of one node are dropped, so few Python tasks are needed however many partitions a shuffle has.
+    """
+    with small_batches(docs.sparkSession):
+        return saved(docs.join(sent_if_small(nodes, BROADCAST_ROWS), "node", "left_semi")
+                     .select("node", packed_shingles("text").alias("set")).dropDuplicates(["node"]))
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """For each node of ``sets``: ``n``, the size of its set, and ``rare``, the shingles by which any similar set can be found.
 
     Two similar sets share at least ``percent`` of either one. With the shingles of both in one order, they then share
     one of the first that are left over from that part and one more. Rare shingles come first, so few others do.
     """
-    with small_batches(docs.sparkSession):
-        sets = saved(docs.join(sent_if_small(nodes, BROADCAST_ROWS), "node").dropDuplicates(["node"])
-                     .select("node", packed_shingles("text").alias("set")))
+    with small_batches(sets.sparkSession):
         counts = slot_counts(sets)
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -167,7 +175,7 @@ def rare_shingles(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             out.append(shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]].view(np.int64))
         return pd.Series(out, dtype=object)
 
-    with small_batches(docs.sparkSession):
+    with small_batches(sets.sparkSession):
         return saved(sets.select("node", (F.octet_length("set") / 8).cast("long").alias("n"), rarest("set").alias("rare")))
 
 
@@ -196,13 +204,19 @@ def rare_pairs(keys: DataFrame, percent: int) -> DataFrame:
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
-def linked_pairs(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs whose whole shingle sets are similar enough; ``docs`` has the nodes' texts."""
+def linked_pairs(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, sets: DataFrame | None = None) -> DataFrame:
+    """The candidate pairs whose whole shingle sets are similar enough.
+
+    The sets are those of ``sets`` (node, set), if given, and made from the nodes' texts in ``docs`` otherwise.
+    """
     sides = [nodes.select(F.col("node").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab"]
     likely = saved(candidates.join(sides[0], "a").join(sides[1], "b")
                    .where(equal_share("of_a", "of_b") >= percent / 100 - SLACK).select("a", "b"))
-    wanted = saved(likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct())
-    sets = saved(docs.join(sent_if_small(wanted, BROADCAST_ROWS), "node").dropDuplicates(["node"]).select("node", packed_shingles("text").alias("set")))
+    wanted = likely.select(F.col("a").alias("node")).union(likely.select("b"))
+    if sets is None:
+        sets = packed_sets(wanted, docs)
+    else:
+        sets = sets.join(sent_if_small(wanted, BROADCAST_ROWS), "node", "left_semi")
     both = likely.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
     sizes = (F.octet_length("set_a") + F.octet_length("set_b")) / 8
@@ -226,7 +240,8 @@ def linked_groups(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     crowded = crowded_nodes(grouped(found), REACH).select("node")
     if crowded.isEmpty():
         return found
-    rare = rare_shingles(crowded, docs, percent)
+    sets = packed_sets(crowded, docs)
+    rare = rare_shingles(sets, percent)
 
     def keys() -> DataFrame:
         """The crowded nodes' rare shingles, with the groups found so far."""
@@ -237,13 +252,14 @@ def linked_groups(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     while True:
         pairs = typical_pairs(keys())
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        new = linked_pairs(pairs, nodes, docs, percent)
+        new = linked_pairs(pairs, nodes, docs, percent, sets)
         if new.isEmpty():
             break
         tried = pairs if tried is None else tried.union(pairs)
         links = links.union(new)
         found = components(links)
-    return components(links.union(linked_pairs(rare_pairs(keys(), percent), nodes, docs, percent)))
+    new = linked_pairs(rare_pairs(keys(), percent), nodes, docs, percent, sets)
+    return found if new.isEmpty() else components(links.union(new))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

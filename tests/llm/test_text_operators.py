@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 import tiktoken
 
-from statcanon.llm import byte_pairs, decontamination, line_dedup, near_duplicates, repeated_passages, toxicity
+from statcanon.llm import byte_pairs, components, decontamination, line_dedup, near_duplicates, repeated_passages, toxicity
 from statcanon.llm.text_hashes import shingle_sets
+from statcanon.session import saved
 
 
 def lower(text):
@@ -144,6 +145,20 @@ def test_compared_pairs_grow_with_a_family_not_its_square(spark, monkeypatch):
     assert sums[1] < 6 * sums[0]
 
 
+@pytest.mark.parametrize("part", [50, 500_000])
+def test_components_of_long_chains_and_stars(spark, monkeypatch, part):
+    """One part of links needs no shuffle of stars; several parts give the same groups."""
+    monkeypatch.setattr(components, "PART", part)
+    draw, tables = random.Random(4), []
+    monkeypatch.setattr(components, "saved", lambda df: tables.append(1) or saved(df))
+    names = draw.sample(range(10**6), 400)
+    chain, star = names[:200], names[200:]
+    links = [*zip(chain, chain[1:]), *((star[0], x) for x in star[1:]), (star[1], star[2]), (star[3], star[3])]
+    found = components.components(spark.createDataFrame(draw.sample(links, len(links)), "a long, b long").repartition(7)).collect()
+    assert sorted(map(tuple, found)) == sorted((x, min(group)) for group in (chain, star) for x in group)
+    assert part == 50 or len(tables) == 2
+
+
 def peak_megabytes(job) -> float:
     tracemalloc.start()
     try:
